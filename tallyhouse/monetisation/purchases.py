@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import filled
 from tallyhouse.operators.summaries import mean_event_gap
 
+# Rows that agree in these columns may be copies of one purchase.
+PURCHASE_COLUMNS = ("id", "item_code", "amount", "date")
 # A regular buyer has made at least this many purchases.
 REGULAR_PURCHASES = 25
 # The tiers of regular buyers, from the shortest gaps between purchases to the longest.

@@ -1,4 +1,4 @@
-"""Ranks, running sums and predecessors for groups too large for one task.
+"""Ranks, running sums and neighbouring rows for groups too large for one task.
 
 A window function sorts each group in a single task. Here the sorted rows are cut into
 consecutive slices of about equal size, the window runs inside each slice, and a small table
@@ -70,7 +70,7 @@ def quantile_segments(
 
 
 def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's `position` in its group and the `order` values of the `previous` row.
+    """Add each row's `position` in its group, and the `previous` and `following` order values.
 
     This suits a large table of mostly small groups: it is shuffled once, and only the groups
     found to be hot are sliced. Columns sort ascending, nulls first.
@@ -79,8 +79,12 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     hot_groups = _hot_groups(df, by)
     if not hot_groups:
         group = Window.partitionBy(*by).orderBy(*order)
-        position = F.row_number().over(group).cast("bigint")
-        return df.withColumns({"position": position, "previous": F.lag(key).over(group)})
+        return df.select(
+            *df.columns,
+            F.row_number().over(group).cast("bigint").alias("position"),
+            F.lag(key).over(group).alias("previous"),
+            F.lead(key).over(group).alias("following"),
+        )
 
     is_hot = F.xxhash64(*by).isin(hot_groups)
     # The input partition breaks ties, so that even identical rows spread over slices.
@@ -90,12 +94,13 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     # At most one row per slice plus one per hot group.
     carried = (
         hot.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max(key).alias("_last"))
+        .agg(F.count("*").alias("_rows"), F.min(key).alias("_first"), F.max(key).alias("_last"))
         .select(
             *by,
             "_slice",
             (F.sum("_rows").over(slices) - F.col("_rows")).alias("_before"),
             F.lag("_last").over(slices).alias("_previous"),
+            F.lead("_first").over(slices).alias("_following"),
         )
     )
     rows = join_null_safe(hot, F.broadcast(carried), [*by, "_slice"]).unionByName(
@@ -106,6 +111,7 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
         *df.columns,
         (F.row_number().over(own_slice) + F.coalesce("_before", F.lit(0))).alias("position"),
         F.coalesce(F.lag(key).over(own_slice), "_previous").alias("previous"),
+        F.coalesce(F.lead(key).over(own_slice), "_following").alias("following"),
     )
 
 

@@ -5,13 +5,14 @@ again does nothing. A job that reads its tables as they were `before` a batch ca
 repeat that batch after a stop. Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize
 
 
 class AppendTable:
@@ -38,9 +39,19 @@ class AppendTable:
             rows = rows.to(self._empty.drop("batch").schema)
             files.publish(rows, self._path, f"batch={batch}", self._partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        return self.read_batches(self.batches(before)).drop("batch")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one.
+
+        With `near`, only the partitions into which its rows would go are opened.
+        """
+        batches = self.batches(before)
+        rows = self.read_batches(batches).drop("batch")
+        if near is not None and batches:
+            for column in self._partition_by:
+                values = [value for (value,) in near.select(column).distinct().collect()]
+                is_null = F.col(column).isNull() & F.lit(None in values)
+                rows = rows.where(F.col(column).isin(values) | is_null)
+        return rows
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch` number."""
@@ -66,7 +77,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = 16,
     ) -> None:
-        self.key = list(key)
+        self._key = list(key)
         self._snapshot_every = snapshot_every
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, _deleted boolean")
         self._snapshots = AppendTable(spark, f"{path}/snapshots", f"{schema}, _deleted boolean")
@@ -83,6 +94,20 @@ class KeyedTable:
         if len(changes) >= self._snapshot_every:
             self._snapshots.append(self.read().withColumn("_deleted", F.lit(False)), changes[-1])
 
+    def accumulate(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
+        """Fold `rows`, any number per key, into the stored ones, unless the batch is applied.
+
+        `combine` names for each column an aggregate that can be applied to its own results,
+        such as a sum or a maximum.
+        """
+        combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+        totals, applied = rows.groupBy(*self._key).agg(*combined), self.batches()
+        if applied and batch not in applied:
+            added = materialize(totals)
+            both = added.unionByName(self.read(matching=added.select(self._key)))
+            totals = both.groupBy(*self._key).agg(*combined)
+        self.upsert(totals, batch)
+
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that one applied batch inserted or updated."""
         return _present(self._changes.read_batches([batch]))
@@ -98,7 +123,7 @@ class KeyedTable:
         if matching is not None:
             rows = join_null_safe(rows, matching, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return _present(rows)
 
