@@ -1,11 +1,13 @@
 """A shared Spark session and the folders of source tables that the tests read."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import HOT_GROUP_ROWS, start_session
+from tallyhouse.sources import files
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -57,3 +59,31 @@ def awkward_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_folder(request):
+    """Each of the three folders in turn, the awkward one as if it were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """Arms a made-up failure just before or after the n-th table or batch from now is stored."""
+    move = files._move
+
+    def arm(n, stored):
+        writes = itertools.count(1)
+
+        def failing(spark, source, target):
+            is_due = "/_staging/" in source and next(writes) == n
+            if stored or not is_due:
+                move(spark, source, target)
+            if is_due:
+                raise OSError("stopped for the test")
+
+        monkeypatch.setattr(files, "_move", failing)
+
+    return arm

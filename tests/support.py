@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import sql_definitions
 from tallyhouse.sources.schemas import SCHEMAS
@@ -26,6 +28,13 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark, rows: Iterable[Sequence], schema: str):
+    """A Spark table of the given rows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def source_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """A source table from tuples or dicts. Omitted values are null; text is parsed by type."""
     records = [row if isinstance(row, Mapping) else dict(zip(SCHEMAS[name], row)) for row in rows]
@@ -37,10 +46,11 @@ def source_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
 
 
 def add_file(folder: Path | str, name: str, table: pa.Table) -> None:
-    """Deliver one more file of a source table."""
+    """Deliver one more file of a source table. A running stream never sees it half written."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, target / "_arriving")
+    (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence], files: int = 1) -> str:
@@ -94,6 +104,16 @@ def assert_matches_definition(result, name: str, folder: Path | str) -> None:
     assert_same_rows(actual, expected)
 
 
+def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node is connected with."""
+    members = {node: {node} for node in nodes}
+    for a, b in links:
+        if members[a] is not members[b]:
+            merged = members[a] | members[b]
+            members.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in members.items()}
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
     """Change session settings for the length of a block."""

@@ -3,20 +3,13 @@
 import pytest
 
 from tallyhouse.catalog import queries
-from tests.support import DEFINITIONS, assert_matches_definition
+from tests.support import DEFINITIONS, assert_matches_definition, sql
 
-QUERIES = queries()
 
-pytestmark = pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_definition(spark, any_folder, name):
+    assert_matches_definition(queries()[name](spark, any_folder), name, any_folder)
 
 
-def test_on_sample_tables(spark, sample_folder, name):
-    assert_matches_definition(QUERIES[name](spark, sample_folder), name, sample_folder)
-
-
-def test_on_awkward_tables_split_over_tasks(spark, awkward_folder, as_if_large, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_folder), name, awkward_folder)
-
-
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_definition(QUERIES[name](spark, empty_folder), name, empty_folder)
+def test_the_awkward_tables_give_every_query_something_to_return(awkward_folder):
+    assert [name for name, text in DEFINITIONS.items() if not len(sql(awkward_folder, text))] == []
