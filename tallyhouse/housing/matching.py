@@ -1,114 +1,23 @@
-"""Listings that belong together: close comparables, and the same home listed again."""
-
-from decimal import Decimal
-from math import log
+"""Closed listings that an open one can be compared with."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
 from tallyhouse.housing.listings import listings
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.neighbours import nearest_neighbours
-from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.scratch import materialize
 
 # How much of each trait makes one unit of distance between two flats.
 SIMILARITY_UNITS = {"total_area": 10.0, "rooms": 1.0, "floor": 5.0, "floors_total": 5.0}
-# Two listings are of the same home if they agree in all of these.
-HOME_TRAITS = tuple(column for column in SCHEMAS["flats"] if column != "id")
 
 
 def similar_listings(flats: DataFrame, advertisement: DataFrame, count: int = 5) -> DataFrame:
     """For each open listing, exactly the `count` most similar closed listings of its city."""
     point = {trait: F.col(trait) / unit for trait, unit in SIMILARITY_UNITS.items()}
     is_open = F.col("days_exposition").isNull().alias("is_open")
-    located = materialize(
-        listings(flats, advertisement, "city_id", *point).select(
-            "id", "city_id", is_open, *named(point)
-        )
+    located = listings(flats, advertisement, "city_id", *point).select(
+        "id", "city_id", is_open, *named(point)
     )
     still_open, closed = located.where("is_open"), located.where(~F.col("is_open"))
     nearest = nearest_neighbours(still_open, closed, "city_id", list(point), count)
     return nearest.withColumnRenamed("neighbour_id", "similar_id")
-
-
-def relisting_chains(
-    flats: DataFrame,
-    advertisement: DataFrame,
-    within_days: int = 60,
-    price_tolerance: Decimal = Decimal("0.1"),
-) -> DataFrame:
-    """Each listing's chain of relistings: its smallest id, its size and its first posting day.
-
-    A listing relists another of the same home if it was posted 0 to `within_days` days after
-    that one's removal, at a price within `price_tolerance` of that one's. Chains follow such
-    links in both directions, and an unlinked listing is a chain of its own.
-    """
-    used = materialize(
-        listings(flats, advertisement, "city_id", "total_area", "first_day_exposition")
-        .where(F.col("last_price") > 0)
-        .select("id", *HOME_TRAITS, "first_day_exposition", "removed_on", "last_price")
-    )
-    # Comparing the traits as one struct makes null equal to null.
-    described = used.withColumn("traits", F.struct(*HOME_TRAITS)).drop(*HOME_TRAITS)
-    homes = described.groupBy("traits").agg(F.min("id").alias("home"), F.count("*").alias("times"))
-    repeated = materialize(
-        described.join(homes.where(F.col("times") > 1), "traits").drop("traits", "times")
-    )
-    links = _spanning_links(repeated, within_days, price_tolerance)
-    members = materialize(connected_components(links, "home").toDF("id", "chain_id"))
-    chains = (
-        members.join(repeated, "id")
-        .groupBy("chain_id")
-        .agg(F.count("*").alias("size"), F.min("first_day_exposition").alias("start"))
-    )
-    return used.join(members.join(chains, "chain_id"), "id", "left").select(
-        "id",
-        F.coalesce("chain_id", "id").alias("chain_id"),
-        F.coalesce("size", F.lit(1)).alias("chain_size"),
-        F.coalesce("start", "first_day_exposition").alias("first_posted"),
-    )
-
-
-def _spanning_links(repeated: DataFrame, within_days: int, price_tolerance: Decimal) -> DataFrame:
-    """Links `a`–`b` that connect what all relistings would, but only a bounded number per listing.
-
-    A home's postings are put in cells of one day and one price band. A band is narrower than
-    the range of prices that a removal accepts, so a range that meets a cell holds the cell's
-    cheapest or dearest posting. The removal is linked to that end of the cell, and so is every
-    posting that some removal's range reaches from that end.
-    """
-    price, cell = F.col("last_price"), ["home", "day", "band"]
-    band_width = 0.99 * log((1 + price_tolerance) / (1 - price_tolerance))
-    band = F.floor(F.log(price) / band_width) if band_width else price
-    postings = repeated.withColumns({"day": F.unix_date("first_day_exposition"), "band": band})
-    offer = F.struct(price.alias("price"), "id")
-    cells = postings.groupBy(*cell).agg(F.min(offer).alias("cheapest"), F.max(offer).alias("dearest"))
-
-    # The days after a removal touch at most two spans of equal length, which makes an equi-join.
-    removal_day = F.unix_date("removed_on")
-    span = F.floor(removal_day / (within_days + 1))
-    removals = repeated.where(removal_day.isNotNull()).select(
-        "home",
-        "id",
-        removal_day.alias("removal_day"),
-        (price * (1 - price_tolerance)).alias("lowest"),
-        (price * (1 + price_tolerance)).alias("highest"),
-        F.explode(F.array(span, span + 1)).alias("span"),
-    )
-    accepted = (
-        cells.withColumn("span", F.floor(F.col("day") / (within_days + 1)))
-        .join(removals, ["home", "span"])
-        .where((F.col("day") - F.col("removal_day")).between(0, within_days))
-        .withColumn("end", F.explode(F.array_distinct(F.array("cheapest", "dearest"))))
-        .where(F.col("end.price").between(F.col("lowest"), F.col("highest")))
-        .withColumn("end_id", F.col("end.id"))
-    )
-    # Ranges that hold the same end overlap there, so together they are one range.
-    reach = accepted.groupBy(*cell, "end_id").agg(
-        F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    )
-    reached = postings.join(reach, cell).where(price.between(F.col("lowest"), F.col("highest")))
-    link = ["home", "id", "end_id"]
-    return accepted.select(link).union(reached.select(link)).toDF("home", "a", "b")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.housing import matching, prices, reports, speed, stock, supply
+from tallyhouse.housing import matching, prices, relistings, reports, speed, stock, supply
 from tallyhouse.housing.listings import listing_facts, typical_flats
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -145,7 +145,7 @@ def similar_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def relisting_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Listings of the same home linked into chains, since their removals were not sales."""
-    return matching.relisting_chains(*_sources(spark, folder))
+    return relistings.relisting_chains(*_sources(spark, folder))
 
 
 def _sources(spark: SparkSession, folder: str, *lookups: str) -> list[DataFrame]:

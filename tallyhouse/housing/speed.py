@@ -21,7 +21,7 @@ from tallyhouse.housing.listings import (
 )
 from tallyhouse.operators.joins import with_constants
 from tallyhouse.operators.quantiles import median, with_places
-from tallyhouse.operators.statistics import rank_correlation
+from tallyhouse.operators.statistics import rank_correlations
 from tallyhouse.sources.scratch import materialize
 
 DURATION_FEATURES = (
@@ -92,10 +92,8 @@ def duration_drivers(facts: DataFrame, market: Market = DEFAULT_MARKET) -> DataF
 
     A positive correlation means that more of the trait goes with a slower sale.
     """
-    pairs = in_towns(facts, market, "days_exposition").unpivot(
-        ["region", "days_exposition"], list(DURATION_FEATURES), "feature", "value"
-    )
-    return rank_correlation(pairs, "value", "days_exposition", by=["region", "feature"])
+    closed = in_towns(facts, market, "days_exposition")
+    return rank_correlations(closed, DURATION_FEATURES, "days_exposition", by=["region"])
 
 
 def market_segment_search(

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 
 # Just enough penalty to keep constant and duplicated features solvable.
 _RIDGE = 1e-4
+# Newton steps shrink quadratically, so little is left to gain after one this small.
+_LAST_STEP = 0.01
+# Mean labels that a family could fit only with an infinite intercept.
+_UNREACHABLE_MEANS = {"gaussian": (), "poisson": (0,), "binomial": (0, 1)}
 
 
 @dataclass(frozen=True)
@@ -25,10 +29,7 @@ class LinearModel:
 
     def effect_of(self, features: Iterable[str]) -> Column:
         """What the given features add to the baseline. An unknown value adds nothing."""
-        terms = (
-            f"coalesce(`{name}` - {self.means[name]!r}D, 0) * {self.coefficients[name]!r}D"
-            for name in features
-        )
+        terms = (f"{_centred(name, self.means)} * {self.coefficients[name]!r}D" for name in features)
         return F.expr(" + ".join(terms))
 
     def predictor(self) -> Column:
@@ -50,18 +51,16 @@ def fit(
     """
     features = list(features)
     targets = {"label": label.cast("double"), "offset": F.lit(0.0) if offset is None else offset}
-    examples = rows.select(*named(targets), *features).dropna(subset="label").persist()
-    try:
+    with cached(rows.select(*named(targets), *features).dropna(subset="label")) as examples:
         mean_label, *averages = examples.agg(*map(F.avg, ["label", *features])).first()
-        if mean_label in {"gaussian": [None], "poisson": [None, 0], "binomial": [None, 0, 1]}[family]:
+        if mean_label is None or mean_label in _UNREACHABLE_MEANS[family]:
             return None
         means = {name: float(mean or 0) for name, mean in zip(features, averages)}
-        centred = {name: F.coalesce(F.col(name) - mean, F.lit(0)) for name, mean in means.items()}
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_RIDGE)
-        model = learner.fit(assembler.transform(examples.withColumns(centred)))
-    finally:
-        examples.unpersist()
+        centred = examples.withColumns({name: F.expr(_centred(name, means)) for name in features})
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(centred)
+        model = GeneralizedLinearRegression(
+            family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP
+        ).fit(vectors)
     coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
     return LinearModel(model.intercept, coefficients, means)
 
@@ -88,3 +87,7 @@ def with_group_effect(
     excess = F.col("_sum") - F.coalesce(value, F.lit(0)) - others * F.lit(overall)
     effect = F.coalesce(excess / (others + prior_rows), F.lit(0))
     return rows.join(groups, key, "left").select(*rows.columns, effect.alias(name))
+
+
+def _centred(feature: str, means: Mapping[str, float]) -> str:
+    return f"coalesce(`{feature}` - {means[feature]!r}D, 0)"

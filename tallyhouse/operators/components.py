@@ -1,69 +1,36 @@
-"""Connected components of a graph that falls into many separate groups of any size."""
+"""Connected components of a graph of any size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import hot_group_rows
 from tallyhouse.sources.scratch import materialize
 
-# Merging within a row takes time quadratic in the edges, so it is kept to small groups.
-_MOST_EDGES_IN_A_ROW = 512
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` of the undirected links `a`–`b` with the smallest node of its `component`.
 
-def connected_components(edges: DataFrame, group: str) -> DataFrame:
-    """Each linked `node` with its `component`, which is named by its smallest node.
-
-    `edges` has the undirected links `a`–`b` and a non-null `group` that no component crosses.
-    Small groups are solved in one step. Large ones are contracted in parallel, over a number of
-    steps that grows with the logarithm of their size.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars remain,
+    which takes a number of steps logarithmic in the size of a component. Each step takes a
+    minimum per node and joins it back, so a hub's links are never gathered in one place.
     """
-    edges = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .select(group, F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        .distinct()
-    )
-    limit = min(_MOST_EDGES_IN_A_ROW, hot_group_rows(edges.sparkSession))
-    large = edges.groupBy(group).count().where(F.col("count") > limit)
-    if large.isEmpty():
-        return _merge_within_rows(edges, group)
-    small_groups = _merge_within_rows(edges.join(large, group, "left_anti"), group)
-    return small_groups.union(_contract(edges.join(large, group, "left_semi").drop(group)))
-
-
-def _merge_within_rows(edges: DataFrame, group: str) -> DataFrame:
-    def add_edge(sets: Column, edge: Column) -> Column:
-        touched = F.flatten(F.filter(sets, lambda nodes: F.arrays_overlap(nodes, edge)))
-        untouched = F.filter(sets, lambda nodes: ~F.arrays_overlap(nodes, edge))
-        return F.array_append(untouched, F.array_union(touched, edge))
-
-    no_sets = F.array().cast("array<array<bigint>>")
-    return (
-        edges.groupBy(group)
-        .agg(F.collect_list(F.array("high", "low")).alias("edges"))
-        .select(F.explode(F.aggregate("edges", no_sets, add_edge)).alias("nodes"))
-        .withColumn("component", F.array_min("nodes"))
-        .select(F.explode("nodes").alias("node"), "component")
-    )
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars remain."""
+    ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
+    edges = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node in its neighbourhood."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    smallest = materialize(edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest"))
     relinked = edges.join(smallest, "low", "left")
     return relinked.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")))
     neighbours = edges.join(smallest, "high").where(F.col("low") != F.col("smallest"))
     return smallest.union(neighbours.select("low", "smallest")).distinct().toDF("high", "low")
 

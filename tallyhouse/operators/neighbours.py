@@ -32,45 +32,56 @@ def nearest_neighbours(
     `neighbour_no`, `neighbour_id` and the Euclidean `distance`. The smaller id wins a tie.
     """
     point = [group, *coordinates]
-    copy_no = F.row_number().over(Window.partitionBy(*point).orderBy("id"))
-    needed = candidates.withColumn("_copy", copy_no).where(F.col("_copy") <= k).select(*point, "id")
-    points = needed.unionByName(queries.select(*point).distinct(), allowMissingColumns=True)
+    # A *spot* is a point with one or more queries; it is told from a candidate by its null id.
+    points = candidates.select(*point, "id").unionByName(
+        queries.select(point), allowMissingColumns=True
+    )
+    is_spot = F.col("id").isNull()
+    copy_no = F.row_number().over(Window.partitionBy(*coordinates, group, is_spot).orderBy("id"))
+    # A plain limit of k lets Spark drop surplus copies in each task, before the shuffle.
+    needed = (F.col("_copy") <= k) & (~is_spot | (F.col("_copy") == 1))
+    points = points.withColumn("_copy", copy_no).where(needed).drop("_copy")
     on_curve = materialize(
         running_totals(
             points.withColumn("_curve", _z_order(coordinates)),
             order=["_curve", *coordinates, "id"],
-            measures={"candidates": F.col("id").isNotNull().cast("int")},
+            measures={"candidates": (~is_spot).cast("int")},
             by=[group],
         ).select(*point, "id", F.col("running_candidates").alias("_place"))
     )
-    spots = on_curve.where(F.col("id").isNull()).drop("id")
-    others = on_curve.where(F.col("id").isNotNull()).withColumnsRenamed(
+    spots = on_curve.where(is_spot).drop("id")
+    others = on_curve.where(~is_spot).withColumnsRenamed(
         {"id": "neighbour_id", **{name: f"_other_{name}" for name in coordinates}}
     )
 
     spots = materialize(_with_radius(spots, others, group, coordinates, k))
     nearest_first = Window.partitionBy(*point).orderBy("distance", "neighbour_id")
-    nearest = (
+    nearest = materialize(
         _within_radius(spots, others, group, coordinates)
         .withColumn("neighbour_no", F.row_number().over(nearest_first))
         .where(F.col("neighbour_no") <= k)
+        .select(*point, F.col("neighbour_no").cast("bigint"), "neighbour_id", "distance")
     )
-    return queries.join(nearest, point).select(
-        "id", F.col("neighbour_no").cast("bigint"), "neighbour_id", "distance"
-    )
+    return queries.join(nearest, point).select("id", "neighbour_no", "neighbour_id", "distance")
 
 
 def _with_radius(
     spots: DataFrame, others: DataFrame, group: str, coordinates: Sequence[str], k: int
 ) -> DataFrame:
-    """The k-th smallest distance to the two blocks of candidates around each spot on the curve."""
-    block_size = 4 * k
+    """A radius that holds k candidates, from the two blocks of them around a spot on the curve.
+
+    The candidates are dealt into 2k lanes, and the radius reaches the nearest of k lanes. That is
+    nearly as tight as the k-th smallest distance, and needs no list or sort.
+    """
+    lanes, block_size = 2 * k, 4 * k
     first = F.floor(F.col("_place") / block_size - 0.5)
     around = spots.withColumn("_block", F.explode(F.array(first, first + 1))).drop("_place")
     blocks = others.withColumn("_block", F.floor((F.col("_place") - 1) / block_size))
-    distances = F.sort_array(F.collect_list(_distance(coordinates)))
-    radius = F.array_max(F.slice(distances, 1, k)) * (1 + _SLACK) + _SLACK
-    pairs = around.join(blocks, [group, "_block"])
+    pairs = around.join(blocks, ["_block", group]).withColumns(
+        {"distance": _distance(coordinates), "_lane": F.col("_place") % lanes}
+    )
+    nearest = [F.min(F.when(F.col("_lane") == lane, F.col("distance"))) for lane in range(lanes)]
+    radius = F.array_max(F.slice(F.array_sort(F.array(*nearest)), 1, k)) * (1 + _SLACK) + _SLACK
     return pairs.groupBy(group, *coordinates).agg(radius.alias("_radius"))
 
 
@@ -80,17 +91,17 @@ def _within_radius(
     radius, cells = F.col("_radius"), [f"_cell_{name}" for name in coordinates]
 
     def cell_of(position: Column) -> Column:
-        return F.floor(position / F.pow(2.0, "_grid") + 0.5)
+        return F.floor(position / F.col("_width") + 0.5)
 
     # Cells are at least a diameter wide, so a spot touches at most two in each dimension.
-    probes = spots.withColumn("_grid", F.ceil(F.log2(2 * radius)).cast("int"))
-    filed = others.join(probes.select(group, "_grid").distinct(), group)
+    probes = spots.withColumn("_width", F.pow(2.0, F.ceil(F.log2(2 * radius))))
+    filed = others.join(probes.select(group, "_width").distinct(), group)
     for cell, name in zip(cells, coordinates):
         touched = F.sequence(cell_of(F.col(name) - radius), cell_of(F.col(name) + radius))
         probes = probes.withColumn(cell, F.explode(touched))
         filed = filed.withColumn(cell, cell_of(F.col(f"_other_{name}")))
     return (
-        probes.join(filed, [group, "_grid", *cells])
+        probes.join(filed, [group, "_width", *cells])
         .withColumn("distance", _distance(coordinates))
         .where(F.col("distance") <= radius)
     )

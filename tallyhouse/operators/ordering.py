@@ -33,21 +33,23 @@ def running_totals(
     Sums restart for each `by` group. `order` should be unique within a group, and measures
     non-null.
     """
-    sliced = _cut_into_slices(df, [*by, *order])
+    sliced = _as_slices(df.repartitionByRange(*by, *order))
     own_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = {name: F.sum(value).over(so_far) for name, value in measures.items()}
     total = {name: F.sum(value).over(whole_slice) for name, value in measures.items()}
 
-    # Adaptive execution puts a small input in one slice, which needs nothing carried over.
-    if len(sliced.inputFiles()) > 1:
+    # Each slice is one file. A small input makes a single slice, with nothing to carry over.
+    slices = max(1, len(sliced.inputFiles()))
+    rows = sliced.repartitionById(slices, "_slice")
+    if slices > 1:
         carried = F.broadcast(_carried_sums(sliced, measures, by))
-        sliced = join_null_safe(sliced, carried, [*by, "_slice"], "left")
+        rows = join_null_safe(rows, carried, [*by, "_slice"], "left")
         for name in measures:
             running[name] += F.coalesce(f"_before_{name}", F.lit(0))
             total[name] = F.coalesce(f"_total_{name}", total[name])
-    return sliced.select(
+    return rows.select(
         *df.columns,
         *(running[name].alias(f"running_{name}") for name in measures),
         *(total[name].alias(f"total_{name}") for name in measures),
@@ -89,7 +91,9 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     is_hot = F.xxhash64(*by).isin(hot_groups)
     # The input partition breaks ties, so that even identical rows spread over slices.
     hot = df.where(is_hot).withColumn("_origin", F.spark_partition_id())
-    hot = _cut_into_slices(hot, [*by, *order, "_origin"]).drop("_origin")
+    # A fixed number of slices: copies compress so well that Spark would put them all in one.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _as_slices(hot.repartitionByRange(tasks, *by, *order, "_origin").drop("_origin"))
     slices = Window.partitionBy(*by).orderBy("_slice")
     # At most one row per slice plus one per hot group.
     carried = (
@@ -103,9 +107,9 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
             F.lead("_first").over(slices).alias("_following"),
         )
     )
-    rows = join_null_safe(hot, F.broadcast(carried), [*by, "_slice"]).unionByName(
-        df.where(~is_hot), allowMissingColumns=True
-    )
+    hot = join_null_safe(hot, F.broadcast(carried), [*by, "_slice"])
+    cold = df.where(~is_hot).withColumn("_slice", F.pmod(F.hash(*by), F.lit(tasks)))
+    rows = hot.unionByName(cold, allowMissingColumns=True).repartitionById(tasks, "_slice")
     own_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     return rows.select(
         *df.columns,
@@ -115,9 +119,9 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _cut_into_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _as_slices(ranges: DataFrame) -> DataFrame:
     # Range boundaries come from a sample, so they are fixed by writing the result down.
-    return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _carried_sums(

@@ -56,9 +56,9 @@ def median(value: str) -> Column:
     return (lower + upper) / 2
 
 
-def centred_rank() -> Column:
+def centred_rank(frequency: str = "frequency", places: str = "places") -> Column:
     """The mean of the places that a value takes, less the mean of all its group's places."""
-    return (2 * F.col("running_places") - F.col("frequency") - F.col("total_places")) / 2
+    return (2 * F.col(f"running_{places}") - F.col(frequency) - F.col(f"total_{places}")) / 2
 
 
 def _value_at(value: str, place: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import report_total
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.quantiles import centred_rank, with_places
 from tallyhouse.sources.scratch import materialize
 
@@ -74,38 +75,44 @@ def kruskal_wallis(histogram: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def rank_correlation(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Per group, `count_pairs` with both values and Spearman's `rank_correlation` over them.
+def rank_correlations(
+    df: DataFrame, features: Sequence[str], target: str, by: Sequence[str]
+) -> DataFrame:
+    """Per group and `feature`, Spearman's `rank_correlation` with a `target` that is never null.
 
-    Tied values share the mean of their places. The correlation is null if a side is constant.
-    It is cheapest with the column of fewer distinct values as `y`.
+    Each feature is ranked over the `count_pairs` rows where it is known, and tied values share
+    the mean of their places. The correlation is null if either side is constant.
     """
-    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
-    pair = [F.when(complete, F.col(name)).alias(name) for name in (x, y)]
-    cells = materialize(df.groupBy(*by, *pair).agg(F.count("*").alias("weight")))
-    weight, y_rank, x_rank = F.col("weight"), F.col("y_rank"), centred_rank()
-
-    y_values = cells.groupBy(*by, y).agg(F.sum(weight).alias("frequency"))
-    y_ranks = with_places(y_values, y, by).select(*by, y, centred_rank().alias("y_rank"))
-    x_values = (
-        join_null_safe(cells, y_ranks, [*by, y])
-        .groupBy(*by, x)
+    rows = materialize(df.select(*by, target, *features))
+    # The target is ranked for all features in one pass, each counting only its own rows.
+    target_values = rows.groupBy(*by, target).agg(*(F.count(name).alias(name) for name in features))
+    target_ranks = running_totals(target_values, [target], {n: F.col(n) for n in features}, by).select(
+        *by, target, F.array(*(centred_rank(name, name) for name in features)).alias("ranks")
+    )
+    target_rank = F.get("ranks", "number")
+    feature_values = (
+        join_null_safe(rows, materialize(target_ranks), [*by, target])
+        .select(*by, "ranks", F.posexplode(F.array(*features)).alias("number", "value"))
+        .groupBy("number", *by, "value")
         .agg(
-            F.sum(weight).alias("frequency"),
-            F.sum(weight * y_rank).alias("y_sum"),
-            F.sum(weight * y_rank * y_rank).alias("y_squares"),
+            F.count("*").alias("frequency"),
+            F.sum(target_rank).alias("target_sum"),
+            F.sum(target_rank * target_rank).alias("target_squares"),
         )
     )
 
     def total(term: Column) -> Column:
-        return F.sum(F.when(F.col(x).isNotNull(), term))
+        return F.sum(F.when(F.col("value").isNotNull(), term))
 
-    spread = F.sqrt(total(F.col("frequency") * x_rank * x_rank) * total(F.col("y_squares")))
+    rank = centred_rank()
+    spread = F.sqrt(total(F.col("frequency") * rank * rank) * total(F.col("target_squares")))
     return (
-        with_places(x_values, x, by)
-        .groupBy(*by)
+        with_places(feature_values, "value", ["number", *by])
+        .groupBy("number", *by)
         .agg(
+            F.get(F.lit(list(features)), "number").alias("feature"),
             F.max("total_places").alias("count_pairs"),
-            ratio(total(x_rank * F.col("y_sum")), spread).alias("rank_correlation"),
+            ratio(total(rank * F.col("target_sum")), spread).alias("rank_correlation"),
         )
+        .drop("number")
     )

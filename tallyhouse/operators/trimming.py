@@ -45,23 +45,20 @@ def percentile_bounds(df: DataFrame, limits: Sequence[Limit]) -> dict[Limit, flo
     buckets and keeps the bucket that holds the wanted place, until one value is left in it.
     Measured data takes two passes. Values must be finite.
     """
-    bounds: dict[Limit, float | None] = dict.fromkeys(limits)
-    searches: dict[Limit, _Search | None] = dict.fromkeys(limits)
-    while searches:
-        histograms, unfinished = _count_buckets(df, searches), {}
-        for limit, buckets in histograms.items():
-            if search := searches[limit]:
-                place = search.place
-            else:
-                count = sum(size for _, _, size in buckets)
-                place = math.ceil(Fraction(str(limit.fraction)) * count)
-            search = _bucket_at(buckets, place)
-            if search.low < search.high:
-                unfinished[limit] = search
-            else:
-                bounds[limit] = search.low
-        searches = unfinished
-    return bounds
+    value = F.col("value")
+    by_magnitude = F.signum(value) * F.log1p(F.abs(value)) * _STEPS_PER_LOG_UNIT
+    searches = {}
+    for limit, buckets in _count_buckets(df, limits, by_magnitude).items():
+        count = sum(size for _, _, size in buckets)
+        searches[limit] = _bucket_at(buckets, math.ceil(Fraction(str(limit.fraction)) * count))
+
+    while unfinished := [limit for limit, search in searches.items() if search.low < search.high]:
+        low = F.get(F.lit([searches[limit].low for limit in unfinished]), "number")
+        high = F.get(F.lit([searches[limit].high for limit in unfinished]), "number")
+        by_part = F.when(value.between(low, high), (value - low) / (high - low) * _PARTS_PER_PASS)
+        for limit, buckets in _count_buckets(df, unfinished, by_part).items():
+            searches[limit] = _bucket_at(buckets, searches[limit].place)
+    return {limit: searches[limit].low if limit in searches else None for limit in limits}
 
 
 def estimated_bounds(
@@ -86,20 +83,16 @@ def trim_outliers(df: DataFrame, limits: Sequence[Limit]) -> DataFrame:
 
 
 def _count_buckets(
-    df: DataFrame, searches: Mapping[Limit, _Search | None]
+    df: DataFrame, limits: Sequence[Limit], position: Column
 ) -> dict[Limit, list[tuple[float, float, int]]]:
-    """Per limit, the smallest value, largest value and size of each bucket, ascending."""
-    limits, cases = list(searches), {}
-    for number, (limit, search) in enumerate(searches.items()):
-        value = F.col(limit.column).cast("double")
-        if search is None:
-            position = F.signum(value) * F.log1p(F.abs(value)) * _STEPS_PER_LOG_UNIT
-        else:
-            offset = (value - search.low) / (search.high - search.low)
-            position = F.when(value.between(search.low, search.high), offset * _PARTS_PER_PASS)
-        cases[number] = {"bucket": F.floor(position), "value": value}
+    """Per limit, the smallest value, largest value and size of each bucket, ascending.
+
+    A bucket is the whole part of `position`, an expression of `value` and the limit's `number`.
+    """
+    values = F.array(*(limit.column for limit in limits)).cast("array<double>")
     counts = (
-        stack(df, "number", cases)
+        df.select(F.posexplode(values).alias("number", "value"))
+        .withColumn("bucket", F.floor(position))
         .where(F.col("bucket").isNotNull())
         .groupBy("number", "bucket")
         .agg(F.min("value"), F.max("value"), F.count("*"))

@@ -1,10 +1,8 @@
 """Whole analyses from source tables to stored reports."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tallyhouse.housing import reports as housing
 from tallyhouse.housing.listings import DEFAULT_MARKET, Market, listing_facts
 from tallyhouse.monetisation import reports as game
 from tallyhouse.monetisation.purchases import buyer_totals, paid
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import publish
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
@@ -44,7 +43,9 @@ def run_housing_reports(
 
     Outliers are removed and the tables joined once for all three.
     """
-    facts = materialize(listing_facts(*read_tables(spark, folder, *HOUSING_TABLES), market))
+    facts = listing_facts(*read_tables(spark, folder, *HOUSING_TABLES), market)
+    unused = ("id", "city_id", "type_id", "ceiling_height", "floor", "last_price")
+    facts = materialize(facts.drop(*unused))
     reports = {
         "listing_duration_profile": partial(housing.listing_duration_profile, facts, market),
         "listing_seasonality": partial(housing.listing_seasonality, facts, market),
@@ -78,7 +79,4 @@ def _publish_reports(
         stored = publish(reports[name](), output, name)
         return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
-    # Side by side, so that one report's small last stages do not leave the cluster idle.
-    with ThreadPoolExecutor(len(reports)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(store), name) for name in reports]
-    return reduce(DataFrame.union, (run.result() for run in runs))
+    return reduce(DataFrame.union, side_by_side(spark, store, list(reports)))

@@ -1,22 +1,39 @@
-"""The Spark session and the one setting that this library reads from it."""
+"""Starting and sharing the Spark session, and the one setting that this library adds to it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs more than many small stages do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the submitting environment decides."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tallyhouse").config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], DataFrame], names: Sequence[str]
+) -> list[DataFrame]:
+    """Do the work for all names at once, so that small Spark jobs do not wait for each other."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), name) for name in names]
+    return [run.result() for run in runs]
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The size from which a group is split over tasks. It changes plans, never results."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))

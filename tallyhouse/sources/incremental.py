@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached
 
 
 class AppendTable:
@@ -101,25 +101,34 @@ class KeyedTable:
         such as a sum or a maximum.
         """
         combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        totals, applied = rows.groupBy(*self._key).agg(*combined), self.batches()
-        if applied and batch not in applied:
-            added = materialize(totals)
+        added, applied = rows.groupBy(*self._key).agg(*combined), self.batches()
+        if not applied or batch in applied:
+            self.upsert(added, batch)
+            return
+        with cached(added):
             both = added.unionByName(self.read(matching=added.select(self._key)))
-            totals = both.groupBy(*self._key).agg(*combined)
-        self.upsert(totals, batch)
+            self.upsert(both.groupBy(*self._key).agg(*combined), batch)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that one applied batch inserted or updated."""
         return _present(self._changes.read_batches([batch]))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        `matching` holds some of the key columns, and only rows that agree with one of its rows
-        are returned. That happens first, so the other keys' versions are never sorted.
+        Two filters apply before versions are sorted out. `matching` holds some of the key
+        columns, and keeps the rows that agree with one of its own. `where` is a condition that,
+        once true of a key's row, stays true of its later rows.
         """
         snapshot, changes = self._live_batches(before)
         rows = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = join_null_safe(rows, matching, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:

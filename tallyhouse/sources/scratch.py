@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,20 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, write it to shared storage and continue from the written table.
 
-    This cuts the lineage and survives the loss of any executor. It also shows the planner
-    the table's true size, so a later join broadcasts it only if it really is small.
+    This cuts the lineage and survives the loss of any executor. It also makes joining an
+    aggregate back to its rows safe: the planner sees the table's true size and broadcasts it
+    only if it is small, and otherwise can split a hot key, which it will not do for a join
+    that sits directly on an aggregation.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

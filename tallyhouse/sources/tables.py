@@ -1,7 +1,10 @@
 """Source tables: `<folder>/<name>.parquet`, each a Parquet file or a folder of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS, ddl
 
@@ -17,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables. All are checked before any is returned."""
-    return [read_table(spark, folder, name) for name in names]
+    return side_by_side(spark, partial(read_table, spark, folder), names)
 
 
 def stream_table(

@@ -122,7 +122,8 @@ def purchase_sessions(
             F.sum("amount").alias("sum_buy"),
             F.lit(True).alias("is_new"),
         )
-        stored = sessions.read(before=batch, matching=rows.select("id").distinct())
+        recent = F.col("ended_at") >= rows.agg(F.min("date") - pause).scalar()
+        stored = sessions.read(before=batch, matching=rows.select("id").distinct(), where=recent)
         pieces = new.drop("slot").unionByName(stored.withColumn("is_new", F.lit(False)))
         sessions.upsert(_merge_pieces(pieces, pause), batch, delete_where=F.col("absorbed"))
 

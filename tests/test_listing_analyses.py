@@ -1,16 +1,18 @@
 """The housing analyses that SQL cannot state, against brute force on one machine."""
 
+import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from math import ceil, sqrt
 
 import numpy as np
 
 from tallyhouse.housing import queries, stock
-from tallyhouse.housing.matching import HOME_TRAITS
+from tallyhouse.housing.relistings import HOME_TRAITS
+from tallyhouse.session import HOT_GROUP_ROWS
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_rows, components_of, rows_of, sql, write_tables
+from tests.support import assert_same_rows, components_of, rows_of, settings, sql, write_tables
 
 
 def listings_by(folder, keys, condition):
@@ -50,7 +52,7 @@ def test_similar_listings_are_the_true_nearest(spark, any_folder):
     assert not found
 
 
-def test_relisting_chains_equal_those_from_all_pairs(spark, any_folder):
+def chains_from_all_pairs(folder):
     def relists(later, earlier):
         if earlier["days_exposition"] is None:
             return False
@@ -59,14 +61,35 @@ def test_relisting_chains_equal_those_from_all_pairs(spark, any_folder):
         return near and 0 <= since_posting - round(earlier["days_exposition"]) <= 60
 
     usable = "city_id + total_area + year(first_day_exposition) IS NOT NULL AND last_price > 0"
-    expected = []
-    for rows in listings_by(any_folder, HOME_TRAITS, usable).values():
+    chains = []
+    for rows in listings_by(folder, HOME_TRAITS, usable).values():
         links = [(a["id"], b["id"]) for a in rows for b in rows if relists(b, a)]
         chain_of = components_of([row["id"] for row in rows], links)
         for id, chain in chain_of.items():
             days = [row["first_day_exposition"] for row in rows if chain_of[row["id"]] == chain]
-            expected.append((id, chain, len(days), min(days)))
-    assert_same_rows(queries.relisting_chains(spark, any_folder), expected)
+            chains.append((id, chain, len(days), min(days)))
+    return chains
+
+
+def test_relisting_chains_equal_those_from_all_pairs(spark, any_folder):
+    assert_same_rows(queries.relisting_chains(spark, any_folder), chains_from_all_pairs(any_folder))
+
+
+def test_crowded_homes_whose_listings_only_just_link(spark, tmp_path):
+    rng, flats, adverts = random.Random(8), [], []
+    for home in range(120):
+        # Removals crowd around one day and price, and postings around a corner of their reach.
+        day, price = date(2016, 1, 1) + timedelta(rng.randrange(61)), rng.uniform(900, 1100)
+        delay, factor = rng.choice([-8, 68]), rng.choice([0.885, 1.115])
+        for closed in [True, False] * 25:
+            posted = day + timedelta(rng.randint(-12, 12) + (-500 if closed else delay))
+            asked = price * rng.uniform(0.98, 1.02) * (1 if closed else factor)
+            adverts.append((len(flats), posted, 500 if closed else None, round(asked)))
+            flats.append((len(flats), home, None, 50))
+    folder = write_tables(tmp_path, {"flats": flats, "advertisement": adverts})
+    for crowded_above in ("1", "100"):
+        with settings(spark, {HOT_GROUP_ROWS: crowded_above}):
+            assert_same_rows(queries.relisting_chains(spark, folder), chains_from_all_pairs(folder))
 
 
 def test_relisting_limits_are_inclusive_and_exact(spark, tmp_path):

@@ -19,7 +19,7 @@ from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.ordering import in_sequence, quantile_segments, running_totals
 from tallyhouse.operators.quantiles import distribution, median, percentile
 from tallyhouse.operators.sampling import stratified_sample
-from tallyhouse.operators.statistics import kruskal_wallis, rank_correlation, welch_test
+from tallyhouse.operators.statistics import kruskal_wallis, rank_correlations, welch_test
 from tallyhouse.operators.trimming import Limit, percentile_bounds, trim_outliers
 from tests.support import assert_same_rows, components_of, frame, rows_of
 
@@ -96,16 +96,13 @@ def test_gram_matrix_is_right_across_tiles_and_batches(spark, as_if_large):
     assert_same_rows(result, expected)
 
 
-def test_components_of_small_groups_a_long_path_and_a_hub(spark, as_if_large):
+def test_components_of_a_long_path_a_hub_and_random_links(spark, as_if_large):
     rng = random.Random(4)
     path = rng.sample(range(150), 150)
-    edges = [(1, a, b) for a, b in zip(path, path[1:])]
-    edges += [(2, 250, leaf) for leaf in range(200, 300)]
-    edges += [(3, rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(70)]
-    edges += [(4, -1, -2), (4, -3, -4), (4, -2, -4), (4, -8, -9), (4, -9, -8), (5, 999, 999)]
-    links = [(a, b) for _, a, b in edges if a != b]
+    links = [*zip(path, path[1:]), *((250, leaf) for leaf in range(200, 300)), (-8, -9), (-9, -8)]
+    links += [tuple(rng.sample(range(300, 400), 2)) for _ in range(70)]
     expected = components_of({node for link in links for node in link}, links)
-    result = connected_components(frame(spark, edges, "part int, a bigint, b bigint"), "part")
+    result = connected_components(frame(spark, links, "a bigint, b bigint"))
     assert_same_rows(result, list(expected.items()))
 
 
@@ -141,14 +138,15 @@ def test_a_stratified_sample_takes_the_lowest_hashes(spark, as_if_large):
 
 
 def test_rank_correlation_averages_tied_ranks(spark, as_if_large, skewed):
-    rows = [(key, x, None if id % 11 == 0 else id % 13 + (x or 0)) for id, key, x in skewed]
-    result = rank_correlation(frame(spark, rows, "key string, x int, y int"), "x", "y", ["key"])
+    rows = [(key, x, 1.5, id % 13 + (x or 0)) for id, key, x in skewed]
+    table = frame(spark, rows, "key string, x int, constant double, y int")
     expected = []
-    for key in {key for key, _, _ in rows}:
-        pairs = pd.DataFrame([row[1:] for row in rows if row[0] == key], dtype=float).dropna()
+    for key in {row[0] for row in rows}:
+        own = pd.DataFrame([(x, y) for group, x, _, y in rows if group == key], dtype=float)
+        pairs = own.dropna()
         rho = float(pairs.rank().corr()[0][1]) if len(pairs) > 1 else None
-        expected.append((key, len(pairs), rho))
-    assert_same_rows(result, expected)
+        expected += [(key, "x", len(pairs), rho), (key, "constant", len(own), None)]
+    assert_same_rows(rank_correlations(table, ["x", "constant"], "y", by=["key"]), expected)
 
 
 def test_welch_needs_spread_and_two_rows_a_side(spark):
