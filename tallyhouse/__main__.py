@@ -3,8 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
 
 from tallyhouse import catalog
+from tallyhouse.housing.listings import DEFAULT_MARKET, Market
 from tallyhouse.session import start_session
 from tallyhouse.sources.files import publish
 from tallyhouse.sources.tables import SourceError
@@ -12,6 +15,18 @@ from tallyhouse.sources.tables import SourceError
 
 def main(argv: Sequence[str] | None = None) -> None:
     """List the queries, or run some of them on a folder of source tables."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        _list_queries()
+        return
+    try:
+        _run(arguments)
+    except SourceError as error:
+        parser.exit(1, f"tallyhouse: {error}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=main.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every query and say what it gives")
@@ -20,15 +35,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--input", required=True, help="folder of <table>.parquet sources")
     run.add_argument("--output", help="folder to store the results in; without it none are kept")
     run.add_argument("--master", help="Spark master, if the environment does not set one")
-    arguments = parser.parse_args(argv)
-
-    if arguments.command == "list":
-        _list_queries()
-        return
-    try:
-        _run(arguments.names, arguments.input, arguments.output, arguments.master)
-    except SourceError as error:
-        parser.exit(1, f"tallyhouse: {error}\n")
+    market = run.add_argument_group("housing market")
+    for name, default in asdict(DEFAULT_MARKET).items():
+        parse = date.fromisoformat if isinstance(default, date) else type(default)
+        option = f"--{name.replace('_', '-')}"
+        market.add_argument(option, type=parse, default=default, help="default: %(default)s")
+    return parser
 
 
 def _list_queries() -> None:
@@ -38,16 +50,16 @@ def _list_queries() -> None:
             print(f"  {name:<32}{inspect.getdoc(query)}")
 
 
-def _run(names: Sequence[str], folder: str, output: str | None, master: str | None) -> None:
-    spark, queries = start_session(master), catalog.queries()
-    for name in names:
-        query = queries[name]
-        if "output" in inspect.signature(query).parameters:
-            result = query(spark, folder, output)
-        elif output:
-            result = publish(query(spark, folder), output, name)
-        else:
-            result = query(spark, folder)
+def _run(arguments: argparse.Namespace) -> None:
+    spark, queries = start_session(arguments.master), catalog.queries()
+    market = Market(**{name: getattr(arguments, name) for name in asdict(DEFAULT_MARKET)})
+    options = {"output": arguments.output, "market": market}
+    for name in arguments.names:
+        taken = inspect.signature(queries[name]).parameters.keys() & options.keys()
+        result = queries[name](spark, arguments.input, **{key: options[key] for key in taken})
+        # A query that takes the output folder is a job, and has stored its own tables.
+        if arguments.output and "output" not in taken:
+            result = publish(result, arguments.output, name)
         print(name)
         result.show(truncate=40)
 

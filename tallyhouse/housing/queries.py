@@ -3,43 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.housing import matching, prices, relistings, reports, speed, stock, supply
-from tallyhouse.housing.listings import listing_facts, typical_flats
+from tallyhouse.housing.listings import DEFAULT_MARKET, Market, listing_facts, typical_flats
 from tallyhouse.sources.tables import read_table, read_tables
 
 
-def listing_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+def listing_duration_profile(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """What quickly and slowly sold town flats are like, in the metro city and the province."""
-    return reports.listing_duration_profile(_facts(spark, folder, "city", "settlement_type"))
+    facts = _facts(spark, folder, market, "city", "settlement_type")
+    return reports.listing_duration_profile(facts, market)
 
 
-def listing_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+def listing_seasonality(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """The months in which sellers post listings and buyers take them off the market."""
-    return reports.listing_seasonality(_facts(spark, folder, "settlement_type"))
+    return reports.listing_seasonality(_facts(spark, folder, market, "settlement_type"), market)
 
 
-def listing_seasonality_as_written(spark: SparkSession, folder: str) -> DataFrame:
+def listing_seasonality_as_written(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """The legacy seasonality report, with postings on both sides, for reconciliation."""
-    return reports.listing_seasonality_as_written(_facts(spark, folder, "settlement_type"))
+    facts = _facts(spark, folder, market, "settlement_type")
+    return reports.listing_seasonality_as_written(facts, market)
 
 
-def locality_market(spark: SparkSession, folder: str) -> DataFrame:
+def locality_market(spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Volume, sell-through, price and speed of sale of the province's localities."""
-    return reports.locality_market(_facts(spark, folder, "city"))
+    return reports.locality_market(_facts(spark, folder, market, "city"), market)
 
 
-def sale_speed_mix(spark: SparkSession, folder: str) -> DataFrame:
+def sale_speed_mix(spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """The mix of fast and slow sales within each region."""
-    return reports.sale_speed_mix(_facts(spark, folder, "city", "settlement_type"))
+    return reports.sale_speed_mix(_facts(spark, folder, market, "city", "settlement_type"), market)
 
 
-def fast_small_localities(spark: SparkSession, folder: str) -> DataFrame:
+def fast_small_localities(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """The smaller localities that sell faster than the three largest."""
-    return reports.fast_small_localities(_facts(spark, folder, "city"))
+    return reports.fast_small_localities(_facts(spark, folder, market, "city"), market)
 
 
-def threshold_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_coverage(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """How much of the province each minimum locality size would keep."""
-    return reports.threshold_coverage(_facts(spark, folder, "city"))
+    return reports.threshold_coverage(_facts(spark, folder, market, "city"), market)
 
 
 def percentile_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +90,18 @@ def bucket_by_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return speed.yearly_sales_periods(read_table(spark, folder, "advertisement"))
 
 
-def layout_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+def layout_liquidity(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Speed of sale by room count and layout, with subtotals."""
-    return speed.layout_liquidity(_facts(spark, folder, "city", "settlement_type"))
+    return speed.layout_liquidity(_facts(spark, folder, market, "city", "settlement_type"), market)
 
 
-def duration_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def duration_drivers(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """The rank correlation of each trait with time on market, per region."""
-    return speed.duration_drivers(_facts(spark, folder, "city", "settlement_type"))
+    return speed.duration_drivers(_facts(spark, folder, market, "city", "settlement_type"), market)
 
 
 def market_segment_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +109,11 @@ def market_segment_search(spark: SparkSession, folder: str) -> DataFrame:
     return speed.market_segment_search(*_sources(spark, folder))
 
 
-def time_on_market_survival(spark: SparkSession, folder: str) -> DataFrame:
+def time_on_market_survival(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """The chance of still being listed after each number of days."""
-    return speed.time_on_market_survival(*_sources(spark, folder, "city"))
+    return speed.time_on_market_survival(*_sources(spark, folder, "city"), market)
 
 
 def posting_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,14 +121,18 @@ def posting_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return supply.posting_year_coverage(read_table(spark, folder, "advertisement"))
 
 
-def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_profile(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Postings, prices and time on market by month of posting, per region."""
-    return supply.regional_seasonality(_facts(spark, folder, "city"))
+    return supply.regional_seasonality(_facts(spark, folder, market, "city"), market)
 
 
-def locality_peak_months(spark: SparkSession, folder: str) -> DataFrame:
+def locality_peak_months(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Each locality's peak months for postings and removals, to time campaigns."""
-    return supply.locality_peak_months(_facts(spark, folder))
+    return supply.locality_peak_months(_facts(spark, folder, market), market)
 
 
 def active_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +174,6 @@ def _sources(spark: SparkSession, folder: str, *lookups: str) -> list[DataFrame]
     return read_tables(spark, folder, "flats", "advertisement", *lookups)
 
 
-def _facts(spark: SparkSession, folder: str, *lookups: str) -> DataFrame:
+def _facts(spark: SparkSession, folder: str, market: Market, *lookups: str) -> DataFrame:
     flats, advertisement, *tables = _sources(spark, folder, *lookups)
-    return listing_facts(flats, advertisement, **dict(zip(lookups, tables)))
+    return listing_facts(flats, advertisement, market=market, **dict(zip(lookups, tables)))

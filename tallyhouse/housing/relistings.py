@@ -103,7 +103,8 @@ def _chains_within_rows(used: DataFrame) -> DataFrame:
 def _chains_in_parallel(used: DataFrame, within_days: int, tolerance: Decimal) -> DataFrame:
     """Chain the listings of homes that may have any number."""
     # Comparing the traits as one struct makes null equal to null.
-    rows = materialize(used.select("id", F.struct(*HOME_TRAITS).alias("traits"), "posting", "removal"))
+    traits = F.struct(*HOME_TRAITS).alias("traits")
+    rows = materialize(used.select("id", traits, "posting", "removal"))
     homes = materialize(rows.groupBy("traits").agg(F.min("id").alias("home")))
     links = _spanning_links(_events(rows.join(homes, "traits"), within_days, tolerance))
     members = materialize(

@@ -53,11 +53,12 @@ def listing_duration_profile(facts: DataFrame, market: Market = DEFAULT_MARKET)
 
 def sale_speed_mix(facts: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """How each region's closed town listings divide over the periods of time on market."""
+    share = ratio("count_advert", report_total("count_advert", "region"))
     return (
         in_towns(facts, market, "days_exposition")
         .groupBy("region", "sales_period")
         .agg(F.count("*").alias("count_advert"))
-        .withColumn("share_in_region", ratio("count_advert", report_total("count_advert", "region")))
+        .withColumn("share_in_region", share)
     )
 
 

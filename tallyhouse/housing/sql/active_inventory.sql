@@ -12,7 +12,8 @@ months AS (
 )
 SELECT city_id, month_start, count(*) FILTER (came = month_start) AS posted,
        count(*) FILTER (went = month_start) AS removed,
-       count(*) FILTER (came <= month_start AND (went IS NULL OR went > month_start)) AS open_at_end,
+       count(*) FILTER (came <= month_start AND (went IS NULL OR went > month_start))
+           AS open_at_end,
        open_at_end / nullif(removed, 0) AS months_of_supply
 FROM months JOIN used USING (city_id)
 GROUP BY city_id, month_start

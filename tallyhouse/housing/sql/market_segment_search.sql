@@ -1,4 +1,6 @@
-WITH closed AS (SELECT *, (days BETWEEN 1 AND 30)::INTEGER AS fast FROM {all_listings} WHERE days IS NOT NULL),
+WITH closed AS (
+    SELECT *, (days BETWEEN 1 AND 30)::INTEGER AS fast FROM {all_listings} WHERE days IS NOT NULL
+),
 segments AS (
     SELECT city_id, rooms, balcony, floors_total, is_apartment, open_plan,
            count(*) AS count_advert, sum(fast)::BIGINT AS count_fast,

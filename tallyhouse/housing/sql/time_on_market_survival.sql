@@ -7,7 +7,9 @@ WITH lives AS (
 ),
 steps AS (
     SELECT region, day_count, at_risk, count(*) AS removed
-    FROM (SELECT *, count(*) OVER (PARTITION BY region ORDER BY day_count DESC) AS at_risk FROM lives)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY region ORDER BY day_count DESC) AS at_risk FROM lives
+    )
     WHERE closed
     GROUP BY ALL
 )

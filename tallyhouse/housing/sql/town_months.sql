@@ -1,6 +1,6 @@
 WITH events AS (
-    SELECT unnest(['sellers', 'buyers']) AS side, month(unnest([posted_on, removed_on])) AS number_month,
-           cost, total_area
+    SELECT unnest(['sellers', 'buyers']) AS side,
+           month(unnest([posted_on, removed_on])) AS number_month, cost, total_area
     FROM {typical_listings}
     WHERE type = 'town' AND year(posted_on) BETWEEN 2015 AND 2018
 )

@@ -16,7 +16,8 @@ from tallyhouse.operators.trimming import Limit, estimated_bounds
 
 def outlier_limits(flats: DataFrame) -> DataFrame:
     """One row with the exact percentile limits beyond which a flat is an outlier."""
-    return flats.sparkSession.range(1, numPartitions=1).select(_limit_columns(outlier_bounds(flats)))
+    one_row = flats.sparkSession.range(1, numPartitions=1)
+    return one_row.select(_limit_columns(outlier_bounds(flats)))
 
 
 def approx_outlier_limits(flats: DataFrame) -> DataFrame:
@@ -78,4 +79,6 @@ def locality_sample(
 
 
 def _limit_columns(bounds: Mapping[Limit, float | None]) -> list[Column]:
-    return [F.lit(bounds[limit]).cast("double").alias(name) for name, limit in OUTLIER_LIMITS.items()]
+    return [
+        F.lit(bounds[limit]).cast("double").alias(name) for name, limit in OUTLIER_LIMITS.items()
+    ]

@@ -16,7 +16,9 @@ from tallyhouse.monetisation.purchases import MICRO_AMOUNT, paid
 from tallyhouse.sources.scratch import materialize
 
 
-def payer_propensity(players: DataFrame, purchases: DataFrame, hold_out_every: int = 5) -> DataFrame:
+def payer_propensity(
+    players: DataFrame, purchases: DataFrame, hold_out_every: int = 5
+) -> DataFrame:
     """Each registered buyer's probability of being a payer, from their race and their buying.
 
     Buyers with a known flag whose id is a multiple of `hold_out_every` are `held_out`: they are
@@ -41,8 +43,8 @@ def payer_propensity(players: DataFrame, purchases: DataFrame, hold_out_every: i
         .withColumn("held_out", flag.isNotNull() & (F.col("id") % hold_out_every == 0))
     )
     label = F.when(~F.col("held_out"), flag)
-    buyers = with_group_effect(buyers, "race_id", label, "race_effect")
-    score = learn_probability(buyers, [*behaviour, "race_effect"], label)
+    examples, buyers = with_group_effect(buyers, "race_id", label, "race_effect")
+    score = learn_probability(examples, [*behaviour, "race_effect"], label)
     return buyers.select("id", "payer", "held_out", score.alias("score"))
 
 
@@ -73,6 +75,7 @@ def buyer_churn(
         )
         .where(F.col("recent_days") > 0)
     )
+    # The days of buying that the buyer's own rhythm would have put into their idle time.
     missed_days = F.col("idle") * (F.col("active_days") - 1) / F.col("tenure")
     features = {
         **{f"log_{name}": F.log(name) for name in ("idle", "tenure", "active_days", "recent_days")},
@@ -90,6 +93,7 @@ def buyer_clusters(purchases: DataFrame, clusters: int = 5, seed: int = 0) -> Da
         .groupBy("id")
         .agg(
             F.count("*").alias("count_buy"),
+            # Dividing whole cents gives equal means the very same double, and so one cluster.
             ratio(F.sum("amount") * 100, F.count("*") * 100).alias("avg_amount"),
             ratio(F.count_if(F.col("amount") <= MICRO_AMOUNT), F.count("*")).alias("share_micro"),
         )
@@ -107,4 +111,5 @@ def buyer_clusters(purchases: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
     number = relabel("prediction", {cluster: n for n, cluster in enumerate(largest_first, start=1)})
-    return model.transform(points).select(*buyers.columns, number.cast("bigint").alias("cluster_no"))
+    assigned = model.transform(points)
+    return assigned.select(*buyers.columns, number.cast("bigint").alias("cluster_no"))

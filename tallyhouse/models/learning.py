@@ -29,8 +29,8 @@ class LinearModel:
 
     def effect_of(self, features: Iterable[str]) -> Column:
         """What the given features add to the baseline. An unknown value adds nothing."""
-        terms = (f"{_centred(name, self.means)} * {self.coefficients[name]!r}D" for name in features)
-        return F.expr(" + ".join(terms))
+        terms = [(_centred(name, self.means), self.coefficients[name]) for name in features]
+        return F.expr(" + ".join(f"{value} * {weight!r}D" for value, weight in terms))
 
     def predictor(self) -> Column:
         """The prediction on the scale of the model's link function."""
@@ -73,20 +73,25 @@ def learn_probability(rows: DataFrame, features: Iterable[str], label: Column) -
 
 def with_group_effect(
     rows: DataFrame, key: str, label: Column, name: str, prior_rows: int = 50
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Add how far the mean `label` of the row's `key` lies from the overall mean.
 
     This turns a category with any number of values into one feature. Small groups are pulled
-    towards zero as if they had `prior_rows` more average rows. A row's own label is left out of
-    its feature, or the model would learn to read it from there.
+    towards zero as if they had `prior_rows` more average rows. The rows come back twice: to
+    learn from, with their own label left out so that the model cannot read it, and to predict.
     """
     value = label.cast("double")
-    groups = materialize(rows.groupBy(key).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n")))
-    (overall,) = groups.agg(F.try_divide(F.sum("_sum"), F.sum("_n"))).first()
-    others = F.col("_n") - value.isNotNull().cast("int")
-    excess = F.col("_sum") - F.coalesce(value, F.lit(0)) - others * F.lit(overall)
-    effect = F.coalesce(excess / (others + prior_rows), F.lit(0))
-    return rows.join(groups, key, "left").select(*rows.columns, effect.alias(name))
+    groups = rows.groupBy(key).agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"))
+    groups = materialize(groups)
+    (overall,) = groups.agg(F.try_divide(F.sum("_sum"), F.sum("_count"))).first()
+
+    def with_effect(total: Column, count: Column) -> DataFrame:
+        effect = F.coalesce((total - count * F.lit(overall)) / (count + prior_rows), F.lit(0))
+        return rows.join(groups, key, "left").select(*rows.columns, effect.alias(name))
+
+    total, count = F.col("_sum"), F.col("_count")
+    own_total, own_count = F.coalesce(value, F.lit(0)), value.isNotNull().cast("int")
+    return with_effect(total - own_total, count - own_count), with_effect(total, count)
 
 
 def _centred(feature: str, means: Mapping[str, float]) -> str:

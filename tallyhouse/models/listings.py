@@ -51,12 +51,12 @@ def fast_sales(
     sold_fast = (F.col("days_exposition") <= within_days).eqNullSafe(True)
     label = F.when(posted <= learn_through, sold_fast)
     rows = _described(_dated_listings(flats, advertisement), posted <= learn_through)
-    rows = with_group_effect(rows, "city_id", label, "city_speed")
+    examples, rows = with_group_effect(rows, "city_id", label, "city_speed")
     features = [*_flat_features(), "price_premium", "city_cost", "city_speed"]
     return rows.select(
         "id",
         F.when(posted <= known_through, sold_fast).alias("sold_fast"),
-        learn_probability(rows, features, label).alias("score"),
+        learn_probability(examples, features, label).alias("score"),
     )
 
 
@@ -64,23 +64,24 @@ def sale_speed_attribution(flats: DataFrame, advertisement: DataFrame) -> DataFr
     """Every listing's `expected_days` on the market, and the days that each trait adds or saves.
 
     `baseline_days`, the time of an average listing, and the `<trait>_days` columns add up to the
-    expected time. An unknown trait adds nothing. The model is a constant daily chance of sale
-    that each trait multiplies, so open listings count as days without a sale. The effects are
-    associations, not causes. All figures are null if no listing has closed.
+    expected time. An unknown trait adds nothing, and price means the price per square metre
+    against the city's usual one. The model is a constant daily chance of sale that each trait
+    multiplies, so open listings count as days without a sale. The effects are associations, not
+    causes. All figures are null if no listing has closed.
     """
     days = F.col("days")
     rows = listings(flats, advertisement).withColumn("days", days_observed(advertisement))
     rows = _described(rows, learned=F.lit(True))
-    rows = with_group_effect(rows, "city_id", F.when(days >= 0, F.log1p(days)), "city_speed")
+    exposure = F.when(days >= 0, F.log(F.greatest(days, F.lit(1))))
+    examples, rows = with_group_effect(rows, "city_id", exposure, "city_speed")
     traits = {
         "price": ["price_premium"],
         "locality": ["city_cost", "city_speed"],
         **{trait: list(features) for trait, features in _traits().items()},
     }
     sold = F.when(days >= 0, F.col("days_exposition").isNotNull())
-    exposure = F.log(F.greatest(days, F.lit(1)))
     features = [feature for group in traits.values() for feature in group]
-    model = fit(rows, features, sold, "poisson", offset=exposure)
+    model = fit(examples, features, sold, "poisson", offset=exposure)
     if model is None:
         names = ["baseline", "expected", *traits]
         return rows.select("id", *(F.lit(None).cast("double").alias(f"{n}_days") for n in names))
@@ -106,7 +107,7 @@ def _described(rows: DataFrame, learned: Column) -> DataFrame:
 
     The usual cost is a median over the `learned` rows. An unseen city gets the median city's.
     """
-    rows = materialize(rows.drop("removed_on", "sales_period"))
+    rows = materialize(rows.drop("type_id", "removed_on", "sales_period"))
     log_cost = F.log("cost_per_square_meter")
     # Steps of 1% leave few distinct values, so an exact median is cheap for a city of any size.
     usual = F.median(F.rint(log_cost * 100)) / 100
@@ -126,10 +127,10 @@ def _flat_features() -> dict[str, Column]:
 
 def _traits() -> dict[str, dict[str, Column]]:
     """The features of a flat and its posting date, by trait. Implausible values are limited."""
-    floor, ceiling = F.col("floor"), F.col("ceiling_height")
+    area, floor, ceiling = F.col("total_area"), F.col("floor"), F.col("ceiling_height")
     season = F.month("first_day_exposition") * (pi / 6)
     return {
-        "area": {"log_area": F.log(F.when(F.col("total_area") > 0, _within("total_area", 10, 300)))},
+        "area": {"log_area": F.when(area > 0, F.log(clamp(area, 10, 300)))},
         "rooms": {"room_count": _within("rooms", 0, 7)},
         "floor": {
             "on_ground_floor": (floor == 1).cast("int"),

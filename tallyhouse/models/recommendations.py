@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Added to observed and expected common buyers, so that rare pairs say little either way.
 _SMOOTHING = 5.0
+# Bounds the buyers-by-items matrix that a task holds at a time to 32 MiB.
+_CELLS_PER_STEP = 1 << 22
 
 
 def item_recommendations(
@@ -40,7 +42,7 @@ def item_recommendations(
     together = materialize(gram_matrix(owned, "id", "item_code", F.lit(1)))
     is_pair = F.col("left") != F.col("right")
     together = together.union(together.where(is_pair).select("right", "left", "product"))
-    # One row per catalogue item that has sold.
+    # Per catalogue item: its buyers, from the diagonal, and the other items that those buyers own.
     items = together.groupBy("left").agg(F.max("product"), F.sum("product") - F.max("product"))
     codes, buyers, partners = (column.to_numpy() for column in items.toArrow().sort_by("left"))
     baskets = owned.groupBy("id").agg(F.collect_list("item_code").alias("items"))
@@ -83,8 +85,9 @@ def _shortlist(baskets: DataFrame, model: Broadcast, count: int) -> DataFrame:
         import pyarrow as pa
 
         codes, start, buyers, weights = model.value
-        step = max(1, (1 << 22) // max(1, len(codes)))
-        for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        step = max(1, _CELLS_PER_STEP // max(1, len(codes)))
+        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for part in parts:
             items = part.column("items")
             owns = np.zeros((len(items), len(codes)))
             owners = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())

@@ -49,24 +49,6 @@ def favourite_item(purchases: DataFrame, item_catalog: DataFrame) -> DataFrame:
     )
 
 
-def common_buyers(owned: DataFrame) -> DataFrame:
-    """From distinct (`id`, `item_code`) rows, the buyers of `item_a` < `item_b` and of both."""
-    counts = materialize(
-        gram_matrix(owned, "id", "item_code", F.lit(1)).select(
-            F.col("left").alias("item_a"),
-            F.col("right").alias("item_b"),
-            F.col("product").cast("bigint").alias("buyers_both"),
-        )
-    )
-    alone = counts.where(F.col("item_a") == F.col("item_b")).select("item_a", "buyers_both")
-    return (
-        counts.where(F.col("item_a") < F.col("item_b"))
-        .join(alone.toDF("item_a", "buyers_a"), "item_a")
-        .join(alone.toDF("item_b", "buyers_b"), "item_b")
-        .select("item_a", "item_b", "buyers_a", "buyers_b", "buyers_both")
-    )
-
-
 def item_affinity(purchases: DataFrame) -> DataFrame:
     """Every two items with a common buyer, and how strongly they go together.
 
@@ -76,7 +58,7 @@ def item_affinity(purchases: DataFrame) -> DataFrame:
     owned = materialize(paid(purchases, "id", "item_code").select("id", "item_code").distinct())
     everyone = owned.agg(F.count_distinct("id")).scalar()
     either = F.col("buyers_a") + F.col("buyers_b") - F.col("buyers_both")
-    return common_buyers(owned).withColumns(
+    return _common_buyers(owned).withColumns(
         {
             "lift": ratio("buyers_both", "buyers_a") * ratio(everyone, "buyers_b"),
             "overlap": ratio("buyers_both", either),
@@ -90,7 +72,8 @@ def next_item_transitions(purchases: DataFrame) -> DataFrame:
     return (
         in_sequence(dated, by=["id"], order=["date", "item_code"])
         .where(F.col("previous").isNotNull())
-        .groupBy(F.col("previous.item_code").alias("from_item"), F.col("item_code").alias("to_item"))
+        .withColumns({"from_item": F.col("previous.item_code"), "to_item": F.col("item_code")})
+        .groupBy("from_item", "to_item")
         .agg(
             F.count("*").alias("transitions"),
             F.avg(days_between("previous.date", "date")).alias("avg_count_day"),
@@ -143,3 +126,21 @@ def race_item_preference(
         )
         .where(F.col("item_rank") <= top)
     )
+
+
+def _common_buyers(owned: DataFrame) -> DataFrame:
+    """From distinct (`id`, `item_code`) rows, the buyers of `item_a` < `item_b` and of both."""
+    counts = materialize(
+        gram_matrix(owned, "id", "item_code", F.lit(1)).select(
+            F.col("left").alias("item_a"),
+            F.col("right").alias("item_b"),
+            F.col("product").cast("bigint").alias("buyers_both"),
+        )
+    )
+    alone = counts.where(F.col("item_a") == F.col("item_b")).select("item_a", "buyers_both")
+    return (
+        counts.where(F.col("item_a") < F.col("item_b"))
+        .join(alone.toDF("item_a", "buyers_a"), "item_a")
+        .join(alone.toDF("item_b", "buyers_b"), "item_b")
+        .select("item_a", "item_b", "buyers_a", "buyers_b", "buyers_both")
+    )

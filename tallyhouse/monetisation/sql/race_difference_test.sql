@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT race_id, count_buy, count(*) OVER () AS n, count(*) OVER (PARTITION BY count_buy) AS tied,
+    SELECT race_id, count_buy, count(*) OVER () AS n,
+           count(*) OVER (PARTITION BY count_buy) AS tied,
            rank() OVER (ORDER BY count_buy) + (tied - 1) / 2 AS place
     FROM {purchases_per_buyer} JOIN players USING (id) JOIN race USING (race_id)
 ),

@@ -86,12 +86,12 @@ def rank_correlations(
     rows = materialize(df.select(*by, target, *features))
     # The target is ranked for all features in one pass, each counting only its own rows.
     target_values = rows.groupBy(*by, target).agg(*(F.count(name).alias(name) for name in features))
-    target_ranks = running_totals(target_values, [target], {n: F.col(n) for n in features}, by).select(
-        *by, target, F.array(*(centred_rank(name, name) for name in features)).alias("ranks")
-    )
+    ranks = F.array(*(centred_rank(name, name) for name in features)).alias("ranks")
+    counted = running_totals(target_values, [target], {name: F.col(name) for name in features}, by)
+    target_ranks = materialize(counted.select(*by, target, ranks))
     target_rank = F.get("ranks", "number")
     feature_values = (
-        join_null_safe(rows, materialize(target_ranks), [*by, target])
+        join_null_safe(rows, target_ranks, [*by, target])
         .select(*by, "ranks", F.posexplode(F.array(*features)).alias("number", "value"))
         .groupBy("number", *by, "value")
         .agg(

@@ -11,7 +11,6 @@ from tallyhouse.functions.conditions import all_of
 from tallyhouse.functions.dates import day_of, days_between
 from tallyhouse.operators.joins import join_null_safe, with_constants
 from tallyhouse.operators.quantiles import distribution, median
-from tallyhouse.operators.reshaping import stack
 from tallyhouse.sources.scratch import materialize
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_of
-from tallyhouse.operators.reshaping import stack
 
 # The first pass counts values in steps of 1/32 of their logarithm, so all doubles together
 # make fewer than 50,000 buckets. Each later pass cuts the remaining range into equal parts.

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.housing.listings import DEFAULT_MARKET, Market
 from tallyhouse.monetisation.estimates import buyer_rollup, daily_buyer_sketches
 from tallyhouse.plans import audit, ledger, report_runs
 from tallyhouse.plans.adverts import AdvertTable, price_history
@@ -26,14 +27,18 @@ def monetisation_report_run(
     return report_runs.run_monetisation_reports(spark, folder, output or scratch_folder(spark))
 
 
-def housing_report_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def housing_report_run(
+    spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Store all three housing reports."""
-    return report_runs.run_housing_reports(spark, folder, output or scratch_folder(spark))
+    return report_runs.run_housing_reports(spark, folder, output or scratch_folder(spark), market)
 
 
-def listing_facts_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def listing_facts_build(
+    spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Store the trimmed and enriched listings, divided by posting year."""
-    return report_runs.build_listing_facts(spark, folder, output or scratch_folder(spark))
+    return report_runs.build_listing_facts(spark, folder, output or scratch_folder(spark), market)
 
 
 def source_table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,6 @@ class AppendTable:
     ) -> None:
         self._spark = spark
         self._path = path
-        self._schema = schema
         self._partition_by = partition_by
         self._empty = spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
 
@@ -36,7 +35,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as this batch, unless it is stored already."""
         if not files.exists(self._spark, f"{self._path}/batch={batch}"):
-            rows = rows.to(self._empty.drop("batch").schema)
+            schema = self._empty.drop("batch").schema
+            rows = rows.select(schema.names).to(schema)
             files.publish(rows, self._path, f"batch={batch}", self._partition_by)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
@@ -126,15 +126,23 @@ class KeyedTable:
         once true of a key's row, stays true of its later rows.
         """
         snapshot, changes = self._live_batches(before)
-        rows = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
+        if snapshot:
+            base = self._snapshots.read_batches(snapshot)
+        else:
+            base, changes = self._changes.read_batches(changes[:1]), changes[1:]
+        later = self._changes.read_batches(changes)
         if where is not None:
-            rows = rows.where(where)
+            base, later = base.where(where), later.where(where)
         if matching is not None:
-            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return _present(rows)
+            rows = join_null_safe(base.union(later), matching, matching.columns, "left_semi")
+            return _present(self._newest(rows) if changes else rows)
+        # While the changes are small, this leaves the large base unshuffled.
+        untouched = join_null_safe(base, later.select(self._key), self._key, "left_anti")
+        return _present(untouched.union(self._newest(later)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]

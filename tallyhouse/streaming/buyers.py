@@ -37,9 +37,10 @@ def purchase_dedup(purchases: DataFrame, output: str) -> StreamJob:
         earlier = unique.read(before=batch, near=rows).select(identity)
         unique.append(join_null_safe(firsts, earlier, identity, "left_anti"), batch)
 
-    dated = purchases.withColumn("month_start", start_of("month", "date"))
-    writer = checkpointed(dated.withColumnRenamed("date", "purchased_at"), output, "unique_purchases")
-    return StreamJob([writer.foreachBatch(apply)], lambda: unique.read().drop("month_start"))
+    dated = purchases.withColumnRenamed("date", "purchased_at")
+    dated = dated.withColumn("month_start", start_of("month", "purchased_at"))
+    writer = checkpointed(dated, output, "unique_purchases").foreachBatch(apply)
+    return StreamJob([writer], lambda: unique.read().drop("month_start"))
 
 
 def regular_buyers(
@@ -79,9 +80,8 @@ def regular_buyers(
             .groupBy("id")
             .agg(F.collect_list("date").alias("earliest"))
         )
-        everyone.accumulate(
-            counts.join(firsts, "id"), batch, count_amount=F.sum, last_at=F.max, earliest=earliest_of
-        )
+        news = counts.join(firsts, "id")
+        everyone.accumulate(news, batch, count_amount=F.sum, last_at=F.max, earliest=earliest_of)
         qualified = (
             everyone.upserted_in(batch)
             .where(F.col("count_amount") >= min_purchases)

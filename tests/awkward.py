@@ -35,7 +35,7 @@ def _game(rng, pick):
             (
                 pick(*[1] * 9, *range(-2, 18), 2**62),
                 pick(10, 10, 10, 10, 20, 20, 30, 40, 50, -7, 99),
-                pick(0, -5, 0.01, 0.02, 0.1, 0.5, 1, 1.01, 5, 10, 10, rng.randrange(1, 99999) / 100),
+                pick(0, -5, 0.01, 0.02, 0.1, 0.5, 1, 1.01, 5, 10, 10, rng.randrange(9999) / 100),
                 pick(moment),
                 moment + timedelta(hours=rng.choice([-1, 0, 1, 1, 72, 73, 4000])),
             )
@@ -72,7 +72,7 @@ def _housing(rng, pick):
         )
 
     def advert():
-        day = rng.choice([date(2014, 12, 31), date(2016, 1, 30), date(2017, 11, 1), date(2018, 11, 1)])
+        day = date(*rng.choice([(2014, 12, 31), (2016, 1, 30), (2017, 11, 1), (2018, 11, 1)]))
         return (
             pick(day + timedelta(days=rng.choice([0, 1, 2, 30, 60, 61, 62, 90, 91, 365]))),
             pick(-2, 0, 0.5, 1, 2.5, 3.5, 30, 30.5, 31, 90, 90.5, 91, 180, 180.5, 900, nulls=0.2),
@@ -89,10 +89,15 @@ def _housing(rng, pick):
         changes.append((change_id, rng.choice([*[700] * 30, *range(670, 730)]), sent, *after))
     changes += rng.choices(changes, k=40)
     rng.shuffle(changes)
-    cities = ["Velmarsk", "velmarsk", "Twin", "Twin", None, "", "Ёлки", "Oak", "Pine"]
+    flats = [(id, *traits) for id, traits in enumerate(homes, start=1)]
+    adverts = [(id, *advert()) for id in range(20, 715)]
+    # Two fast localities: one just large enough to be reported, and one a listing short.
+    flats += [(id, 10 + id % 2, 2, 40, *[None] * 5, 1) for id in range(1000, 1039)]
+    adverts += [(id, date(2016, 2, 29), 2.5, 800) for id in range(1000, 1039)]
+    cities = ["Velmarsk", "velmarsk", "Twin", "Twin", None, "", "Ёлки", "Oak", "Elm", "Ash", "Yew"]
     return {
-        "flats": [(id, *traits) for id, traits in enumerate(homes, start=1)],
-        "advertisement": [(id, *advert()) for id in range(20, 715)],
+        "flats": flats,
+        "advertisement": adverts,
         "advert_changes": changes,
         "city": list(enumerate(cities, start=1)),
         "settlement_type": list(enumerate(["town", "village", "Town ", None, "town"], start=1)),

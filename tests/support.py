@@ -13,10 +13,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import sql_definitions
+from tallyhouse.session import HOT_GROUP_ROWS
 from tallyhouse.sources.schemas import SCHEMAS
 
 DEFINITIONS = sql_definitions()
 
+# Settings that make small tables take the paths of large ones: sliced groups and shuffled joins.
+AS_IF_LARGE = {
+    HOT_GROUP_ROWS: "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

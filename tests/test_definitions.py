@@ -1,14 +1,34 @@
 """Every query with an exact result agrees with its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import queries
-from tests.support import DEFINITIONS, assert_matches_definition, sql
+from tests.support import AS_IF_LARGE, DEFINITIONS, assert_matches_definition, settings, sql
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The outcome of each selected comparison. They run together, as each barely fills a core."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    }
+
+    def compare(name):
+        assert_matches_definition(queries()[name](spark, folder), name, folder)
+
+    large = AS_IF_LARGE if request.param == "awkward" else {}
+    with settings(spark, large), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, any_folder, name):
-    assert_matches_definition(queries()[name](spark, any_folder), name, any_folder)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_the_awkward_tables_give_every_query_something_to_return(awkward_folder):

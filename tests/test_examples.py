@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.__main__ import main
 from tallyhouse.catalog import queries
 from tallyhouse.housing import reports as housing
 from tallyhouse.housing.listings import Market, listing_facts
@@ -138,6 +139,15 @@ def test_legacy_seasonality_repeats_the_postings(facts):
     ]
 
 
+def test_the_command_line_takes_the_market(spark, folder, tmp_path):
+    options = "--metro-city Столица --town-type borough --min-listings 1 --last-day 2016-12-31"
+    main(["run", "housing_report_run", "--input", folder, f"--output={tmp_path}", *options.split()])
+    months = spark.read.parquet(str(tmp_path / "listing_seasonality"))
+    localities = spark.read.parquet(str(tmp_path / "locality_market"))
+    assert_same_rows(months.select("posted_count_advert"), [(3,), (None,)])
+    assert rows_of(localities.select("city")) == [("Suburb",)]
+
+
 def test_a_mean_duration_between_periods_counts_as_on_sale(facts):
     assert rows_of(housing.locality_market(facts, MARKET)) == [
         ("Suburb", 3, 2, 0.67, 100, 40, 1, 1, 90.5, "on_sale")

@@ -25,7 +25,7 @@ def exactly_rounded(value: Fraction, places: int) -> float:
     return (size if value >= 0 else -size) / 10**places
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(cents, counts), min_size=50, max_size=200))
 @example([(2900, 200), (-2900, 200), (3, 2), (100, 0), (100, 200_000), (10**17 - 1, 2 * 10**17)])
 def test_ratios_round_exact_halves_away_from_zero(spark, pairs):
@@ -40,7 +40,8 @@ def test_ratios_round_exact_halves_away_from_zero(spark, pairs):
 def test_fractions_too_close_for_doubles_still_sort(spark):
     big = 10**17
     fractions = [(big, big + 1), (2, 6), (big - 1, big), (1, 3), (0, 5), (7, 7), (big + 1, big + 2)]
-    ordered = frame(spark, fractions, "a bigint, b bigint").orderBy(fraction_sort_key("a", "b"), "a")
+    rows = frame(spark, fractions, "a bigint, b bigint")
+    ordered = rows.orderBy(fraction_sort_key("a", "b"), "a")
     assert rows_of(ordered) == sorted(fractions, key=lambda pair: (Fraction(*pair), pair[0]))
 
 

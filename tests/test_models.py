@@ -137,13 +137,18 @@ def test_attributions_add_up_and_point_the_right_way(spark, sample_folder):
     parts = explained.drop(columns=["id", "expected_days"]).sum(axis=1)
     assert np.allclose(parts, explained.expected_days)
 
-    listings = sql(sample_folder, "FROM flats JOIN advertisement USING (id) ORDER BY id").to_pandas()
+    everything = "FROM flats JOIN advertisement USING (id) ORDER BY id"
+    listings = sql(sample_folder, everything).to_pandas()
     assert list(explained.id) == list(listings.id)
     assert explained.expected_days.rank().corr(listings.days_exposition.rank()) > 0.3
     assert (explained.rooms_days[listings.rooms == 4] > 0).all()
     assert (explained.rooms_days[listings.rooms == 1] < 0).all()
     assert (explained.rooms_days[listings.rooms.isna()] == 0).all()
 
+    expected, baseline = explained.expected_days, explained.baseline_days
+    locality = np.log(expected / baseline) * explained.locality_days / (expected - baseline)
+    assert locality.groupby(listings.city_id).std().max() < 1e-6
+
 
 @pytest.mark.parametrize(
     "name, output, table, replacement",

@@ -27,8 +27,8 @@ from tests.support import assert_same_rows, components_of, frame, rows_of
 @pytest.fixture
 def skewed():
     rng = random.Random(2)
-    groups = ["hot"] * 12 + [None, None, "a", "b", "c"]
-    rows = [(id, rng.choice(groups), rng.choice([None, 7, 7, 7, *range(-5, 9)])) for id in range(400)]
+    groups, values = ["hot"] * 12 + [None, None, "a", "b", "c"], [None, 7, 7, 7, *range(-5, 9)]
+    rows = [(id, rng.choice(groups), rng.choice(values)) for id in range(400)]
     return [*rows, (400, "alone", 3), (401, "blank", None)]
 
 
@@ -66,7 +66,7 @@ def test_grouped_medians_and_percentiles_are_exact(spark, as_if_large, skewed):
     assert_same_rows(result.agg(median("x"), percentile("x", 0.07)), expected)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.floats(allow_nan=False, allow_infinity=False), max_size=120))
 @example([1e9 + step * 2**-23 for step in range(300)] + [1e9 + 1e5])
 @example([float(number) for number in range(1, 101)])

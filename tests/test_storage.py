@@ -23,7 +23,7 @@ RACES = source_table("race", [(1, "elf")])
     [
         (None, "table race is missing"),
         (RACES.drop_columns("race_id"), "table race lacks column race_id"),
-        (RACES.set_column(0, "race_id", pa.array([1], pa.int32())), "race has column race_id as int"),
+        (RACES.set_column(0, "race_id", pa.array([1.0])), "race has column race_id as double"),
     ],
 )
 def test_a_broken_source_is_refused_by_name(spark, tmp_path, read, table, message):

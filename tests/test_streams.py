@@ -66,7 +66,8 @@ def test_rows_that_are_not_on_time_are_set_aside_unchanged(spark, awkward_folder
         STREAMS["stream_daily_sales"](spark, awkward_folder, str(tmp_path))
     late = """FROM purchases WHERE amount > 0
               AND (loaded_at BETWEEN date AND date + INTERVAL 72 HOUR) IS NOT true"""
-    assert_same_rows(spark.read.parquet(str(tmp_path / "late_purchases")), sql(awkward_folder, late))
+    set_aside = spark.read.parquet(str(tmp_path / "late_purchases"))
+    assert_same_rows(set_aside, sql(awkward_folder, late))
 
 
 def test_a_backlog_is_cut_into_batches_and_resent_rows_add_nothing(spark, tmp_path):
