@@ -26,7 +26,7 @@ def sigma_clip(
     values of a group always form an interval, so a pass needs only one row of state per group
     and one scan: the rows themselves are neither shuffled nor rewritten.
     """
-    rows = materialize(df)
+    rows, value = materialize(df.withColumn("_value", value)), F.col("_value")
     mean = F.avg(value)
     reach = deviations * F.coalesce(F.stddev_samp(value), F.lit(0.0)) + _SLACK
     summary = [

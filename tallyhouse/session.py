@@ -12,6 +12,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than many small stages do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 is too few for a report run or a stream to reuse its generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

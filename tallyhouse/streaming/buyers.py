@@ -140,12 +140,14 @@ def _merge_pieces(pieces: DataFrame, pause: timedelta) -> DataFrame:
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("started_at") > reached + pause)
     start = F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_order)
-    replaced = F.when(~F.col("is_new") & ~F.col("opens"), F.col("started_at"))
+    # A stored session that no longer opens one also needs a row to delete its old key.
+    loses_key = ~F.col("is_new") & ~F.col("opens")
+    keys = F.when(loses_key, F.array("start", "started_at")).otherwise(F.array("start"))
     totals = ["ended_at", "count_buy", "sum_buy"]
     return (
         pieces.withColumn("opens", opens)
         .withColumn("start", start)
-        .withColumn("key", F.explode(F.array_compact(F.array("start", replaced))))
+        .withColumn("key", F.explode(keys))
         .groupBy("id", "start", "key")
         .agg(
             F.max("ended_at").alias("ended_at"),

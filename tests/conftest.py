@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Short runs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
