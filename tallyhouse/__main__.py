@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_queries()
+        print(_listing())
         return
     try:
         _run(arguments)
@@ -43,11 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_queries() -> None:
+def _listing() -> str:
+    lines = []
     for subject in catalog.SUBJECTS:
-        print(subject)
-        for name, query in catalog.queries(subject).items():
-            print(f"  {name:<32}{inspect.getdoc(query)}")
+        queries = catalog.queries(subject).items()
+        lines += [subject, *(f"  {name:<32}{inspect.getdoc(query)}" for name, query in queries)]
+    return "\n".join(lines)
 
 
 def _run(arguments: argparse.Namespace) -> None:

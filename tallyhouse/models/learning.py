@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,16 +51,18 @@ def fit(
     """
     features = list(features)
     targets = {"label": label.cast("double"), "offset": F.lit(0.0) if offset is None else offset}
-    with cached(rows.select(*named(targets), *features).dropna(subset="label")) as examples:
-        mean_label, *averages = examples.agg(*map(F.avg, ["label", *features])).first()
-        if mean_label is None or mean_label in _UNREACHABLE_MEANS[family]:
-            return None
-        means = {name: float(mean or 0) for name, mean in zip(features, averages)}
-        centred = examples.withColumns({name: F.expr(_centred(name, means)) for name in features})
-        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(centred)
-        model = GeneralizedLinearRegression(
-            family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP
-        ).fit(vectors)
+    examples = rows.select(*named(targets), *features).dropna(subset="label")
+    mean_label, *averages = examples.agg(*map(F.avg, ["label", *features])).first()
+    if mean_label is None or mean_label in _UNREACHABLE_MEANS[family]:
+        return None
+
+    means = {name: float(mean or 0) for name, mean in zip(features, averages)}
+    vector = array_to_vector(F.array(*(F.expr(_centred(name, means)) for name in features)))
+    learner = GeneralizedLinearRegression(
+        family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP
+    )
+    with cached(examples.select(*targets, vector.alias("features"))) as vectors:
+        model = learner.fit(vectors)
     coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
     return LinearModel(model.intercept, coefficients, means)
 

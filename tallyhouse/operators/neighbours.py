@@ -95,7 +95,7 @@ def _within_radius(
 
     # Cells are at least a diameter wide, so a spot touches at most two in each dimension.
     probes = spots.withColumn("_width", F.pow(2.0, F.ceil(F.log2(2 * radius))))
-    filed = others.join(probes.select(group, "_width").distinct(), group)
+    filed = others.join(materialize(probes.select(group, "_width").distinct()), group)
     for cell, name in zip(cells, coordinates):
         touched = F.sequence(cell_of(F.col(name) - radius), cell_of(F.col(name) + radius))
         probes = probes.withColumn(cell, F.explode(touched))

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import hot_group_rows
 from tallyhouse.sources.scratch import materialize
 
-# Any group outside the largest this many holds less than that fraction of the table.
+# Any further group holds under a thousandth of the rows, and is sorted in one piece.
 _MOST_HOT_GROUPS = 1024
 # How many rows of a group that is just hot the detecting sample should see.
 _SAMPLED_PER_HOT_GROUP = 100
@@ -77,24 +77,26 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     This suits a large table of mostly small groups: it is shuffled once, and only the groups
     found to be hot are sliced. Columns sort ascending, nulls first.
     """
-    key = F.struct(*order)
-    hot_groups = _hot_groups(df, by)
-    if not hot_groups:
-        group = Window.partitionBy(*by).orderBy(*order)
-        return df.select(
-            *df.columns,
-            F.row_number().over(group).cast("bigint").alias("position"),
-            F.lag(key).over(group).alias("previous"),
-            F.lead(key).over(group).alias("following"),
-        )
+    if hot_groups := _hot_groups(df, by):
+        return _in_sequence_with_slices(df, by, order, F.xxhash64(*by).isin(hot_groups))
+    group, key = Window.partitionBy(*by).orderBy(*order), F.struct(*order)
+    return df.select(
+        *df.columns,
+        F.row_number().over(group).cast("bigint").alias("position"),
+        F.lag(key).over(group).alias("previous"),
+        F.lead(key).over(group).alias("following"),
+    )
 
-    is_hot = F.xxhash64(*by).isin(hot_groups)
+
+def _in_sequence_with_slices(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], is_hot: Column
+) -> DataFrame:
     # The input partition breaks ties, so that even identical rows spread over slices.
     hot = df.where(is_hot).withColumn("_origin", F.spark_partition_id())
     # A fixed number of slices: copies compress so well that Spark would put them all in one.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _as_slices(hot.repartitionByRange(tasks, *by, *order, "_origin").drop("_origin"))
-    slices = Window.partitionBy(*by).orderBy("_slice")
+    slices, key = Window.partitionBy(*by).orderBy("_slice"), F.struct(*order)
     # At most one row per slice plus one per hot group.
     carried = (
         hot.groupBy(*by, "_slice")

@@ -14,15 +14,15 @@ START_BATCH = -1
 
 
 class AdvertTable:
-    """The stored table `<output>/adverts`: the advertisements after all changes so far.
+    """A stored table of the advertisements after all changes so far.
 
     Each row remembers the change that made it, and deleted listings stay as markers. So changes
     may come in any order and any number of times: an older one never overwrites or revives.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{ddl('advertisement')}, change_id bigint, is_deleted int"
-        self._table = KeyedTable(spark, f"{output}/adverts", schema, key=["id"])
+        self._table = KeyedTable(spark, path, schema, key=["id"])
 
     def start_from(self, advertisement: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""

@@ -19,15 +19,15 @@ _EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
 
 
 class BuyerTotals:
-    """The stored table `<output>/buyer_totals`.
+    """A stored table of each buyer's totals over all loads so far.
 
     A batch is numbered by the latest `loaded_at` in it, in microseconds. The table thus records
     how far it has got in the same step that changes it. Loads must arrive whole and in order;
     the purchases in them may be of any date.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._table = KeyedTable(spark, f"{output}/buyer_totals", _SCHEMA, key=["id"])
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, _SCHEMA, key=["id"])
 
     def loaded_through(self) -> datetime | None:
         """The latest load that the totals include."""

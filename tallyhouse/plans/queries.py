@@ -59,7 +59,7 @@ def purchase_ledger_load(spark: SparkSession, folder: str, output: str | None =
 
 def buyer_totals_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Top up the stored per-buyer totals with the loads that they do not include yet."""
-    totals = BuyerTotals(spark, output or scratch_folder(spark))
+    totals = BuyerTotals(spark, f"{output or scratch_folder(spark)}/buyer_totals")
     totals.refresh(read_table(spark, folder, "purchases"), BACKFILL_CUTS)
     return totals.read()
 
@@ -67,7 +67,7 @@ def buyer_totals_refresh(spark: SparkSession, folder: str, output: str | None =
 def advert_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply new, repriced, closed and deleted listings to the stored advertisements."""
     advertisement, changes = read_tables(spark, folder, "advertisement", "advert_changes")
-    adverts = AdvertTable(spark, output or scratch_folder(spark))
+    adverts = AdvertTable(spark, f"{output or scratch_folder(spark)}/adverts")
     adverts.start_from(advertisement)
     adverts.merge_log(changes, batches=2)
     return adverts.read()

@@ -22,22 +22,22 @@ class AppendTable:
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         self._partition_by = partition_by
         self._empty = spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        names = files.children(self._spark, self._path)
+        names = files.children(self._spark, self.path)
         numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
         return sorted(number for number in numbers if before is None or number < before)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as this batch, unless it is stored already."""
-        if not files.exists(self._spark, f"{self._path}/batch={batch}"):
+        if not files.exists(self._spark, f"{self.path}/batch={batch}"):
             schema = self._empty.drop("batch").schema
             rows = rows.select(schema.names).to(schema)
-            files.publish(rows, self._path, f"batch={batch}", self._partition_by)
+            files.publish(rows, self.path, f"batch={batch}", self._partition_by)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one.
@@ -57,8 +57,8 @@ class AppendTable:
         """The rows of the given batches, each with its `batch` number."""
         if not batches:
             return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", self._path)
-        rows = reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
+        reader = self._spark.read.schema(self._empty.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
         return rows.select(*self._empty.columns)
 
 
@@ -77,6 +77,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = 16,
     ) -> None:
+        self.path = path
         self._key = list(key)
         self._snapshot_every = snapshot_every
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, _deleted boolean")

@@ -15,7 +15,7 @@ from tallyhouse.monetisation.purchases import REGULAR_PURCHASES, paid
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.summaries import mean_gap
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
-from tallyhouse.streaming.jobs import StreamJob, checkpointed
+from tallyhouse.streaming.jobs import StreamJob, feeding
 
 
 def purchase_dedup(purchases: DataFrame, output: str) -> StreamJob:
@@ -39,8 +39,7 @@ def purchase_dedup(purchases: DataFrame, output: str) -> StreamJob:
 
     dated = purchases.withColumnRenamed("date", "purchased_at")
     dated = dated.withColumn("month_start", start_of("month", "purchased_at"))
-    writer = checkpointed(dated, output, "unique_purchases").foreachBatch(apply)
-    return StreamJob([writer], lambda: unique.read().drop("month_start"))
+    return StreamJob([feeding(unique, dated, apply)], lambda: unique.read().drop("month_start"))
 
 
 def regular_buyers(
@@ -92,8 +91,7 @@ def regular_buyers(
         regulars.upsert(qualified, batch)
 
     times = paid(purchases, "id", "date").select("id", "date")
-    writer = checkpointed(times, output, "regular_buyers").foreachBatch(apply)
-    return StreamJob([writer], regulars.read)
+    return StreamJob([feeding(regulars, times, apply)], regulars.read)
 
 
 def purchase_sessions(
@@ -129,7 +127,7 @@ def purchase_sessions(
 
     sales = paid(purchases, "id", "date").select("id", "date", "amount")
     return StreamJob(
-        [checkpointed(sales, output, "purchase_sessions").foreachBatch(apply)],
+        [feeding(sessions, sales, apply)],
         lambda: sessions.read().withColumn("sum_buy", as_double("sum_buy")),
     )
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources import files
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,25 @@ class StreamJob:
         return self.result()
 
 
-def checkpointed(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """A writer whose progress is kept beside the tables that it feeds."""
-    return stream.writeStream.option("checkpointLocation", f"{output}/_checkpoints/{name}")
+def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that keeps its progress inside the table that it feeds, at `path`."""
+    return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
 
 
-def keep_totals(totals: DataFrame, key: Sequence[str], output: str, name: str) -> StreamJob:
-    """Mirror a streaming aggregation in `<output>/<name>`, storing only the rows that change."""
-    table = KeyedTable(totals.sparkSession, f"{output}/{name}", totals.schema.toDDL(), key)
+def feeding(
+    table: AppendTable | KeyedTable, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands each micro-batch and its number to `apply`, which updates `table`."""
+    has_progress = files.exists(stream.sparkSession, f"{table.path}/_checkpoint")
+    if not has_progress and any(batch >= 0 for batch in table.batches()):
+        # Numbering would start again, and new rows would be skipped as already stored.
+        raise RuntimeError(f"{table.path} has lost its checkpoint; start over in a new folder")
+    return checkpointed(stream, table.path).foreachBatch(apply)
+
+
+def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> StreamJob:
+    """Mirror a streaming aggregation in a table at `path`, storing only the rows that change."""
+    table = KeyedTable(totals.sparkSession, path, totals.schema.toDDL(), key)
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch in table.batches():
@@ -52,5 +64,4 @@ def keep_totals(totals: DataFrame, key: Sequence[str], output: str, name: str) -
         else:
             table.upsert(changed, batch)
 
-    writer = checkpointed(totals, output, name).outputMode("update").foreachBatch(store)
-    return StreamJob([writer], table.read)
+    return StreamJob([feeding(table, totals, store).outputMode("update")], table.read)

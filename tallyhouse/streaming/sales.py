@@ -9,7 +9,7 @@ from tallyhouse.functions.arithmetic import as_double, rounded_ratio
 from tallyhouse.functions.dates import day_of, start_of
 from tallyhouse.monetisation.purchases import paid
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
-from tallyhouse.streaming.jobs import StreamJob, checkpointed, keep_totals
+from tallyhouse.streaming.jobs import StreamJob, checkpointed, feeding, keep_totals
 
 
 def daily_sales(
@@ -26,10 +26,11 @@ def daily_sales(
         .groupBy(day_of(date).alias("purchase_day"), "item_code")
         .agg(F.count("*").alias("count_pay"), F.sum("amount").alias("sum_amount"))
     )
-    totals = keep_totals(days, ["purchase_day", "item_code"], output, "daily_sales")
-    set_aside = checkpointed(sales.where(~on_time), output, "late_purchases").format("parquet")
+    totals = keep_totals(days, ["purchase_day", "item_code"], f"{output}/daily_sales")
+    late = f"{output}/late_purchases"
+    set_aside = checkpointed(sales.where(~on_time), late).format("parquet").option("path", late)
     return StreamJob(
-        [*totals.writers, set_aside.option("path", f"{output}/late_purchases")],
+        [*totals.writers, set_aside],
         lambda: totals.result().withColumn("sum_amount", as_double("sum_amount")),
     )
 
@@ -46,7 +47,7 @@ def zero_purchase_watch(
             F.count_if(F.col("amount") == 0).alias("zero_amount"),
         )
     )
-    totals = keep_totals(spans, ["span_start"], output, "zero_purchase_spans")
+    totals = keep_totals(spans, ["span_start"], f"{output}/zero_purchase_spans")
 
     def alerts() -> DataFrame:
         share = rounded_ratio("zero_amount", "count_amount", places=5)
@@ -83,7 +84,7 @@ def segment_spend(purchases: DataFrame, players: DataFrame, output: str) -> Stre
         "id", "amount", start_of("week", "date").alias("week_start")
     )
     return StreamJob(
-        [checkpointed(sales, output, "segment_spend").foreachBatch(apply)],
+        [feeding(weeks, sales, apply)],
         lambda: weeks.read().withColumn("sum_buy", as_double("sum_buy")),
     )
 
@@ -130,5 +131,4 @@ def item_leaderboard(
     sales = paid(purchases, "id", "item_code", "date").select(
         "id", "item_code", start_of("month", "date").alias("month_start")
     )
-    writer = checkpointed(sales, output, "item_leaderboard").foreachBatch(apply)
-    return StreamJob([writer], board.read)
+    return StreamJob([feeding(board, sales, apply)], board.read)

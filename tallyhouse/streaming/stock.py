@@ -7,7 +7,7 @@ from tallyhouse.functions.aggregates import named
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.plans.adverts import START_BATCH, AdvertTable
 from tallyhouse.sources.incremental import KeyedTable
-from tallyhouse.streaming.jobs import StreamJob, checkpointed
+from tallyhouse.streaming.jobs import StreamJob, feeding
 
 
 def locality_stock(
@@ -18,7 +18,7 @@ def locality_stock(
     The starting rows are stored on the first call. After that, a batch takes each changed
     listing's old row out of the sums and puts its new row in; nothing is counted afresh.
     """
-    adverts = AdvertTable(changes.sparkSession, output)
+    adverts = AdvertTable(changes.sparkSession, f"{output}/locality_stock_adverts")
     # Days are summed as decimals, so that taking a value out again leaves no rounding error.
     sums = KeyedTable(
         changes.sparkSession,
@@ -49,7 +49,7 @@ def locality_stock(
 
     adverts.start_from(advertisement)
     count(START_BATCH)
-    return StreamJob([checkpointed(changes, output, "locality_stock").foreachBatch(apply)], figures)
+    return StreamJob([feeding(sums, changes, apply)], figures)
 
 
 def _signed_parts() -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """Batch jobs store what they say, and can be stopped and run again."""
 
+import inspect
 import random
 from datetime import datetime
 
@@ -12,9 +13,17 @@ from tallyhouse.catalog import queries
 from tallyhouse.plans import queries as jobs
 from tallyhouse.plans.adverts import AdvertTable
 from tallyhouse.plans.buyer_totals import BuyerTotals
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import SourceError, read_table, read_tables
-from tests.support import add_file, assert_matches_definition, assert_same_rows, rows_of, sql
+from tests.support import (
+    DEFINITIONS,
+    add_file,
+    assert_matches_definition,
+    assert_same_rows,
+    rows_of,
+    sql,
+)
 
 
 @pytest.mark.parametrize("run", [jobs.monetisation_report_run, jobs.housing_report_run])
@@ -79,7 +88,7 @@ def test_buyer_totals_resume_at_the_first_unapplied_batch(
     stop_at_write(2, stored=False)
     with pytest.raises(OSError, match="stopped"):
         jobs.buyer_totals_refresh(spark, awkward_folder, str(tmp_path))
-    assert BuyerTotals(spark, str(tmp_path)).loaded_through().year == 2022
+    assert BuyerTotals(spark, str(tmp_path / "buyer_totals")).loaded_through().year == 2022
     for _ in range(2):
         totals = jobs.buyer_totals_refresh(spark, awkward_folder, str(tmp_path))
         assert_matches_definition(totals, "buyer_totals_refresh", awkward_folder)
@@ -113,6 +122,20 @@ def test_a_stopped_upsert_is_completed_by_the_next(spark, awkward_folder, tmp_pa
     assert_matches_definition(adverts, "advert_upsert", awkward_folder)
 
 
+def test_all_jobs_and_streams_can_share_an_output_folder(spark, awkward_folder, tmp_path):
+    storing = {
+        name: job
+        for name, job in queries().items()
+        if name in DEFINITIONS and "output" in inspect.signature(job).parameters
+    }
+    results = side_by_side(
+        spark, lambda name: storing[name](spark, awkward_folder, str(tmp_path)), list(storing)
+    )
+    for name, result in zip(storing, results):
+        assert_matches_definition(result, name, awkward_folder)
+    assert not list(tmp_path.rglob("_superseded"))
+
+
 def test_the_command_line_stores_results_and_job_tables(spark, awkward_folder, tmp_path):
     names = ["unsold_items", "advert_price_history"]
     main(["run", *names, "--input", awkward_folder, "--output", str(tmp_path)])

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,6 +79,14 @@ def test_a_backlog_is_cut_into_batches_and_resent_rows_add_nothing(spark, tmp_pa
     unique = buyers.purchase_dedup(stream, str(tmp_path)).catch_up()
     assert_same_rows(unique, source_table("purchases", rows))
     assert len(list(tmp_path.glob("unique_purchases/batch=*"))) == 2
+    assert spark.read.parquet(str(tmp_path / "unique_purchases")).count() == 2
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, awkward_folder, tmp_path):
+    STREAMS["stream_purchase_dedup"](spark, awkward_folder, str(tmp_path / "whole"))
+    copytree(tmp_path / "whole", tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        STREAMS["stream_purchase_dedup"](spark, awkward_folder, str(tmp_path / "copy"))
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
