@@ -1,4 +1,4 @@
-"""Attaching group totals and overall totals to rows."""
+"""Attaching totals to rows, and thinning rows out before a join."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_of
 
+# The bit set behind `possible_matches` has at most this many words, whatever the data.
+_WORDS = 1 << 20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +24,13 @@ def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, through a single scalar subquery."""
     packed = df.withColumn("_constants", one_row.select(F.struct("*")).scalar())
     return packed.select(*df.columns, "_constants.*")
+
+
+def possible_matches(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` occur in `other`, and by chance a few more, found without a shuffle."""
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_WORDS)), F.pmod(digest, F.lit(64))
+    only_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    bit_set = other.groupBy(word.alias("_word")).agg(F.bit_or(only_bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(only_bit) != 0)
+    return df.join(F.broadcast(bit_set), is_set, "left_semi")

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.scratch import materialize
 
@@ -100,8 +101,11 @@ def _within_radius(
         touched = F.sequence(cell_of(F.col(name) - radius), cell_of(F.col(name) + radius))
         probes = probes.withColumn(cell, F.explode(touched))
         filed = filed.withColumn(cell, cell_of(F.col(f"_other_{name}")))
+    keys = [*cells, "_width", group]
+    # Spark's size estimate misses the exploded cells, so it must not choose to broadcast them.
     return (
-        probes.join(filed, [group, "_width", *cells])
+        probes.hint("merge")
+        .join(possible_matches(filed, probes, keys), keys)
         .withColumn("distance", _distance(coordinates))
         .where(F.col("distance") <= radius)
     )

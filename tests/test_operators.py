@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.gram import gram_matrix
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.ordering import in_sequence, quantile_segments, running_totals
 from tallyhouse.operators.quantiles import distribution, median, percentile
@@ -106,6 +107,13 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, as_if_large):
     assert_same_rows(result, list(expected.items()))
 
 
+def test_possible_matches_keep_every_match_and_little_else(spark):
+    rows = spark.range(-50_000, 50_000).withColumn("part", F.col("id") % 3)
+    wanted = rows.where(F.col("id") % 10 == 0)
+    kept = set(rows_of(possible_matches(rows, wanted, ["part", "id"])))
+    assert kept >= set(rows_of(wanted)) and len(kept) < 10_100
+
+
 def test_neighbours_are_exact_at_very_different_densities(spark, as_if_large):
     rng = random.Random(5)
 
