@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.conditions import Range, bucket_by_ranges, filled
 from tallyhouse.functions.dates import whole_days
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.trimming import Limit, inside, percentile_bounds
 
 
@@ -72,7 +73,7 @@ def typical_flats(flats: DataFrame) -> DataFrame:
 def with_region(flats: DataFrame, city: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Add the `city` name and the `region`. Unknown cities count as province."""
     region = F.when(F.col("city") == market.metro_city, "metro").otherwise("province")
-    return flats.join(city, "city_id", "left").withColumn("region", region)
+    return flats.join(broadcast_if_small(city), "city_id", "left").withColumn("region", region)
 
 
 def listings(flats: DataFrame, advertisement: DataFrame, *required: str) -> DataFrame:
@@ -113,7 +114,7 @@ def listing_facts(
         flats = with_region(flats, city, market)
     if settlement_type is not None:
         names = settlement_type.select("type_id", F.col("type").alias("settlement_type"))
-        flats = flats.join(names, "type_id", "left")
+        flats = flats.join(broadcast_if_small(names), "type_id", "left")
     return listings(flats, advertisement)
 
 

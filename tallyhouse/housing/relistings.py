@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.housing.listings import listings
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.reshaping import stack
 from tallyhouse.session import hot_group_rows
 from tallyhouse.sources.schemas import SCHEMAS
@@ -49,6 +50,7 @@ def relisting_chains(
     crowded = materialize(sizes.where(F.col("count") > limit))
     if crowded.isEmpty():
         return _chains_within_rows(used)
+    crowded = broadcast_if_small(crowded)
     ordinary = _chains_within_rows(used.join(crowded, "hash", "left_anti"))
     others = used.join(crowded, "hash", "left_semi")
     return ordinary.union(_chains_in_parallel(others, within_days, price_tolerance))
@@ -106,7 +108,8 @@ def _chains_in_parallel(used: DataFrame, within_days: int, tolerance: Decimal) -
     traits = F.struct(*HOME_TRAITS).alias("traits")
     rows = materialize(used.select("id", traits, "posting", "removal"))
     homes = materialize(rows.groupBy("traits").agg(F.min("id").alias("home")))
-    links = _spanning_links(_events(rows.join(homes, "traits"), within_days, tolerance))
+    at_home = rows.join(broadcast_if_small(homes), "traits")
+    links = _spanning_links(_events(at_home, within_days, tolerance))
     members = materialize(
         rows.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
             "id", F.coalesce("component", "id").alias("chain_id"), "posting.day"
@@ -115,7 +118,8 @@ def _chains_in_parallel(used: DataFrame, within_days: int, tolerance: Decimal) -
     chains = members.groupBy("chain_id").agg(
         F.count("*").alias("chain_size"), F.date_from_unix_date(F.min("day")).alias("first_posted")
     )
-    return members.join(materialize(chains), "chain_id").select("id", *chains.columns)
+    chains = broadcast_if_small(materialize(chains))
+    return members.join(chains, "chain_id").select("id", *chains.columns)
 
 
 def _events(rows: DataFrame, within_days: int, tolerance: Decimal) -> DataFrame:

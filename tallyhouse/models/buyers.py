@@ -13,6 +13,7 @@ from tallyhouse.functions.conditions import relabel
 from tallyhouse.functions.dates import day_of
 from tallyhouse.models.learning import learn_probability, with_group_effect
 from tallyhouse.monetisation.purchases import MICRO_AMOUNT, paid
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def payer_propensity(
     }
     flag = F.when(F.col("payer").isin(0, 1), F.col("payer"))
     buyers = materialize(
-        sales.join(usual, "item_code", "left")
+        sales.join(broadcast_if_small(usual), "item_code", "left")
         .groupBy("id")
         .agg(*named(behaviour))
         .join(players, "id")

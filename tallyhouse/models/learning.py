@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import cached, materialize
 
 # Just enough penalty to keep constant and duplicated features solvable.
@@ -85,11 +86,12 @@ def with_group_effect(
     value = label.cast("double")
     groups = rows.groupBy(key).agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"))
     groups = materialize(groups)
+    with_totals = rows.join(broadcast_if_small(groups), key, "left")
     (overall,) = groups.agg(F.try_divide(F.sum("_sum"), F.sum("_count"))).first()
 
     def with_effect(total: Column, count: Column) -> DataFrame:
         effect = F.coalesce((total - count * F.lit(overall)) / (count + prior_rows), F.lit(0))
-        return rows.join(groups, key, "left").select(*rows.columns, effect.alias(name))
+        return with_totals.select(*rows.columns, effect.alias(name))
 
     total, count = F.col("_sum"), F.col("_count")
     own_total, own_count = F.coalesce(value, F.lit(0)), value.isNotNull().cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import clamp
 from tallyhouse.housing.listings import days_observed, listings, priced_listings
 from tallyhouse.models.learning import fit, learn_probability, with_group_effect
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize
 
 # A cost further than this from its city's, on the log scale, is taken for a typing error.
@@ -115,7 +116,7 @@ def _described(rows: DataFrame, learned: Column) -> DataFrame:
     (fallback,) = cities.agg(F.median("city_cost")).first()
     premium = clamp(log_cost - F.col("city_cost"), -_PLAUSIBLE_PREMIUM, _PLAUSIBLE_PREMIUM)
     return (
-        rows.join(cities, "city_id", "left")
+        rows.join(broadcast_if_small(cities), "city_id", "left")
         .withColumn("city_cost", F.coalesce("city_cost", F.lit(fallback)))
         .withColumns({"price_premium": premium, **_flat_features()})
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.monetisation.purchases import paid
 from tallyhouse.operators.gram import gram_matrix
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize
 
 # Added to observed and expected common buyers, so that rare pairs say little either way.
@@ -37,7 +38,7 @@ def item_recommendations(
         .where(day_of("date") < as_of)
         .select("id", "item_code")
         .distinct()
-        .join(item_catalog, "item_code", "left_semi")
+        .join(broadcast_if_small(item_catalog), "item_code", "left_semi")
     )
     together = materialize(gram_matrix(owned, "id", "item_code", F.lit(1)))
     is_pair = F.col("left") != F.col("right")

@@ -10,6 +10,7 @@ from tallyhouse.functions.aggregates import sum_or_zero
 from tallyhouse.functions.arithmetic import as_double, ratio
 from tallyhouse.monetisation.purchases import MICRO_AMOUNT, paid
 from tallyhouse.operators import summaries
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.quantiles import distribution, median, percentile
 from tallyhouse.sources.scratch import materialize
 
@@ -76,7 +77,7 @@ def purchase_amount_outliers(purchases: DataFrame, fraction: float = 0.99) -> Da
         .agg(percentile("amount", fraction).alias("amount_limit"), median("amount").alias("median"))
     )
     return (
-        sales.join(usual, "item_code")
+        sales.join(broadcast_if_small(usual), "item_code")
         .where(F.col("amount") > F.col("amount_limit"))
         .select(
             "id",

@@ -8,6 +8,7 @@ from tallyhouse.functions.arithmetic import fraction_sort_key, ratio
 from tallyhouse.functions.dates import days_between
 from tallyhouse.monetisation.purchases import paid
 from tallyhouse.operators.gram import gram_matrix
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import in_sequence
 from tallyhouse.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def favourite_item(purchases: DataFrame, item_catalog: DataFrame) -> DataFrame:
         ratio(F.max("count"), F.sum("count")).alias("share_of_buyer"),
         F.count("*").alias("distinct_items"),
     )
-    return favourites.join(item_catalog, "item_code", "left").select(
+    return favourites.join(broadcast_if_small(item_catalog), "item_code", "left").select(
         "id", "item_code", "game_items", "count_pay", "share_of_buyer", "distinct_items"
     )
 

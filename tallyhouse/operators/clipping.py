@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.sources.scratch import materialize
 
 # Added to the allowed distance, so that float noise never removes one of equal values.
@@ -46,7 +46,7 @@ def sigma_clip(
     later = [F.max("count_rows").alias("count_rows"), (F.max("passes") + 1).alias("passes")]
     groups = materialize(rows.groupBy(*by).agg(*first, *summary))
     while not (unsettled := groups.where("_unsettled")).isEmpty():
-        kept = join_null_safe(rows, unsettled, by).where(stays)
+        kept = join_null_safe(rows, broadcast_if_small(unsettled), by).where(stays)
         settled = groups.where(~F.col("_unsettled"))
         groups = materialize(kept.groupBy(*by).agg(*later, *summary).union(settled))
     return groups.select(*by, "count_rows", "count_kept", "passes", *measures)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import possible_matches
+from tallyhouse.operators.joins import broadcast_if_small, possible_matches
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.scratch import materialize
 
@@ -96,7 +96,8 @@ def _within_radius(
 
     # Cells are at least a diameter wide, so a spot touches at most two in each dimension.
     probes = spots.withColumn("_width", F.pow(2.0, F.ceil(F.log2(2 * radius))))
-    filed = others.join(materialize(probes.select(group, "_width").distinct()), group)
+    grids = materialize(probes.select(group, "_width").distinct())
+    filed = others.join(broadcast_if_small(grids), group)
     for cell, name in zip(cells, coordinates):
         touched = F.sequence(cell_of(F.col(name) - radius), cell_of(F.col(name) + radius))
         probes = probes.withColumn(cell, F.explode(touched))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ordering import ranked
 from tallyhouse.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def stratified_sample(
             (F.col("stratum_size") / F.col("_wanted")).alias("weight"),
         )
     )
-    rows = join_null_safe(lots, last_bands, by)
+    rows = join_null_safe(lots, broadcast_if_small(last_bands), by)
     certain = rows.where(F.col("_band") < F.col("_last_band"))
     undecided = ranked(rows.where(F.col("_band") == F.col("_last_band")), ["_lot", key], by)
     lucky = undecided.where(F.col("position") <= F.col("_missing"))

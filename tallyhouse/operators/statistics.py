@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import report_total
 from tallyhouse.functions.arithmetic import ratio
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.quantiles import centred_rank, with_places
 from tallyhouse.sources.scratch import materialize
@@ -91,7 +91,7 @@ def rank_correlations(
     target_ranks = materialize(counted.select(*by, target, ranks))
     target_rank = F.get("ranks", "number")
     feature_values = (
-        join_null_safe(rows, target_ranks, [*by, target])
+        join_null_safe(rows, broadcast_if_small(target_ranks), [*by, target])
         .select(*by, "ranks", F.posexplode(F.array(*features)).alias("number", "value"))
         .groupBy("number", *by, "value")
         .agg(

@@ -9,7 +9,7 @@ from tallyhouse.functions.aggregates import named, report_total
 from tallyhouse.functions.arithmetic import ratio, rounded_ratio
 from tallyhouse.functions.conditions import all_of
 from tallyhouse.functions.dates import day_of, days_between
-from tallyhouse.operators.joins import join_null_safe, with_constants
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, with_constants
 from tallyhouse.operators.quantiles import distribution, median
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def share_of_total(df: DataFrame, measure: str, within: Sequence[str]) -> DataFr
             F.count("*").alias("group_rows"), F.sum(measure).alias("group_total")
         )
     )
-    return join_null_safe(rows, totals, within).withColumns(
+    return join_null_safe(rows, broadcast_if_small(totals), within).withColumns(
         {
             "share_of_group": ratio(measure, "group_total"),
             "share_of_all": ratio(measure, totals.agg(F.sum("group_total")).scalar()),

@@ -35,7 +35,8 @@ def load_ledger(purchases: DataFrame, output: str) -> DataFrame:
     """
     book = F.when(F.col("status") == "accepted", "ledger").otherwise("quarantine")
     places = {"book": book, "month_start": start_of("month", "date")}
-    rows = classify_purchases(purchases).withColumns(places)
+    # Few files per month; unlike a repartition, this still splits a large month over tasks.
+    rows = classify_purchases(purchases).withColumns(places).hint("rebalance", *places)
     return (
         publish(rows, output, "purchase_books", list(places))
         .groupBy("month_start", "status")

@@ -16,9 +16,6 @@ def publish(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     spark = df.sparkSession
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     staged, target = f"{folder}/_staging/{edition}", f"{folder}/{name}"
-    if partition_by:
-        # Few files per partition; unlike a repartition, this still splits a large one.
-        df = df.hint("rebalance", *partition_by)
     df.write.partitionBy(*partition_by).parquet(staged)
     if exists(spark, target):
         _move(spark, target, f"{folder}/_superseded/{name}/{edition}")

@@ -37,6 +37,8 @@ class AppendTable:
         if not files.exists(self._spark, f"{self.path}/batch={batch}"):
             schema = self._empty.drop("batch").schema
             rows = rows.select(schema.names).to(schema)
+            if self._partition_by:
+                rows = rows.hint("rebalance", *self._partition_by)
             files.publish(rows, self.path, f"batch={batch}", self._partition_by)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:

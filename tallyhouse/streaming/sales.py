@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import as_double, rounded_ratio
 from tallyhouse.functions.dates import day_of, start_of
 from tallyhouse.monetisation.purchases import paid
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.streaming.jobs import StreamJob, checkpointed, feeding, keep_totals
 
@@ -111,7 +112,7 @@ def item_leaderboard(
         news = (
             rows.groupBy(*item, "id")
             .count()
-            .join(item_catalog, "item_code", "left_semi")
+            .join(broadcast_if_small(item_catalog), "item_code", "left_semi")
             .join(earlier, [*item, "id"], "left")
             .withColumn("id", F.when(F.col("old").isNull(), F.col("id")))
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries
 from tallyhouse.housing.listings import listing_facts
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import in_sequence, ranked
 from tallyhouse.sources.tables import read_table
 from tests.support import settings
@@ -57,6 +58,12 @@ def test_outlier_limits_reach_the_scan_of_flats(spark, sample_folder, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("lookup_rows, broadcast", [(100, True), (2_000_000, False)])
+def test_a_lookup_is_broadcast_only_if_small(spark, as_if_large, lookup_rows, broadcast):
+    joined = spark.range(10).join(broadcast_if_small(spark.range(lookup_rows)), "id")
+    assert ("BroadcastHashJoin" in executed_plan(spark, joined)) == broadcast
+
+
 def test_tables_bucketed_by_id_are_joined_without_a_shuffle(
     spark, awkward_folder, as_if_large, tmp_path
 ):
