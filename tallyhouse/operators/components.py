@@ -10,8 +10,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the undirected links `a`–`b` with the smallest node of its `component`.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars remain,
-    which takes a number of steps logarithmic in the size of a component. Each step takes a
-    minimum per node and joins it back, so a hub's links are never gathered in one place.
+    in practice about log n times for a component of n nodes. Each step takes a minimum per node
+    and joins it back, so a hub's links are never gathered in one place.
     """
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
     edges = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())

@@ -5,6 +5,9 @@
 2. A few candidates next to the query on a Z-order curve give a radius that is sure to hold k.
 3. The query is joined to the candidates in the grid cells that this radius touches, on a grid
    whose cells are about as wide as the radius. Dense areas get fine grids, sparse ones coarse.
+
+The work per query is about constant while queries lie among the candidates. A query far from all
+of them has a wide radius, and is compared with a large part of its group.
 """
 
 import operator

@@ -1,4 +1,4 @@
-"""The standing reports on tables small enough to work out by hand."""
+"""The standing reports on made-up tables small enough to work out by hand."""
 
 import pytest
 
