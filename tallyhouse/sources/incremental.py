@@ -71,17 +71,11 @@ class KeyedTable:
     batches, which bounds both the folders to read and the versions of any one key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 16,
-    ) -> None:
+    snapshot_every = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.path = path
         self._key = list(key)
-        self._snapshot_every = snapshot_every
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, _deleted boolean")
         self._snapshots = AppendTable(spark, f"{path}/snapshots", f"{schema}, _deleted boolean")
 
@@ -94,7 +88,7 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where
         self._changes.append(rows.withColumn("_deleted", deleted), batch)
         _, changes = self._live_batches(None)
-        if len(changes) >= self._snapshot_every:
+        if len(changes) >= self.snapshot_every:
             self._snapshots.append(self.read().withColumn("_deleted", F.lit(False)), changes[-1])
 
     def accumulate(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:

@@ -55,7 +55,9 @@ def feeding(
 
 def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> StreamJob:
     """Mirror a streaming aggregation in a table at `path`, storing only the rows that change."""
-    table = KeyedTable(totals.sparkSession, path, totals.schema.toDDL(), key)
+    # Types only: a count is never null here, but is nullable once read back from Parquet.
+    schema = ", ".join(f"{name} {kind}" for name, kind in totals.dtypes)
+    table = KeyedTable(totals.sparkSession, path, schema, key)
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch in table.batches():

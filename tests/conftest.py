@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.session import start_session
 from tallyhouse.sources import files
+from tallyhouse.sources.incremental import KeyedTable
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
@@ -61,6 +62,11 @@ def any_folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch):
     """Arms a made-up failure just before or after the n-th table or batch from now is stored."""

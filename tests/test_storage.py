@@ -78,9 +78,9 @@ def test_an_append_table_takes_each_batch_once_and_prunes_partitions(spark, tmp_
     assert_same_rows(table.read(before=1, near=near), [(1, 1), (2, None)])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, frequent_snapshots):
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     batches = [{1: 1, 2: 2, None: 3}, {1: None, 3: 4}, {None: 5, 9: None}, {1: 6}, {2: None}]
     states = [{}]
     for number, changes in enumerate(batches):
