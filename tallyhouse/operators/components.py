@@ -1,9 +1,10 @@
 """Connected components of a graph of any size."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,21 +17,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
     edges = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+            earlier, edges = edges, materialize(step(edges, smallest))
+            release(earlier, smallest)
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def local_stars(links: np.ndarray) -> np.ndarray:
+    """Replace one task's links, as rows of two nodes, by one from each node to its smallest."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return np.column_stack([nodes, nodes[root]])[nodes != nodes[root]]
+
+
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node in its neighbourhood."""
-    smallest = materialize(edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest"))
-    relinked = edges.join(smallest, "low", "left")
+    relinked = edges.join(smallest.toDF("low", "smallest"), "low", "left")
     return relinked.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")))
     neighbours = edges.join(smallest, "high").where(F.col("low") != F.col("smallest"))
     return smallest.union(neighbours.select("low", "smallest")).distinct().toDF("high", "low")
 

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_of
+from tallyhouse.session import broadcast_bytes
 
-# Measured as stored, so several times this much in memory.
-_MOST_BROADCAST_BYTES = 8 << 20
 # The bit set behind `possible_matches` has at most this many words, whatever the data.
 _WORDS = 1 << 20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small, whatever the session's threshold.
+    """Mark a stored table for broadcast if its files are under `spark.tallyhouse.broadcastBytes`.
 
     The rows that it is joined to then stay where they are, however hot their keys. A larger
     table is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= _MOST_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if int(str(size)) < broadcast_bytes(lookup.sparkSession) else lookup
 
 
 def join_null_safe(

@@ -13,7 +13,7 @@ from tallyhouse.plans import audit, ledger, report_runs
 from tallyhouse.plans.adverts import AdvertTable, price_history
 from tallyhouse.plans.buyer_totals import BuyerTotals
 from tallyhouse.sources.files import publish
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, read_tables
 
 # A first run over the whole history stores its progress at these load times.
@@ -24,21 +24,21 @@ def monetisation_report_run(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store all eight game reports."""
-    return report_runs.run_monetisation_reports(spark, folder, output or scratch_folder(spark))
+    return report_runs.run_monetisation_reports(spark, folder, output or scratch_path(spark))
 
 
 def housing_report_run(
     spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
 ) -> DataFrame:
     """Store all three housing reports."""
-    return report_runs.run_housing_reports(spark, folder, output or scratch_folder(spark), market)
+    return report_runs.run_housing_reports(spark, folder, output or scratch_path(spark), market)
 
 
 def listing_facts_build(
     spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
 ) -> DataFrame:
     """Store the trimmed and enriched listings, divided by posting year."""
-    return report_runs.build_listing_facts(spark, folder, output or scratch_folder(spark), market)
+    return report_runs.build_listing_facts(spark, folder, output or scratch_path(spark), market)
 
 
 def source_table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +54,12 @@ def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_ledger_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort purchases into a monthly ledger and a quarantine with reasons."""
     purchases = read_table(spark, folder, "purchases")
-    return ledger.load_ledger(purchases, output or scratch_folder(spark))
+    return ledger.load_ledger(purchases, output or scratch_path(spark))
 
 
 def buyer_totals_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Top up the stored per-buyer totals with the loads that they do not include yet."""
-    totals = BuyerTotals(spark, f"{output or scratch_folder(spark)}/buyer_totals")
+    totals = BuyerTotals(spark, f"{output or scratch_path(spark)}/buyer_totals")
     totals.refresh(read_table(spark, folder, "purchases"), BACKFILL_CUTS)
     return totals.read()
 
@@ -67,7 +67,7 @@ def buyer_totals_refresh(spark: SparkSession, folder: str, output: str | None =
 def advert_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply new, repriced, closed and deleted listings to the stored advertisements."""
     advertisement, changes = read_tables(spark, folder, "advertisement", "advert_changes")
-    adverts = AdvertTable(spark, f"{output or scratch_folder(spark)}/adverts")
+    adverts = AdvertTable(spark, f"{output or scratch_path(spark)}/adverts")
     adverts.start_from(advertisement)
     adverts.merge_log(changes, batches=2)
     return adverts.read()
@@ -76,13 +76,13 @@ def advert_upsert(spark: SparkSession, folder: str, output: str | None = None) -
 def advert_price_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every asking price that each listing has had."""
     history = price_history(*read_tables(spark, folder, "advertisement", "advert_changes"))
-    return publish(history, output or scratch_folder(spark), "advert_price_history")
+    return publish(history, output or scratch_path(spark), "advert_price_history")
 
 
 def approx_buyer_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a buyer sketch per day, and estimate the buyers of longer periods from those."""
     sketches = daily_buyer_sketches(read_table(spark, folder, "purchases"))
-    return buyer_rollup(publish(sketches, output or scratch_folder(spark), "daily_buyer_sketches"))
+    return buyer_rollup(publish(sketches, output or scratch_path(spark), "daily_buyer_sketches"))
 
 
 def _report_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

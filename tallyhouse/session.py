@@ -1,12 +1,14 @@
-"""Starting and sharing the Spark session, and the one setting that this library adds to it."""
+"""Starting and sharing the Spark session, and the settings that this library adds to it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,13 +20,29 @@ _DEFAULT_SETTINGS = {
 
 
 def start_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the submitting environment decides."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=dict(options or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(
@@ -39,3 +57,13 @@ def side_by_side(
 def hot_group_rows(spark: SparkSession) -> int:
     """The size from which a group is split over tasks. It changes plans, never results."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The stored size below which a lookup is broadcast. In memory it is several times that."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(8 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +44,32 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside `parent` that lasts until the application exits."""
-    path = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file. An existing one is never replaced."""
     system, location = _locate(spark, path)
-    if not system.mkdirs(location):
-        raise OSError(f"cannot create {path}")
-    system.deleteOnExit(location)
-    return path
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+class TemporaryFolder:
+    """A new folder inside `parent` that lasts until it is removed or the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        if not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+        self._system.deleteOnExit(self._location)
+
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that lack Spark's settings."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
+    def remove(self) -> None:
+        """Delete the folder and everything that was put into it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

@@ -4,24 +4,32 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import temporary_folder
+from tallyhouse.sources.files import TemporaryFolder
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors can reach, removed when the application exits."""
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder that all executors can reach, which lasts no longer than the application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = Path(tempfile.gettempdir()).as_uri()
-    return temporary_folder(spark, shared)
+    return TemporaryFolder(spark, shared)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """The path of a new scratch folder, for output that need not outlast the application."""
+    return scratch_folder(spark).path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `df` once, write it to shared storage and continue from the written table.
 
     This cuts the lineage and survives the loss of any executor. It also makes joining an
@@ -29,9 +37,17 @@ def materialize(df: DataFrame) -> DataFrame:
     only if it is small, and otherwise can split a hot key, which it will not do for a join
     that sits directly on an aggregation.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.options(**parquet_options).parquet(f"{folder.path}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again."""
+    for table in tables:
+        _FOLDER_OF.pop(table).remove()
 
 
 @contextmanager

@@ -6,7 +6,7 @@ since. Without an `output` it makes a trial run into a scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, read_tables, stream_table
 from tallyhouse.streaming import buyers, sales, stock
 
@@ -14,7 +14,7 @@ from tallyhouse.streaming import buyers, sales, stock
 def stream_daily_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily sales per item, with rows loaded over 72 hours late set aside."""
     purchases = stream_table(spark, folder, "purchases")
-    return sales.daily_sales(purchases, output or scratch_folder(spark)).catch_up()
+    return sales.daily_sales(purchases, output or scratch_path(spark)).catch_up()
 
 
 def stream_zero_purchase_watch(
@@ -22,14 +22,14 @@ def stream_zero_purchase_watch(
 ) -> DataFrame:
     """The share of free purchases over sliding days, to catch pricing faults."""
     purchases = stream_table(spark, folder, "purchases")
-    return sales.zero_purchase_watch(purchases, output or scratch_folder(spark)).catch_up()
+    return sales.zero_purchase_watch(purchases, output or scratch_path(spark)).catch_up()
 
 
 def stream_segment_spend(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Weekly spend by race and payer flag."""
     purchases = stream_table(spark, folder, "purchases")
     players = read_table(spark, folder, "players")
-    return sales.segment_spend(purchases, players, output or scratch_folder(spark)).catch_up()
+    return sales.segment_spend(purchases, players, output or scratch_path(spark)).catch_up()
 
 
 def stream_item_leaderboard(
@@ -38,19 +38,19 @@ def stream_item_leaderboard(
     """Each month's ten items with the most different buyers."""
     purchases = stream_table(spark, folder, "purchases")
     catalog = read_table(spark, folder, "item_catalog")
-    return sales.item_leaderboard(purchases, catalog, output or scratch_folder(spark)).catch_up()
+    return sales.item_leaderboard(purchases, catalog, output or scratch_path(spark)).catch_up()
 
 
 def stream_purchase_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every purchase exactly once, although loads resend some."""
     purchases = stream_table(spark, folder, "purchases")
-    return buyers.purchase_dedup(purchases, output or scratch_folder(spark)).catch_up()
+    return buyers.purchase_dedup(purchases, output or scratch_path(spark)).catch_up()
 
 
 def stream_regular_buyers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The players who have reached 25 purchases, and when they did."""
     purchases = stream_table(spark, folder, "purchases")
-    return buyers.regular_buyers(purchases, output or scratch_folder(spark)).catch_up()
+    return buyers.regular_buyers(purchases, output or scratch_path(spark)).catch_up()
 
 
 def stream_purchase_sessions(
@@ -58,11 +58,11 @@ def stream_purchase_sessions(
 ) -> DataFrame:
     """Each player's shopping sessions, ended by a break of over 30 minutes."""
     purchases = stream_table(spark, folder, "purchases")
-    return buyers.purchase_sessions(purchases, output or scratch_folder(spark)).catch_up()
+    return buyers.purchase_sessions(purchases, output or scratch_path(spark)).catch_up()
 
 
 def stream_locality_stock(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each locality's open and closed listings and asking prices, as changes arrive."""
     changes = stream_table(spark, folder, "advert_changes")
     tables = read_tables(spark, folder, "advertisement", "flats")
-    return stock.locality_stock(changes, *tables, output or scratch_folder(spark)).catch_up()
+    return stock.locality_stock(changes, *tables, output or scratch_path(spark)).catch_up()

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import start_session
+from tallyhouse.session import settings, start_session
 from tallyhouse.sources import files
 from tallyhouse.sources.incremental import KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +40,15 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

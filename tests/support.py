@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -13,13 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import sql_definitions
-from tallyhouse.session import HOT_GROUP_ROWS
+from tallyhouse.session import BROADCAST_BYTES, HOT_GROUP_ROWS
 from tallyhouse.sources.schemas import SCHEMAS
 
 DEFINITIONS = sql_definitions()
 
 # Settings that make small tables take the paths of large ones: sliced groups and shuffled joins.
 AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
     HOT_GROUP_ROWS: "12",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,19 +122,3 @@ def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
             merged = members[a] | members[b]
             members.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in members.items()}
-
-
-@contextmanager
-def settings(spark, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.catalog import queries
-from tests.support import AS_IF_LARGE, DEFINITIONS, assert_matches_definition, settings, sql
+from tallyhouse.session import settings
+from tests.support import AS_IF_LARGE, DEFINITIONS, assert_matches_definition, sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

@@ -10,9 +10,9 @@ import numpy as np
 
 from tallyhouse.housing import queries, stock
 from tallyhouse.housing.relistings import HOME_TRAITS
-from tallyhouse.session import HOT_GROUP_ROWS
+from tallyhouse.session import HOT_GROUP_ROWS, settings
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_rows, components_of, rows_of, settings, sql, write_tables
+from tests.support import assert_same_rows, components_of, rows_of, sql, write_tables
 
 
 def listings_by(folder, keys, condition):

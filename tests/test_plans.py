@@ -9,8 +9,8 @@ from tallyhouse.catalog import queries
 from tallyhouse.housing.listings import listing_facts
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import in_sequence, ranked
+from tallyhouse.session import settings
 from tallyhouse.sources.tables import read_table
-from tests.support import settings
 
 
 def executed_plan(spark, df) -> str:
