@@ -76,6 +76,7 @@ class Encoder:
         slots = (((head * GOLDEN + tail) * GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64)
         held = self._known_pieces.take(slots, axis=0)
         is_known = (held[:, 0] == head) & (held[:, 1] == tail)
+        _forget_words_with_new_marks(is_known, texts.data.take(starts), first_pieces)
         new = np.flatnonzero(~is_known)
 
         new_ids, new_counts = self._encode_pieces(
@@ -125,6 +126,17 @@ def _cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _forget_words_with_new_marks(
+    is_known: np.ndarray, first_byte: np.ndarray, first_pieces: np.ndarray
+) -> None:
+    """Send new punctuation to the library with its word, lest it join an earlier piece's."""
+    opens_word = np.append(first_byte <= ord(" "), True)
+    opens_word[first_pieces] = True
+    marks, bounds = np.flatnonzero(~(is_known | opens_word[:-1])), np.flatnonzero(opens_word)
+    words = np.unique(np.searchsorted(bounds, marks))
+    is_known[ranges(bounds[words - 1], bounds[words] - bounds[words - 1])] = False
+
+
 def _spellings(
     texts: Texts, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
