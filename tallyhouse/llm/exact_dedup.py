@@ -72,7 +72,7 @@ def _screened(texts: DataFrame, spare_bits: int) -> DataFrame:
     folder = scratch_folder(spark)
     exchange = _Exchange(folder.uri, owners, (rows << spare_bits) // owners + 1)
 
-    messages = map_batches(texts.select("text"), exchange.send, _MESSAGE)
+    messages = map_batches(texts, exchange.send, _MESSAGE)
     messages.write.partitionBy("sender").parquet(f"{folder.path}/messages")
     messages = spark.read.schema(_MESSAGE).parquet(f"{folder.path}/messages")
     answers = map_groups(messages, "owner", owners, _answer, _ANSWER)
