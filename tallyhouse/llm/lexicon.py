@@ -82,11 +82,14 @@ class Lexicon:
 
 
 class TermCounts:
-    """In how many toxic and clean examples of each fold the terms of toxic examples occur."""
+    """How often the terms that toxic examples share occur in each fold's toxic and clean ones.
+
+    A word counts once per example, and a stem once for each different word that starts with it.
+    """
 
     def __init__(self, examples: Examples, fold: np.ndarray, folds: int) -> None:
         toxic = text_chunks(examples.texts.filter(pa.array(examples.labels)))
-        found = [hashes for texts in toxic for _, hashes in _distinct_terms(texts)]
+        found = [terms for texts in toxic for _, terms in _distinct_terms(texts, per_word=False)]
         terms, times = np.unique(np.concatenate([np.empty(0, "u8"), *found]), return_counts=True)
         numbered = Lexicon(terms[times > 1], 1 + np.arange((times > 1).sum()))
         self._terms = numbered.terms
@@ -94,7 +97,7 @@ class TermCounts:
         self._counts = np.zeros((len(self._terms) + 1, folds, 2), np.int32)
         first = 0
         for texts in text_chunks(examples.texts):
-            for doc, hashes in _distinct_terms(texts):
+            for doc, hashes in _distinct_terms(texts, per_word=True):
                 row, label = numbered.weigh(hashes), examples.labels[first + doc]
                 np.add.at(self._counts, (row.astype(int), fold[first + doc], label.astype(int)), 1)
             first += len(texts)
@@ -114,10 +117,10 @@ class TermCounts:
         return Lexicon(self._terms[listed], evidence[listed])
 
 
-def _distinct_terms(texts: pa.Array) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of the number of a text and the hash of a term in it, each such pair once."""
+def _distinct_terms(texts: pa.Array, per_word: bool) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of a text's number and a term's hash: once per text, or per different word of it."""
     words = Words.of(texts)
     for word, hashes in words.terms():
-        doc = words.doc[word]
-        _, firsts = np.unique(hashes + doc.astype(np.uint64), return_index=True)
+        doc, counted = words.doc[word], words.hashes[word] if per_word else hashes
+        _, firsts = np.unique(counted + doc.astype(np.uint64), return_index=True)
         yield doc[firsts], hashes[firsts]
