@@ -10,14 +10,20 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import GOLDEN, Texts, byte_set, offsets_of, owners_of, scramble
+from tallyhouse.llm.arrays import GOLDEN, Texts, byte_set, offsets_of, owners_of
 from tallyhouse.llm.training import Examples
 from tallyhouse.llm.workers import CHUNK_BYTES, text_chunks, with_score
 
 _IS_VISIBLE = ~byte_set(b" \t\n\v\f\r")
-_NGRAM_SIZES = (2, 3, 4)
+_LONGEST_NGRAM = 4
+# A word spans many n-grams, and counts this many times so that they do not drown it.
+_WORD_WEIGHT = 8
+# Averaging makes a vector's gradient tiny, so the output layer takes this much smaller steps.
+_OUTPUT_RATE = 1e-3
+_NEGLIGIBLE_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,12 +40,12 @@ class QualityModel:
         bucket_bits: int = 18,
         dimensions: int = 8,
         steps: int = 40_000,
-        learning_rate: float = 1.0,
+        learning_rate: float = 20.0,
         seed: int = 0,
     ) -> "QualityModel":
         """Stochastic gradient descent, one document per step, at a rate that falls to zero.
 
-        There are at most `steps` steps and 100 passes. Without examples every score is one half.
+        There are at most `steps` steps and 100 passes. Without examples, scores are near one half.
         """
         random = np.random.default_rng(seed)
         shape = (1 << bucket_bits, dimensions)
@@ -49,10 +55,9 @@ class QualityModel:
         )
         bags = [bag for texts in text_chunks(examples.texts) for bag in _bags(texts, bucket_bits)]
         steps = min(steps, 100 * len(bags))
-        squares = np.full(1 << bucket_bits, 1e-6, np.float32)
         for step, drawn in enumerate(random.permutation(steps) % max(len(bags), 1)):
             rate = learning_rate * (1 - step / steps)
-            model._learn(*bags[drawn], examples.labels[drawn], rate, squares)
+            model._learn(*bags[drawn], examples.labels[drawn], rate)
         return model
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -60,68 +65,71 @@ class QualityModel:
         # Both layers are linear, so each bucket's share of the two-class logit can be taken first.
         logits = self._logits
         totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
-        for doc, buckets in _features(texts, len(logits).bit_length() - 1):
-            totals += np.bincount(doc, logits.take(buckets), len(texts))
-            counts += np.bincount(doc, minlength=len(texts))
-        return 0.5 + 0.5 * np.tanh(totals / counts / 2)
+        for doc, buckets, weight in _features(texts, len(logits).bit_length() - 1):
+            totals += weight * np.bincount(doc, logits.take(buckets), len(texts))
+            counts += weight * np.diff(np.searchsorted(doc, np.arange(len(texts) + 1)))
+        has_words = pc.match_substring_regex(texts, r"\S").to_numpy(zero_copy_only=False)
+        return has_words * (0.5 + 0.5 * np.tanh(totals / counts / 2))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add a `score` from 0 to 1. A null or empty text is scored by its end marker alone."""
+        """Add a `score` from 0 to 1. A null, empty or blank text scores 0."""
         return with_score(docs, self.predict)
 
     @cached_property
     def _logits(self) -> np.ndarray:
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0])
 
-    def _learn(
-        self, buckets: np.ndarray, shares: np.ndarray, label: bool, rate: float, squares: np.ndarray
-    ) -> None:
-        """One step on the cross-entropy. AdaGrad lets rare buckets learn as fast as common ones."""
-        buckets, shares = buckets.astype(np.intp), shares.astype(np.float32)
+    def _learn(self, buckets: np.ndarray, shares: np.ndarray, label: bool, rate: float) -> None:
+        """One step on the cross-entropy of a document."""
         vectors = self.embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = hidden @ self.output
         error = np.exp(logits - np.logaddexp(*logits))
         error[int(label)] -= 1
-        squares[buckets] = seen = squares.take(buckets) + (shares * error[0]) ** 2
-        vectors -= np.outer(shares / np.sqrt(seen), rate * self.output @ error)
-        self.embeddings[buckets] = vectors
-        self.output[:] -= 0.01 * rate * np.outer(hidden, error)
+        if abs(error[0]) > _NEGLIGIBLE_ERROR:
+            self.embeddings[buckets] = vectors - np.outer(shares, rate * self.output @ error)
+            self.output[:] -= _OUTPUT_RATE * rate * np.outer(hidden, error)
 
 
-def _features(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of features, each as the number of its text and its bucket."""
-    for family, (doc, hashes) in _hashed_features(Texts.of(texts)):
-        yield doc, (((hashes + family) * GOLDEN) >> (64 - bucket_bits)).view(np.int64)
+def _features(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Blocks of features: the number of each one's text, its bucket, and their common weight."""
+    flat = Texts.of(texts)
+    for blocks, weight in ((_word_features(flat), _WORD_WEIGHT), (_character_features(flat), 1)):
+        for doc, hashes in blocks:
+            yield doc, ((hashes * GOLDEN) >> (64 - bucket_bits)).view(np.int64), weight
 
 
-def _hashed_features(texts: Texts) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+def _word_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's end marker, its words, and its pairs of words."""
     count = len(texts.offsets) - 1
-    yield 0, (np.arange(count), np.zeros(count, np.uint64))
+    yield np.arange(count), np.ones(count, np.uint64)
     starts, ends = texts.runs(_IS_VISIBLE.take(texts.data))
     doc, words = texts.text_at(starts), texts.span_hashes(starts, ends)
-    yield 0, (doc, words)
+    yield doc, words
     # As a difference, a pair's hash is the same for every word that is said twice in a row.
     together = doc[1:] == doc[:-1]
-    yield 1, (doc[1:][together], np.diff(words)[together])
+    yield doc[1:][together], np.diff(words)[together]
 
+
+def _character_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     letters = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4")
     doc = owners_of(np.diff(offsets_of(texts.character_starts())[texts.offsets]))
     for first in range(0, len(letters), CHUNK_BYTES):
         hashes = letters[first : first + CHUNK_BYTES].astype(np.uint64)
-        for size in range(2, max(_NGRAM_SIZES) + 1):
-            last = slice(first + size - 1, first + size - 1 + CHUNK_BYTES)
-            hashes = scramble(hashes[: len(letters[last])]) + letters[last]
-            if size in _NGRAM_SIZES:
-                together = doc[first : first + len(hashes)] == doc[last]
-                yield size, (doc[last][together], hashes[together])
+        for reach in range(1, _LONGEST_NGRAM):
+            last = slice(first + reach, first + reach + CHUNK_BYTES)
+            hashes = hashes[: len(letters[last])] * GOLDEN + letters[last]
+            together = doc[first : first + len(hashes)] == doc[last]
+            yield doc[last][together], hashes[together]
 
 
 def _bags(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct buckets and the share of its features in each."""
-    features = [(doc << bucket_bits) | buckets for doc, buckets in _features(texts, bucket_bits)]
-    distinct, counts = np.unique(np.concatenate(features), return_counts=True)
+    """For each text, its distinct buckets and the share of its features' weight in each."""
+    blocks = list(_features(texts, bucket_bits))
+    cells = np.concatenate([(doc << bucket_bits) | buckets for doc, buckets, _ in blocks])
+    distinct, which = np.unique(cells, return_inverse=True)
+    weights = np.bincount(which, np.concatenate([np.full(len(doc), w) for doc, _, w in blocks]))
     doc, buckets = np.divmod(distinct, 1 << bucket_bits)
-    shares = counts / np.bincount(doc, counts)[doc]
+    shares = weights / np.bincount(doc, weights)[doc]
     cuts = np.searchsorted(doc, np.arange(1, len(texts)))
-    return zip(np.split(buckets.astype(np.uint32), cuts), np.split(shares.astype(np.float16), cuts))
+    return zip(np.split(buckets.astype(np.uint32), cuts), np.split(shares.astype(np.float32), cuts))

@@ -74,10 +74,11 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The chance of being toxic for each of some non-null texts."""
         table = np.column_stack(list(features(texts, self.given, self.learned).values()))
-        return self.calibration(self.trees.margins(table))
+        has_text = np.diff(Texts.of(texts).offsets) > 0
+        return has_text * self.calibration(self.trees.margins(table))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add a `score` from 0 to 1. A null or empty text is scored as one with all rates at 0."""
+        """Add a `score` from 0 to 1. A null or empty text scores 0."""
         return with_score(docs, self.predict)
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
