@@ -1,13 +1,20 @@
-"""Source tables: `<folder>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""Source tables: `<folder>/<name>.parquet`, each a file or a folder, or tables of a catalog."""
 
+from collections.abc import Sequence
 from functools import partial
+from math import ceil
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS, ddl
 
+_FOOTERS_PER_TASK = 200
+
 
 class SourceError(ValueError):
     """A source table is absent or does not have its declared columns."""
@@ -23,6 +30,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return side_by_side(spark, partial(read_table, spark, folder), names)
 
 
+def catalog_table(spark: SparkSession, name: str, known_as: str) -> DataFrame:
+    """Read the source `name` from a table or view of the session, ignoring extra columns."""
+    if not spark.catalog.tableExists(known_as):
+        raise SourceError(f"table {name} is missing: the catalog has no {known_as}")
+    table = spark.table(known_as)
+    _check_columns(table, name, f"as {known_as}, table {name}")
+    return table.select(*SCHEMAS[name])
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
@@ -43,10 +59,42 @@ def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
     path = f"{folder}/{name}.parquet"
     if not files.exists(spark, path):
         raise SourceError(f"table {name} is missing: nothing at {path}")
-    found = dict(spark.read.parquet(path).dtypes)
+    table = spark.read.parquet(path)
+    _check_columns(table, name, f"table {name}")
+    if len(paths := table.inputFiles()) > 1:
+        for file in _one_file_per_schema(spark, paths):
+            _check_columns(spark.read.parquet(unquote(file)), name, f"in {file}, table {name}")
+    return path
+
+
+def _check_columns(table: DataFrame, name: str, subject: str) -> None:
+    found = dict(table.dtypes)
     for column, kind in SCHEMAS[name].items():
         if column not in found:
-            raise SourceError(f"table {name} lacks column {column}")
+            raise SourceError(f"{subject} lacks column {column}")
         if found[column] != kind:
-            raise SourceError(f"table {name} has column {column} as {found[column]}, not {kind}")
-    return path
+            raise SourceError(f"{subject} has column {column} as {found[column]}, not {kind}")
+
+
+def _one_file_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Read every file's footer on the executors, and name one file for each different schema."""
+
+    # Nested, and so sent by value: executors do not need this package installed.
+    def describe(batches):
+        import pyarrow.parquet as pq
+
+        def schema_of(path):
+            try:
+                return str(pq.read_schema(path.replace("s3a://", "s3://")).remove_metadata())
+            except (OSError, pa.ArrowException):
+                # A file that Arrow cannot reach stands for itself, and Spark's reader checks it.
+                return path
+
+        for batch in batches:
+            schemas = pa.array(map(schema_of, batch["path"].to_pylist()), pa.string())
+            yield batch.append_column("schema", schemas)
+
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    spread = listed.repartition(ceil(len(paths) / _FOOTERS_PER_TASK))
+    described = spread.mapInArrow(describe, "path string, schema string")
+    return [path for _, path in described.groupBy("schema").agg(F.min("path")).collect()]
