@@ -1,7 +1,9 @@
 """Generalised linear models whose features and predictions are plain column expressions."""
 
+import warnings
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -12,10 +14,11 @@ from tallyhouse.functions.aggregates import named
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import cached, materialize
 
-# Just enough penalty to keep constant and duplicated features solvable.
+# Just enough penalty to keep duplicated features and separable labels solvable.
 _RIDGE = 1e-4
 # Newton steps shrink quadratically, so little is left to gain after one this small.
 _LAST_STEP = 0.01
+_MOST_STEPS = 50
 # Mean labels that a family could fit only with an infinite intercept.
 _UNREACHABLE_MEANS = {"gaussian": (), "poisson": (0,), "binomial": (0, 1)}
 
@@ -47,25 +50,35 @@ def fit(
 ) -> LinearModel | None:
     """Fit on the rows whose `label` is not null. Unknown feature values count as the mean.
 
-    Returns None if there is nothing to learn: no label, one class only, or no event. Every
-    iteration is one parallel pass that sums up a small matrix.
+    Returns None if there is nothing to learn: no label, one class only, or no event. A feature
+    with one value only gets the coefficient 0. Every iteration is one parallel pass that sums up a
+    small matrix, and a fit that does not settle gives a warning.
     """
     features = list(features)
     targets = {"label": label.cast("double"), "offset": F.lit(0.0) if offset is None else offset}
     examples = rows.select(*named(targets), *features).dropna(subset="label")
-    mean_label, *averages = examples.agg(*map(F.avg, ["label", *features])).first()
+    mean_label, averages, varies = examples.agg(
+        F.avg("label"),
+        F.array(*map(F.avg, features)),
+        F.array(*(F.min(name) < F.max(name) for name in features)),
+    ).first()
     if mean_label is None or mean_label in _UNREACHABLE_MEANS[family]:
         return None
 
     means = {name: float(mean or 0) for name, mean in zip(features, averages)}
-    vector = array_to_vector(F.array(*(F.expr(_centred(name, means)) for name in features)))
+    # Centring leaves a constant as rounding noise, which the solver would scale up and fit.
+    varying = list(compress(features, varies))
+    values = [F.expr(_centred(name, means)) for name in varying] or [F.lit(0.0)]
     learner = GeneralizedLinearRegression(
-        family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP
+        family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP, maxIter=_MOST_STEPS
     )
+    vector = array_to_vector(F.array(*values))
     with cached(examples.select(*targets, vector.alias("features"))) as vectors:
         model = learner.fit(vectors)
-    coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
-    return LinearModel(model.intercept, coefficients, means)
+    if model.summary.numIterations >= _MOST_STEPS:
+        warnings.warn(f"the {family} fit did not settle in {_MOST_STEPS} steps", stacklevel=2)
+    fitted = dict(zip(varying, model.coefficients.toArray().tolist()))
+    return LinearModel(model.intercept, dict.fromkeys(features, 0.0) | fitted, means)
 
 
 def learn_probability(rows: DataFrame, features: Iterable[str], label: Column) -> Column:

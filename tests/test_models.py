@@ -5,8 +5,10 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries
+from tallyhouse.models.learning import fit
 from tallyhouse.models.recommendations import item_recommendations
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_tables
@@ -150,6 +152,34 @@ def test_attributions_add_up_and_point_the_right_way(spark, sample_folder):
     assert locality.groupby(listings.city_id).std().max() < 1e-6
 
 
+def test_a_market_of_one_city_is_fitted_as_well_as_that_city_among_all(
+    spark, sample_folder, tmp_path
+):
+    metro = "FROM flats SEMI JOIN (FROM city WHERE city = 'Velmarsk') USING (city_id)"
+    add_file(tmp_path, "flats", sql(sample_folder, metro))
+    add_file(tmp_path, "advertisement", sql(sample_folder, "FROM advertisement"))
+    alone = run("sale_speed_attribution", spark, str(tmp_path)).set_index("id")
+    among = run("sale_speed_attribution", spark, sample_folder).set_index("id").loc[alone.index]
+    assert alone.price_days.abs().mean() == pytest.approx(among.price_days.abs().mean(), rel=0.2)
+    assert alone.expected_days.corr(among.expected_days) > 0.9
+
+    scored = run("fast_sale_model", spark, str(tmp_path))
+    later = sql(sample_folder, "FROM advertisement WHERE year(first_day_exposition) = 2018")
+    held_out = scored[scored.id.isin(later["id"].to_numpy())]
+    assert area_under_curve(held_out.sold_fast, held_out.score) >= 0.69
+
+
+def test_known_effects_are_recovered_beside_constant_features(spark):
+    constants = {"same": F.lit(11.53), "blank": F.lit(None).cast("double")}
+    rows = spark.range(20_000).withColumns({"a": F.randn(100), "b": F.rand(200), **constants})
+    chance = 1 / (1 + F.exp(-(0.8 * F.col("a") - 1.5 * F.col("b"))))
+    rows = rows.withColumn("outcome", F.rand(300) < chance)
+    model = fit(rows, ["a", "same", "b", "blank"], F.col("outcome"), "binomial")
+    effects = {"a": 0.8, "same": 0, "b": -1.5, "blank": 0}
+    assert model.coefficients == pytest.approx(effects, rel=0.1)
+    assert fit(rows, ["same"], F.col("b")).baseline == pytest.approx(0.5, abs=0.01)
+
+
 @pytest.mark.parametrize(
     "name, output, table, replacement",
     [
