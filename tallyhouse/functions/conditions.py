@@ -40,6 +40,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The disjunction of the conditions, as a balanced tree so that there may be many."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def filled(*names: str) -> Column:
     """Whether none of the named columns is null."""
     return all_of(F.col(name).isNotNull() for name in names)

@@ -26,6 +26,14 @@ def month_index(day: ColumnOrName) -> Column:
     return (F.year(day) * 12 + F.month(day) - 1).cast("bigint")
 
 
+def second_index(moment: ColumnOrName) -> Column:
+    """The whole seconds from 1970 to a timestamp without time zone.
+
+    Spark skips Parquet pages by such a number, but not by the timestamp itself.
+    """
+    return (as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+
+
 def whole_days(days: ColumnOrName) -> Column:
     """A duration rounded to whole days, halves to the even neighbour."""
     return F.rint(days).cast("int")

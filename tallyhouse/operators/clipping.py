@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # Added to the allowed distance, so that float noise never removes one of equal values.
 _SLACK = 1e-9
@@ -48,5 +48,8 @@ def sigma_clip(
     while not (unsettled := groups.where("_unsettled")).isEmpty():
         kept = join_null_safe(rows, broadcast_if_small(unsettled), by).where(stays)
         settled = groups.where(~F.col("_unsettled"))
-        groups = materialize(kept.groupBy(*by).agg(*later, *summary).union(settled))
+        clipped = kept.groupBy(*by).agg(*later, *summary)
+        earlier, groups = groups, materialize(clipped.union(settled))
+        release(earlier)
+    release(rows)
     return groups.select(*by, "count_rows", "count_kept", "passes", *measures)

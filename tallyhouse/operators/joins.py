@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import all_of
+from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.session import broadcast_bytes
 
-# The bit set behind `possible_matches` has at most this many words, whatever the data.
-_WORDS = 1 << 20
+# `covering_ranges` looks for gaps at this many points, and so returns at most half as many ranges.
+_RANGE_STEPS = 256
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -18,8 +18,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     The rows that it is joined to then stay where they are, however hot their keys. A larger
     table is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) < broadcast_bytes(lookup.sparkSession) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) < broadcast_bytes(table.sparkSession)
 
 
 def join_null_safe(
@@ -37,11 +42,29 @@ def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return packed.select(*df.columns, "_constants.*")
 
 
-def possible_matches(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose `keys` occur in `other`, and by chance a few more, found without a shuffle."""
-    digest = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_WORDS)), F.pmod(digest, F.lit(64))
-    only_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
-    bit_set = other.groupBy(word.alias("_word")).agg(F.bit_or(only_bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(only_bit) != 0)
-    return df.join(F.broadcast(bit_set), is_set, "left_semi")
+def rows_matching(df: DataFrame, keys: DataFrame, along: str | None = None) -> DataFrame:
+    """The rows that agree with a row of the stored table `keys`, null included.
+
+    While the keys are few, `df` is not shuffled. If its files are sorted by one of the columns,
+    naming that as `along` lets the scan skip the stretches that hold none of the keys.
+    """
+    if along:
+        is_near = [F.col(along).between(low, high) for low, high in covering_ranges(keys, along)]
+        df = df.where(any_of([F.col(along).isNull(), *is_near]))
+    return join_null_safe(df, broadcast_if_small(keys), keys.columns, "left_semi")
+
+
+def covering_ranges(df: DataFrame, column: str) -> list[tuple]:
+    """A few inclusive ranges that hold all the integers or dates of a column."""
+    value = F.col(column)
+    place = (F.unix_date(value) if (column, "date") in df.dtypes else value).cast("double")
+    least, most = df.agg(F.min(place), F.max(place)).first()
+    if least is None:
+        return []
+    step_no = F.floor((place - least) / (most - least + 1) * _RANGE_STEPS)
+    steps = df.dropna(subset=column).groupBy(step_no).agg(F.min(value), F.max(value))
+    ranges, previous = [], None
+    for number, low, high in sorted(steps.collect()):
+        ranges.append((ranges.pop()[0] if number - 1 == previous else low, high))
+        previous = number
+    return ranges

@@ -3,11 +3,10 @@
 1. Equal points are collapsed: each query point is searched once, and no candidate point needs
    more than k of its ids.
 2. A few candidates next to the query on a Z-order curve give a radius that is sure to hold k.
-3. The query is joined to the candidates in the grid cells that this radius touches, on a grid
-   whose cells are about as wide as the radius. Dense areas get fine grids, sparse ones coarse.
-
-The work per query is about constant while queries lie among the candidates. A query far from all
-of them has a wide radius, and is compared with a large part of its group.
+3. Consecutive candidates on the curve are packed into bounding boxes, and those into larger boxes.
+   The query descends level by level into the boxes that its radius reaches. Each box with k
+   candidates shrinks the radius to where it is sure to have them, so even a query far from all
+   candidates soon reaches few boxes.
 """
 
 import operator
@@ -17,14 +16,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, possible_matches
+from tallyhouse.functions.arithmetic import whole_quotient
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # The curve tells coordinates apart in steps of 1/64. This affects speed, not the result.
 _CURVE_STEPS_PER_UNIT = 64
 # Widens every radius, so that rounding cannot hide a candidate lying exactly on it.
 _SLACK = 1e-9
+_BOXES_PER_BOX = 12
 
 
 def nearest_neighbours(
@@ -58,14 +59,19 @@ def nearest_neighbours(
         {"id": "neighbour_id", **{name: f"_other_{name}" for name in coordinates}}
     )
 
-    spots = materialize(_with_radius(spots, others, group, coordinates, k))
+    spots = _with_radius(spots, others, group, coordinates, k)
     nearest_first = Window.partitionBy(*point).orderBy("distance", "neighbour_id")
+    reached = _smallest_boxes_reached(spots, others, group, coordinates, k)
+    members = others.withColumn("_box", _enclosing(F.col("_place") - 1))
     nearest = materialize(
-        _within_radius(spots, others, group, coordinates)
+        reached.join(broadcast_if_small(members), [group, "_box"])
+        .withColumn("distance", _distance(coordinates))
+        .where(F.col("distance") <= F.col("_radius"))
         .withColumn("neighbour_no", F.row_number().over(nearest_first))
         .where(F.col("neighbour_no") <= k)
         .select(*point, F.col("neighbour_no").cast("bigint"), "neighbour_id", "distance")
     )
+    release(on_curve, reached)
     return queries.join(nearest, point).select("id", "neighbour_no", "neighbour_id", "distance")
 
 
@@ -85,38 +91,87 @@ def _with_radius(
         {"distance": _distance(coordinates), "_lane": F.col("_place") % lanes}
     )
     nearest = [F.min(F.when(F.col("_lane") == lane, F.col("distance"))) for lane in range(lanes)]
-    radius = F.array_max(F.slice(F.array_sort(F.array(*nearest)), 1, k)) * (1 + _SLACK) + _SLACK
+    radius = _widened(F.array_max(F.slice(F.array_sort(F.array(*nearest)), 1, k)))
     return pairs.groupBy(group, *coordinates).agg(radius.alias("_radius"))
 
 
-def _within_radius(
-    spots: DataFrame, others: DataFrame, group: str, coordinates: Sequence[str]
+def _smallest_boxes_reached(
+    spots: DataFrame, others: DataFrame, group: str, coordinates: Sequence[str], k: int
 ) -> DataFrame:
-    radius, cells = F.col("_radius"), [f"_cell_{name}" for name in coordinates]
-
-    def cell_of(position: Column) -> Column:
-        return F.floor(position / F.col("_width") + 0.5)
-
-    # Cells are at least a diameter wide, so a spot touches at most two in each dimension.
-    probes = spots.withColumn("_width", F.pow(2.0, F.ceil(F.log2(2 * radius))))
-    grids = materialize(probes.select(group, "_width").distinct())
-    filed = others.join(broadcast_if_small(grids), group)
-    for cell, name in zip(cells, coordinates):
-        touched = F.sequence(cell_of(F.col(name) - radius), cell_of(F.col(name) + radius))
-        probes = probes.withColumn(cell, F.explode(touched))
-        filed = filed.withColumn(cell, cell_of(F.col(f"_other_{name}")))
-    keys = [*cells, "_width", group]
-    # Spark's size estimate misses the exploded cells, so it must not choose to broadcast them.
-    return (
-        probes.hint("merge")
-        .join(possible_matches(filed, probes, keys), keys)
-        .withColumn("distance", _distance(coordinates))
-        .where(F.col("distance") <= radius)
-    )
+    """A stored row for each spot and each lowest `_box` that may hold one of its k nearest."""
+    outside = [(F.col(f"_low_{c}") - F.col(c), F.col(c) - F.col(f"_high_{c}")) for c in coordinates]
+    least = _length([F.greatest(*both, F.lit(0.0)) for both in outside])
+    enough = F.least("_radius", F.when(F.col("_count") >= k, _sure_radius(coordinates)))
+    in_reach = F.col("_least") <= F.col("_radius")
+
+    reached = materialize(spots.withColumn("_box", F.lit(0).cast("bigint")))
+    for boxes in reversed(_box_levels(others, group, coordinates, k)):
+        inner = boxes.withColumnRenamed("_box", "_inner")
+        inner = broadcast_if_small(inner.withColumn("_box", _enclosing(F.col("_inner"))))
+        below = materialize(
+            reached.join(inner, [group, "_box"])
+            .withColumns({"_least": least, "_radius": enough, "_box": F.col("_inner")})
+            .where(in_reach)
+            .withColumn("_radius", F.min("_radius").over(Window.partitionBy(*coordinates, group)))
+            .where(in_reach)
+            .select(reached.columns)
+        )
+        release(reached, boxes)
+        reached = below
+    return reached
+
+
+def _box_levels(
+    others: DataFrame, group: str, coordinates: Sequence[str], k: int
+) -> list[DataFrame]:
+    """The stored boxes of each level, smallest first, until one more would hold a whole group.
+
+    Per coordinate, a box runs from `_low` to `_high`. If it has k candidates, then that many lie at
+    or below `_floor`, and that many at or above `_roof`.
+    """
+    ends = {"low": F.min, "high": F.max, "floor": F.min, "roof": F.max}
+    around = [ends[end](f"_{end}_{c}").alias(f"_{end}_{c}") for c in coordinates for end in ends]
+    has_k, points, slabs = F.col("_count") >= k, {}, {}
+    for c in coordinates:
+        points[f"_low_{c}"] = points[f"_high_{c}"] = F.col(f"_other_{c}")
+        points[f"_floor_{c}"] = points[f"_roof_{c}"] = F.lit(None).cast("double")
+        slabs[f"_floor_{c}"] = F.coalesce(f"_floor_{c}", F.when(has_k, F.col(f"_high_{c}")))
+        slabs[f"_roof_{c}"] = F.coalesce(f"_roof_{c}", F.when(has_k, F.col(f"_low_{c}")))
+
+    boxes = others.withColumns({"_box": F.col("_place") - 1, "_count": F.lit(1), **points})
+    most, levels = others.agg(F.max("_place")).first()[0] or 0, []
+    while most > _BOXES_PER_BOX ** (len(levels) + 1):
+        packed = boxes.groupBy(group, _enclosing(F.col("_box")).alias("_box"))
+        boxes = materialize(packed.agg(F.sum("_count").alias("_count"), *around).withColumns(slabs))
+        levels.append(boxes)
+    return levels
+
+
+def _sure_radius(coordinates: Sequence[str]) -> Column:
+    """The distance to the far corner of the nearest of a box's slabs with k candidates."""
+
+    def across(c: str, *ends: str) -> Column:
+        return F.greatest(*(F.abs(F.col(f"_{end}_{c}") - F.col(c)) for end in ends))
+
+    whole = {c: across(c, "low", "high") for c in coordinates}
+    slab = {c: F.least(across(c, "low", "floor"), across(c, "roof", "high")) for c in coordinates}
+    corners = (_length(list((whole | {c: slab[c]}).values())) for c in coordinates)
+    return _widened(reduce(F.least, corners))
+
+
+def _enclosing(number: Column) -> Column:
+    return whole_quotient(number, _BOXES_PER_BOX)
+
+
+def _widened(radius: Column) -> Column:
+    return radius * (1 + _SLACK) + _SLACK
 
 
 def _distance(coordinates: Sequence[str]) -> Column:
-    steps = [F.col(name) - F.col(f"_other_{name}") for name in coordinates]
+    return _length([F.col(name) - F.col(f"_other_{name}") for name in coordinates])
+
+
+def _length(steps: Sequence[Column]) -> Column:
     return F.sqrt(reduce(operator.add, (step * step for step in steps)))
 
 

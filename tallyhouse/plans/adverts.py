@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.operators.ordering import in_sequence
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import START_BATCH, KeyedTable
 from tallyhouse.sources.schemas import ddl
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporarily
 
-# The starting rows come before any batch of changes, which streams number from 0.
-START_BATCH = -1
+STORED_ADVERT = f"{ddl('advertisement')}, change_id bigint, is_deleted int"
 
 
 class AdvertTable:
@@ -21,25 +20,19 @@ class AdvertTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{ddl('advertisement')}, change_id bigint, is_deleted int"
-        self._table = KeyedTable(spark, path, schema, key=["id"])
+        self._table = KeyedTable(spark, path, STORED_ADVERT, key=["id"], laid_out_by="id")
 
     def start_from(self, advertisement: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""
-        untouched = {"change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(0)}
-        self._table.upsert(advertisement.withColumns(untouched), START_BATCH)
-
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Apply each listing's newest change if it is news. `batch` defaults to the next number."""
-        if batch is None:
-            batch = max(self._table.batches(), default=START_BATCH) + 1
-        # Spark keeps just the first row per listing in each task before it shuffles.
-        age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("change_id")))
-        newest = changes.withColumn("age", age).where(F.col("age") == 1)
-        stored = self._table.read(before=batch, matching=changes.select("id").distinct())
-        applied = stored.select("id", F.col("change_id").alias("applied"))
-        is_news = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
-        self._table.upsert(newest.join(applied, "id", "left").where(is_news), batch)
+        self._table.upsert(as_unchanged(advertisement), START_BATCH)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply each listing's newest change if it is news. Without any news, nothing is stored."""
+        with temporarily(newest_changes(changes)) as newest:
+            stored = self._table.read(matching=newest.select("id"))
+            with temporarily(news_among(newest, stored)) as news:
+                if not news.isEmpty():
+                    self._table.upsert(news, self._table.next_batch())
 
     def merge_log(self, changes: DataFrame, batches: int) -> None:
         """Apply a long log in equal ranges of `change_id`, each stored as soon as it is done."""
@@ -52,13 +45,32 @@ class AdvertTable:
 
     def read(self) -> DataFrame:
         """The current advertisements, with the `change_id` that made each, null if none did."""
-        return _listed(self._table.read())
+        return listed(self._table.read())
+
+
+def as_unchanged(advertisement: DataFrame) -> DataFrame:
+    """Advertisements as stored rows that no change has touched."""
+    untouched = {"change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(0)}
+    return advertisement.withColumns(untouched)
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Each listing's change with the highest `change_id`."""
+    # Spark keeps just the first row per listing in each task before it shuffles.
+    age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("change_id")))
+    return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
-    def difference(self, batch: int) -> DataFrame:
-        """What a batch did: the rows it brought, with `sign` 1, and those it ended, with -1."""
-        new = self._table.upserted_in(batch)
-        old = self._table.read(before=batch, matching=new.select("id"))
-        return _listed(new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1))))
+
+def news_among(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that are newer than their listing's stored row, or that have none."""
+    applied = stored.select("id", F.col("change_id").alias("applied"))
+    is_news = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
+    return changes.join(applied, "id", "left").where(is_news).drop("applied")
+
+
+def listed(stored: DataFrame) -> DataFrame:
+    """The stored rows that are not markers of a deletion."""
+    return stored.where(F.col("is_deleted") != 1).drop("is_deleted")
 
 
 def price_history(advertisement: DataFrame, changes: DataFrame) -> DataFrame:
@@ -90,7 +102,3 @@ def price_history(advertisement: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("following.change_id").alias("to_change_id"),
         ratio(price, "previous.last_price").alias("price_ratio"),
     )
-
-
-def _listed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("is_deleted") != 1).drop("is_deleted")

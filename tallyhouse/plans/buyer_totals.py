@@ -1,54 +1,51 @@
-"""Per-buyer totals that are topped up from new loads alone."""
+"""Per-buyer totals that are topped up from newly delivered files alone."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import as_double
 from tallyhouse.monetisation.purchases import buyer_totals, paid
+from tallyhouse.operators.reshaping import stack
 from tallyhouse.operators.summaries import mean_gap
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
+from tallyhouse.sources.schemas import ddl
+from tallyhouse.sources.tables import read_table
 
 _SCHEMA = (
     "id bigint, count_buy bigint, sum_buy decimal(38,2), count_dated bigint, "
     "first_day date, last_day date"
 )
-_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
+_PLAN_SCHEMA = "file string, number bigint, after timestamp_ntz, through timestamp_ntz"
 
 
 class BuyerTotals:
-    """A stored table of each buyer's totals over all loads so far.
+    """A stored table of each buyer's totals over all files of purchases so far.
 
-    A batch is numbered by the latest `loaded_at` in it, in microseconds. The table thus records
-    how far it has got in the same step that changes it. Loads must arrive whole and in order;
-    the purchases in them may be of any date.
+    A refresh first records which files and load times make up each new batch, and then merges the
+    recorded batches that the totals lack. So every row counts once, even if a load is split over
+    deliveries or comes out of order. As for a stream, a delivered file must not change or move.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, key=["id"])
+        self._spark = spark
+        self._table = KeyedTable(spark, path, _SCHEMA, key=["id"], laid_out_by="id")
+        self._plans = AppendTable(spark, f"{path}/plans", _PLAN_SCHEMA)
 
     def loaded_through(self) -> datetime | None:
-        """The latest load that the totals include."""
-        batches = self._table.batches()
-        return _EPOCH + batches[-1] * _TICK if batches else None
+        """The latest load of which the totals include any rows."""
+        applied = self._plans.read().where(F.col("number") < self._table.next_batch())
+        return applied.agg(F.max("through")).first()[0]
 
-    def refresh(self, purchases: DataFrame, cuts: Sequence[datetime] = ()) -> None:
-        """Merge the loads that are not included yet: those before each cut, then the rest."""
-        purchases, loaded_at = paid(purchases, "id"), F.col("loaded_at")
-        latest = [F.max(F.when(loaded_at < _moment(cut), loaded_at)) for cut in cuts]
-        batch_ends = self._not_included(purchases).agg(*latest, F.max(loaded_at)).first()
-        for end in sorted(set(batch_ends) - {None}):
-            self._table.accumulate(
-                buyer_totals(self._not_included(purchases).where(loaded_at <= _moment(end))),
-                batch=(end - _EPOCH) // _TICK,
-                count_buy=F.sum,
-                sum_buy=F.sum,
-                count_dated=F.sum,
-                first_day=F.min,
-                last_day=F.max,
-            )
+    def refresh(self, folder: str, cuts: Sequence[datetime] = ()) -> None:
+        """Merge the folder's new purchases: those loaded before each cut, then the rest."""
+        self._apply_plans()
+        self._plan(read_table(self._spark, folder, "purchases").inputFiles(), cuts)
+        self._apply_plans()
 
     def read(self) -> DataFrame:
         """Each buyer's purchases, spend, first and last day, and mean days between purchases."""
@@ -61,11 +58,38 @@ class BuyerTotals:
             mean_gap("first_day", "last_day", "count_dated").alias("avg_count_day"),
         )
 
-    def _not_included(self, purchases: DataFrame) -> DataFrame:
-        included = self.loaded_through()
-        return purchases.where(F.col("loaded_at") > _moment(included)) if included else purchases
+    def _plan(self, delivered: Sequence[str], cuts: Sequence[datetime]) -> None:
+        files = self._spark.createDataFrame(pa.table({"file": pa.array(delivered, pa.string())}))
+        files, loaded_at = files.join(self._plans.read(), "file", "left_anti"), F.col("loaded_at")
+        latest = [F.max(F.when(loaded_at < _moment(cut), loaded_at)) for cut in cuts]
+        ends = sorted(set(self._purchases(files).agg(*latest, F.max(loaded_at)).first()) - {None})
+        spans = enumerate(zip([None, *ends], ends), start=self._table.next_batch())
+        batches = {n: {"after": _moment(low), "through": _moment(high)} for n, (low, high) in spans}
+        if batches:
+            self._plans.append(stack(files, "number", batches, ["file"]), self._plans.next_batch())
+
+    def _apply_plans(self) -> None:
+        pending = self._plans.read().where(F.col("number") >= self._table.next_batch())
+        for number, after, through in sorted(pending.drop("file").distinct().collect()):
+            is_due = F.col("loaded_at") <= _moment(through)
+            if after:
+                is_due &= F.col("loaded_at") > _moment(after)
+            purchases = self._purchases(pending.where(F.col("number") == number))
+            self._table.accumulate(
+                buyer_totals(purchases.where(is_due)),
+                number,
+                count_buy=F.sum,
+                sum_buy=F.sum,
+                count_dated=F.sum,
+                first_day=F.min,
+                last_day=F.max,
+            )
+
+    def _purchases(self, files: DataFrame) -> DataFrame:
+        paths = [unquote(row.file) for row in files.select("file").collect()]
+        return paid(self._spark.read.schema(ddl("purchases")).parquet(*paths), "id")
 
 
-def _moment(value: datetime) -> Column:
+def _moment(value: datetime | None) -> Column:
     # A datetime literal would be shifted by the time zones of Python and of the session.
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")

@@ -58,9 +58,9 @@ def purchase_ledger_load(spark: SparkSession, folder: str, output: str | None =
 
 
 def buyer_totals_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Top up the stored per-buyer totals with the loads that they do not include yet."""
+    """Top up the stored per-buyer totals with the files that they do not include yet."""
     totals = BuyerTotals(spark, f"{output or scratch_path(spark)}/buyer_totals")
-    totals.refresh(read_table(spark, folder, "purchases"), BACKFILL_CUTS)
+    totals.refresh(folder, BACKFILL_CUTS)
     return totals.read()
 
 

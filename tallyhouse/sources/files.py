@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **parquet_options: str
+) -> DataFrame:
     """Store `df` as the plain Parquet table `<folder>/<name>` and return it as read back.
 
     The rows are written under `_staging` and moved into place once complete, so a job that
@@ -17,7 +19,7 @@ def publish(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     spark = df.sparkSession
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     staged, target = f"{folder}/_staging/{edition}", f"{folder}/{name}"
-    df.write.partitionBy(*partition_by).parquet(staged)
+    df.write.options(**parquet_options).partitionBy(*partition_by).parquet(staged)
     if exists(spark, target):
         _move(spark, target, f"{folder}/_superseded/{name}/{edition}")
     _move(spark, staged, target)
@@ -36,12 +38,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`, none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,95 +1,153 @@
 """Parquet tables that grow batch by batch, for loads and streams that must be restartable.
 
-A batch is one folder, `batch=<number>`, that appears whole or not at all, and writing a number
-again does nothing. A job that reads its tables as they were `before` a batch can therefore
-repeat that batch after a stop. Each table takes one writer at a time.
+Batches are numbered from 0 without gaps, after optional starting rows. A batch is one folder,
+`batch=<number>`, that appears whole or not at all, and writing a number again does nothing. A job
+that reads its tables as they were `before` a batch can therefore repeat that batch after a stop.
+
+Every 8 batches are also stored as one folder under `_merged`, every 8 of those as one again, and
+so on. After n batches a reader opens about log n folders, and a row has been copied log n times.
+Each table takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import groupby
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, rows_matching
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import temporarily
 
+START_BATCH = -1
+
+_TIERS = 8
+# Parquet skips by the page, so small pages let a small batch read little beside its own keys.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
-class AppendTable:
-    """Rows that are only ever added. Any Parquet reader can open the folder."""
+
+class _BatchedTable:
+    """The folders of a table. Files are sorted by the `laid_out_by` column, if there is one."""
+
+    merge_every = 8
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, laid_out_by: str | None = None
     ) -> None:
         self._spark = spark
         self.path = path
-        self._partition_by = partition_by
+        self._laid_out_by = laid_out_by
         self._empty = spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        names = files.children(self._spark, self.path)
-        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return sorted(number for number in numbers if before is None or number < before)
+    def next_batch(self) -> int:
+        """The number that the next new batch must have."""
+        return max((run.stop for run in self._runs()), default=0)
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is stored."""
+        return any(batch in run for run in self._runs())
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        if not self.has(batch):
+            if batch not in (START_BATCH, self.next_batch()):
+                raise ValueError(f"{self.path} lacks the batches before batch {batch}")
+            self._store(rows, range(batch, batch + 1))
+        while due := self._due_for_merging():
+            rows = self._condensed(self._read(due))
+            if self._laid_out_by:
+                rows = rows.repartitionByRange(self._laid_out_by, F.xxhash64(*rows.columns))
+            self._store(rows, range(due[0].start, due[-1].stop))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _due_for_merging(self) -> list[range]:
+        for size, alike in groupby((run for run in self._runs() if run.start >= 0), len):
+            due = list(alike)[: self.merge_every]
+            if len(due) == self.merge_every and size < self.merge_every**_TIERS:
+                return due
+        return []
+
+    def _runs(self, before: float = inf) -> list[range]:
+        """The fewest stored runs of batches that hold all before a batch, found without listing."""
+        runs, start = [], 0
+        if before > START_BATCH and self._is_stored(starting := range(START_BATCH, 0)):
+            runs.append(starting)
+        for size in (self.merge_every**tier for tier in range(_TIERS, -1, -1)):
+            while start + size <= before and self._is_stored(run := range(start, start + size)):
+                runs.append(run)
+                start = run.stop
+        return runs
+
+    def _parent(self, size: int) -> str:
+        return self.path if size == 1 else f"{self.path}/_merged/{size}"
+
+    def _is_stored(self, run: range) -> bool:
+        return files.exists(self._spark, f"{self._parent(len(run))}/batch={run[-1]}")
+
+    def _store(self, rows: DataFrame, run: range) -> None:
+        schema = self._empty.drop("batch").schema
+        rows = rows.select(schema.names).to(schema)
+        if self._laid_out_by:
+            rows = rows.sortWithinPartitions(self._laid_out_by)
+        files.publish(rows, self._parent(len(run)), f"batch={run[-1]}", **_SMALL_PAGES)
+
+    def _read(self, runs: Sequence[range]) -> DataFrame:
+        """The rows of some runs, each with the last `batch` of its run."""
+        tiers = [
+            self._spark.read.schema(self._empty.schema)
+            .option("basePath", self._parent(size))
+            .parquet(*(f"{self._parent(size)}/batch={run[-1]}" for run in alike))
+            for size, alike in groupby(runs, len)
+        ]
+        return reduce(DataFrame.union, tiers) if tiers else self._empty
+
+    def _thinned(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        along = self._laid_out_by if self._laid_out_by in keys.columns else None
+        return rows_matching(rows, keys, along)
+
+
+class AppendTable(_BatchedTable):
+    """Rows that are only ever added. Any Parquet reader can open the folder."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as this batch, unless it is stored already."""
-        if not files.exists(self._spark, f"{self.path}/batch={batch}"):
-            schema = self._empty.drop("batch").schema
-            rows = rows.select(schema.names).to(schema)
-            if self._partition_by:
-                rows = rows.hint("rebalance", *self._partition_by)
-            files.publish(rows, self.path, f"batch={batch}", self._partition_by)
-
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one.
-
-        With `near`, only the partitions into which its rows would go are opened.
-        """
-        batches = self.batches(before)
-        rows = self.read_batches(batches).drop("batch")
-        if near is not None and batches:
-            for column in self._partition_by:
-                values = [value for (value,) in near.select(column).distinct().collect()]
-                is_null = F.col(column).isNull() & F.lit(None in values)
-                rows = rows.where(F.col(column).isin(values) | is_null)
-        return rows
+        self._add(rows, batch)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its `batch` number."""
-        if not batches:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
-        return rows.select(*self._empty.columns)
+    def appended_in(self, batch: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self._read([range(batch, batch + 1)]).drop("batch")
 
+    def read(self, before: float = inf, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one.
 
-class KeyedTable:
-    """One current row per key. A batch stores only the rows that it changes.
+        `matching` is a stored table of some columns, and keeps the rows that agree with one of its.
+        """
+        runs = self._runs(before)
+        rows = self._read(runs).drop("batch")
+        return rows if matching is None or not runs else self._thinned(rows, matching)
 
-    Reading takes each key's newest row. A full snapshot follows every `snapshot_every`
-    batches, which bounds both the folders to read and the versions of any one key.
-    """
 
-    snapshot_every = 16
+class KeyedTable(_BatchedTable):
+    """One current row per key. A batch stores only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        laid_out_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, _deleted boolean", laid_out_by)
         self._key = list(key)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, _deleted boolean")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", f"{schema}, _deleted boolean")
-
-    def batches(self) -> list[int]:
-        """The numbers of the applied batches, ascending."""
-        return self._changes.batches()
 
     def upsert(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
         """Apply `rows`, at most one per key, unless this batch is applied already."""
         deleted = F.lit(False) if delete_where is None else delete_where
-        self._changes.append(rows.withColumn("_deleted", deleted), batch)
-        _, changes = self._live_batches(None)
-        if len(changes) >= self.snapshot_every:
-            self._snapshots.append(self.read().withColumn("_deleted", F.lit(False)), changes[-1])
+        self._add(rows.withColumn("_deleted", deleted), batch)
 
     def accumulate(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
         """Fold `rows`, any number per key, into the stored ones, unless the batch is applied.
@@ -98,53 +156,44 @@ class KeyedTable:
         such as a sum or a maximum.
         """
         combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        added, applied = rows.groupBy(*self._key).agg(*combined), self.batches()
-        if not applied or batch in applied:
+        added = rows.groupBy(*self._key).agg(*combined)
+        if not self._runs() or self.has(batch):
             self.upsert(added, batch)
             return
-        with cached(added):
+        with temporarily(added) as added:
             both = added.unionByName(self.read(matching=added.select(self._key)))
             self.upsert(both.groupBy(*self._key).agg(*combined), batch)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that one applied batch inserted or updated."""
-        return _present(self._changes.read_batches([batch]))
+        return _present(self._read([range(batch, batch + 1)]))
 
     def read(
-        self,
-        before: int | None = None,
-        matching: DataFrame | None = None,
-        where: Column | None = None,
+        self, before: float = inf, matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        Two filters apply before versions are sorted out. `matching` holds some of the key
+        Two filters apply before versions are sorted out. `matching` is a stored table of some key
         columns, and keeps the rows that agree with one of its own. `where` is a condition that,
         once true of a key's row, stays true of its later rows.
         """
-        snapshot, changes = self._live_batches(before)
-        if snapshot:
-            base = self._snapshots.read_batches(snapshot)
-        else:
-            base, changes = self._changes.read_batches(changes[:1]), changes[1:]
-        later = self._changes.read_batches(changes)
+        runs = self._runs(before)
+        base, later = self._read(runs[:1]), self._read(runs[1:])
         if where is not None:
             base, later = base.where(where), later.where(where)
-        if matching is not None:
-            rows = join_null_safe(base.union(later), matching, matching.columns, "left_semi")
-            return _present(self._newest(rows) if changes else rows)
+        if matching is not None and runs:
+            rows = self._thinned(base.union(later), matching)
+            return _present(self._condensed(rows) if runs[1:] else rows)
         # While the changes are small, this leaves the large base unshuffled.
         untouched = join_null_safe(base, later.select(self._key), self._key, "left_anti")
-        return _present(untouched.union(self._newest(later)))
+        return _present(untouched.union(self._condensed(later)))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _parent(self, size: int) -> str:
+        return f"{self.path}/changes" if size == 1 else super()._parent(size)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.batches(before)
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _present(versions: DataFrame) -> DataFrame:

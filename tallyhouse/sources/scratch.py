@@ -50,6 +50,16 @@ def release(*tables: DataFrame) -> None:
         _FOLDER_OF.pop(table).remove()
 
 
+@contextmanager
+def temporarily(df: DataFrame) -> Iterator[DataFrame]:
+    """Materialize `df` for the length of a block."""
+    table = materialize(df)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost parts are computed again."""

@@ -1,45 +1,50 @@
 """Live records per purchase and per buyer.
 
 What these jobs must remember grows with the data, so it lives in the stored tables and not in
-Spark's state store. Every batch is aggregated before it is shuffled by buyer.
+Spark's state store. Every batch is aggregated before it is shuffled by buyer, and the stored rows
+are thinned to the batch's keys before they meet it.
 """
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import as_double
-from tallyhouse.functions.dates import start_of
+from tallyhouse.functions.conditions import any_of
+from tallyhouse.functions.dates import second_index
 from tallyhouse.monetisation.purchases import REGULAR_PURCHASES, paid
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import covering_ranges, join_null_safe
 from tallyhouse.operators.summaries import mean_gap
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
+from tallyhouse.sources.scratch import temporarily
 from tallyhouse.streaming.jobs import StreamJob, feeding
 
 
 def purchase_dedup(purchases: DataFrame, output: str) -> StreamJob:
     """Append each purchase to `unique_purchases` once, however much later a copy follows.
 
-    Copies share their date, so a batch is compared only with the stored months that it touches.
+    Copies share their time, so a batch reads only the stored pages around its own times.
     """
-    identity = ["id", "item_code", "amount", "purchased_at"]
+    identity = ["id", "item_code", "amount", "purchased_at", "second"]
     unique = AppendTable(
         purchases.sparkSession,
         f"{output}/unique_purchases",
         "id bigint, item_code bigint, amount decimal(18,2), purchased_at timestamp_ntz, "
-        "loaded_at timestamp_ntz, month_start date",
-        partition_by=["month_start"],
+        "loaded_at timestamp_ntz, second bigint",
+        laid_out_by="second",
     )
 
     def apply(rows: DataFrame, batch: int) -> None:
-        firsts = rows.groupBy(*identity, "month_start").agg(F.min("loaded_at").alias("loaded_at"))
-        earlier = unique.read(before=batch, near=rows).select(identity)
-        unique.append(join_null_safe(firsts, earlier, identity, "left_anti"), batch)
+        firsts = rows.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
+        with temporarily(firsts) as firsts:
+            earlier = unique.read(before=batch, matching=firsts.select(identity))
+            unique.append(join_null_safe(firsts, earlier, identity, "left_anti"), batch)
 
     dated = purchases.withColumnRenamed("date", "purchased_at")
-    dated = dated.withColumn("month_start", start_of("month", "purchased_at"))
-    return StreamJob([feeding(unique, dated, apply)], lambda: unique.read().drop("month_start"))
+    dated = dated.withColumn("second", second_index("purchased_at"))
+    return StreamJob([feeding(unique, dated, apply)], lambda: unique.read().drop("second"))
 
 
 def regular_buyers(
@@ -55,6 +60,7 @@ def regular_buyers(
         f"{output}/buyer_progress",
         "id bigint, count_amount bigint, last_at timestamp_ntz, earliest array<timestamp_ntz>",
         key=["id"],
+        laid_out_by="id",
     )
     regulars = KeyedTable(
         spark,
@@ -99,15 +105,19 @@ def purchase_sessions(
 ) -> StreamJob:
     """Keep each buyer's shopping sessions, which end at a break longer than `pause`.
 
-    A late row can extend a stored session or join two, and the replaced rows are deleted.
+    A late row can extend a stored session or join two, and the replaced rows are deleted. A batch
+    reads only the stored pages with sessions within a pause of its own times.
     """
     sessions = KeyedTable(
         purchases.sparkSession,
         f"{output}/purchase_sessions",
         "id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
-        "count_buy bigint, sum_buy decimal(38,2)",
+        "count_buy bigint, sum_buy decimal(38,2), first_second bigint, last_second bigint",
         key=["id", "started_at"],
+        laid_out_by="first_second",
     )
+    seconds = {"first_second": second_index("started_at"), "last_second": second_index("ended_at")}
+    reach = ceil(pause.total_seconds()) + 1
 
     def apply(rows: DataFrame, batch: int) -> None:
         # No session ends inside a slot as long as the pause, so each slot shrinks to one piece
@@ -120,15 +130,21 @@ def purchase_sessions(
             F.sum("amount").alias("sum_buy"),
             F.lit(True).alias("is_new"),
         )
-        recent = F.col("ended_at") >= rows.agg(F.min("date") - pause).scalar()
-        stored = sessions.read(before=batch, matching=rows.select("id").distinct(), where=recent)
-        pieces = new.drop("slot").unionByName(stored.withColumn("is_new", F.lit(False)))
-        sessions.upsert(_merge_pieces(pieces, pause), batch, delete_where=F.col("absorbed"))
+        with temporarily(new.drop("slot").withColumns(seconds)) as new:
+            # A piece ends within a pause of its start.
+            in_reach = [
+                (F.col("last_second") >= low - reach) & (F.col("first_second") <= high + 2 * reach)
+                for low, high in covering_ranges(new, "first_second")
+            ]
+            stored = sessions.read(batch, matching=new.select("id"), where=any_of(in_reach))
+            pieces = new.unionByName(stored.withColumn("is_new", F.lit(False)))
+            merged = _merge_pieces(pieces, pause).withColumns(seconds)
+            sessions.upsert(merged, batch, delete_where=F.col("absorbed"))
 
     sales = paid(purchases, "id", "date").select("id", "date", "amount")
     return StreamJob(
         [feeding(sessions, sales, apply)],
-        lambda: sessions.read().withColumn("sum_buy", as_double("sum_buy")),
+        lambda: sessions.read().drop(*seconds).withColumn("sum_buy", as_double("sum_buy")),
     )
 
 

@@ -47,7 +47,7 @@ def feeding(
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `apply`, which updates `table`."""
     has_progress = files.exists(stream.sparkSession, f"{table.path}/_checkpoint")
-    if not has_progress and any(batch >= 0 for batch in table.batches()):
+    if not has_progress and table.next_batch() > 0:
         # Numbering would start again, and new rows would be skipped as already stored.
         raise RuntimeError(f"{table.path} has lost its checkpoint; start over in a new folder")
     return checkpointed(stream, table.path).foreachBatch(apply)
@@ -60,7 +60,7 @@ def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> StreamJob:
     table = KeyedTable(totals.sparkSession, path, schema, key)
 
     def store(changed: DataFrame, batch: int) -> None:
-        if batch in table.batches():
+        if table.has(batch):
             # Spark saves the aggregation's state only as the rows are consumed.
             changed.write.format("noop").mode("append").save()
         else:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import as_double, rounded_ratio
 from tallyhouse.functions.dates import day_of, start_of
 from tallyhouse.monetisation.purchases import paid
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, rows_matching
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
+from tallyhouse.sources.scratch import temporarily
 from tallyhouse.streaming.jobs import StreamJob, checkpointed, feeding, keep_totals
 
 
@@ -61,7 +62,7 @@ def zero_purchase_watch(
 def segment_spend(purchases: DataFrame, players: DataFrame, output: str) -> StreamJob:
     """Keep weekly totals per race and payer flag. Unknown buyers form a segment of their own.
 
-    Each batch is totalled per buyer before it meets `players`, so a busy account is one row.
+    Each batch is totalled per buyer, so a busy account is one row, and meets only its own players.
     """
     weeks = KeyedTable(
         purchases.sparkSession,
@@ -77,9 +78,11 @@ def segment_spend(purchases: DataFrame, players: DataFrame, output: str) -> Stre
             F.sum("amount").alias("sum_buy"),
             F.max("amount").alias("max_amount"),
         )
-        known = players.withColumn("known_player", F.lit(True))
-        segments = buyers.join(known, "id", "left").fillna({"known_player": False})
-        weeks.accumulate(segments, batch, count_buy=F.sum, sum_buy=F.sum, max_amount=F.max)
+        with temporarily(buyers) as buyers:
+            known = rows_matching(players, buyers.select("id"), along="id")
+            known = known.withColumn("known_player", F.lit(True))
+            segments = buyers.join(known, "id", "left").fillna({"known_player": False})
+            weeks.accumulate(segments, batch, count_buy=F.sum, sum_buy=F.sum, max_amount=F.max)
 
     sales = paid(purchases, "date").select(
         "id", "amount", start_of("week", "date").alias("week_start")
@@ -97,8 +100,10 @@ def item_leaderboard(
     spark, item = purchases.sparkSession, ["month_start", "item_code"]
     sales_of_item = "month_start date, item_code bigint, count_pay bigint"
     # A buyer's id is stored when first seen for an item and month; later sales have a null id.
-    seen = AppendTable(spark, f"{output}/item_buyers", f"{sales_of_item}, id bigint", item[:1])
-    totals = KeyedTable(spark, f"{output}/item_totals", f"{sales_of_item}, buyers bigint", item)
+    seen = AppendTable(spark, f"{output}/item_buyers", f"{sales_of_item}, id bigint", "month_start")
+    totals = KeyedTable(
+        spark, f"{output}/item_totals", f"{sales_of_item}, buyers bigint", item, "month_start"
+    )
     board = KeyedTable(
         spark,
         f"{output}/item_leaderboard",
@@ -108,21 +113,19 @@ def item_leaderboard(
     )
 
     def apply(rows: DataFrame, batch: int) -> None:
-        earlier = seen.read(before=batch, near=rows).select(*item, "id", F.lit(True).alias("old"))
-        news = (
-            rows.groupBy(*item, "id")
-            .count()
-            .join(broadcast_if_small(item_catalog), "item_code", "left_semi")
-            .join(earlier, [*item, "id"], "left")
-            .withColumn("id", F.when(F.col("old").isNull(), F.col("id")))
-        )
-        seen.append(news.withColumnRenamed("count", "count_pay"), batch)
+        counts = rows.groupBy(*item, "id").agg(F.count("*").alias("count_pay"))
+        counts = counts.join(broadcast_if_small(item_catalog), "item_code", "left_semi")
+        with temporarily(counts) as counts:
+            earlier = seen.read(before=batch, matching=counts.select(*item, "id"))
+            earlier = earlier.select(*item, "id", F.lit(True).alias("old"))
+            news = counts.join(earlier, [*item, "id"], "left")
+            seen.append(news.withColumn("id", F.when(F.col("old").isNull(), F.col("id"))), batch)
 
         is_new = F.col("id").isNotNull().cast("int")
-        added = seen.read_batches([batch]).withColumn("buyers", is_new)
+        added = seen.appended_in(batch).withColumn("buyers", is_new)
         totals.accumulate(added, batch, buyers=F.sum, count_pay=F.sum)
 
-        months = totals.upserted_in(batch).select("month_start").distinct()
+        months = totals.upserted_in(batch).select("month_start")
         ranking = Window.partitionBy("month_start").orderBy(
             F.desc("buyers"), F.desc("count_pay"), "item_code"
         )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
 from tallyhouse.functions.arithmetic import ratio
-from tallyhouse.plans.adverts import START_BATCH, AdvertTable
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.operators.joins import rows_matching
+from tallyhouse.plans.adverts import STORED_ADVERT, as_unchanged, listed, newest_changes, news_among
+from tallyhouse.sources.incremental import START_BATCH, KeyedTable
+from tallyhouse.sources.scratch import temporarily
 from tallyhouse.streaming.jobs import StreamJob, feeding
 
 
@@ -16,9 +18,16 @@ def locality_stock(
     """Keep each city's open and closed listings, mean open price and mean time on market.
 
     The starting rows are stored on the first call. After that, a batch takes each changed
-    listing's old row out of the sums and puts its new row in; nothing is counted afresh.
+    listing's old row out of the sums and puts its new row in; nothing is counted afresh. Stored
+    rows carry their city, so `flats` is consulted only for listings that are not stored yet.
     """
-    adverts = AdvertTable(changes.sparkSession, f"{output}/locality_stock_adverts")
+    adverts = KeyedTable(
+        changes.sparkSession,
+        f"{output}/locality_stock_adverts",
+        f"{STORED_ADVERT}, city_id bigint",
+        key=["id"],
+        laid_out_by="id",
+    )
     # Days are summed as decimals, so that taking a value out again leaves no rounding error.
     sums = KeyedTable(
         changes.sparkSession,
@@ -27,15 +36,23 @@ def locality_stock(
         "open_prices decimal(38,2), closed_days decimal(38,15)",
         key=["city_id"],
     )
+    cities = flats.select("id", "city_id")
 
-    def count(batch: int) -> None:
-        parts = _signed_parts()
-        located = adverts.difference(batch).join(flats, "id").select("city_id", *named(parts))
-        sums.accumulate(located, batch, **dict.fromkeys(parts, F.sum))
+    def count(batch: int, replaced: DataFrame) -> None:
+        brought, parts = adverts.upserted_in(batch).withColumn("sign", F.lit(1)), _signed_parts()
+        ended = replaced.join(brought, "id", "left_semi").withColumn("sign", F.lit(-1))
+        signed = listed(brought.unionByName(ended)).select("city_id", *named(parts))
+        sums.accumulate(signed, batch, **dict.fromkeys(parts, F.sum))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        adverts.merge(rows, batch)
-        count(batch)
+        with (
+            temporarily(newest_changes(rows)) as newest,
+            temporarily(adverts.read(before=batch, matching=newest.select("id"))) as stored,
+            temporarily(newest.select("id").join(stored, "id", "left_anti")) as unseen,
+        ):
+            places = stored.select(cities.columns).union(rows_matching(cities, unseen, along="id"))
+            adverts.upsert(news_among(newest, stored).join(places, "id"), batch)
+            count(batch, stored)
 
     def figures() -> DataFrame:
         listed = sums.read().where(F.col("open_advert") + F.col("removal_advert") > 0)
@@ -47,8 +64,8 @@ def locality_stock(
             ratio("closed_days", "removal_advert").alias("avg_days_exposition"),
         )
 
-    adverts.start_from(advertisement)
-    count(START_BATCH)
+    adverts.upsert(as_unchanged(advertisement).join(cities, "id"), START_BATCH)
+    count(START_BATCH, adverts.read(before=START_BATCH))
     return StreamJob([feeding(sums, changes, apply)], figures)
 
 

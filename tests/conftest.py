@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.session import settings, start_session
 from tallyhouse.sources import files
-from tallyhouse.sources.incremental import KeyedTable
+from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_tables
 
@@ -70,8 +70,9 @@ def any_folder(request):
 
 
 @pytest.fixture
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
+def frequent_merges(monkeypatch):
+    for table_type in (AppendTable, KeyedTable):
+        monkeypatch.setattr(table_type, "merge_every", 2)
 
 
 @pytest.fixture

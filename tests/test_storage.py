@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import publish
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, release, scratch_folder, temporarily
 from tallyhouse.sources.tables import SourceError, read_table, stream_table
 from tests.support import add_file, assert_same_rows, frame, rows_of, source_table
 
@@ -66,19 +66,41 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
-def test_an_append_table_takes_each_batch_once_and_prunes_partitions(spark, tmp_path):
+def test_released_and_temporary_tables_leave_no_files(spark):
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    with temporarily(spark.range(3)) as temporary:
+        paths = [table.inputFiles()[0] for table in (kept, released, temporary)]
+    release(released)
+    assert [Path(path.removeprefix("file://")).exists() for path in paths] == [True, False, False]
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(paths[0]))
+
+
+def test_an_append_table_takes_each_batch_once_and_in_order(spark, tmp_path):
     schema = "x int, part int"
-    table = AppendTable(spark, str(tmp_path), schema, partition_by=["part"])
+    table = AppendTable(spark, str(tmp_path), schema, laid_out_by="part")
     assert table.read().count() == 0
     table.append(frame(spark, [(1, 1), (2, None), (3, 2)], schema), 0)
     table.append(frame(spark, [(4, 1)], schema), 1)
     table.append(frame(spark, [(5, 1)], schema), 1)
+    with pytest.raises(ValueError, match="lacks the batches before"):
+        table.append(frame(spark, [(6, 1)], schema), 3)
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("x"), [(1,), (2,), (3,), (4,)])
-    near = frame(spark, [(0, None), (0, 1)], schema)
-    assert_same_rows(table.read(before=1, near=near), [(1, 1), (2, None)])
+    parts = frame(spark, [(None,), (1,)], "part int")
+    assert_same_rows(table.read(before=1, matching=parts), [(1, 1), (2, None)])
+
+
+def test_an_append_table_is_read_from_few_folders(spark, tmp_path, frequent_merges):
+    table = AppendTable(spark, str(tmp_path), "id bigint", laid_out_by="id")
+    for batch in range(11):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_same_rows(table.read(), spark.range(11))
+    assert_same_rows(table.read(before=7), spark.range(7))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), spark.range(11))
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, frequent_snapshots):
+def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, frequent_merges):
     schema = "key int, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     batches = [{1: 1, 2: 2, None: 3}, {1: None, 3: 4}, {None: 5, 9: None}, {1: 6}, {2: None}]
@@ -86,7 +108,8 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, f
     for number, changes in enumerate(batches):
         table.upsert(frame(spark, changes.items(), schema), number, F.col("value").isNull())
         states.append({k: v for k, v in (states[-1] | changes).items() if v is not None})
-    assert sorted(path.name for path in tmp_path.glob("snapshots/b*")) == ["batch=1", "batch=3"]
+    merged = sorted(path.parts[-2:] for path in tmp_path.glob("_merged/*/batch=*"))
+    assert merged == [("2", "batch=1"), ("2", "batch=3"), ("4", "batch=3")]
     for number, state in enumerate(states):
         assert_same_rows(table.read(before=number), list(state.items()))
     assert_same_rows(table.read(matching=frame(spark, [(None,), (2,)], "key int")), [(None, 5)])

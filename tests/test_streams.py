@@ -26,7 +26,7 @@ def at(hour, minute):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_and_a_replayed_batch(
-    spark, awkward_folder, tmp_path, stop_at_write, frequent_snapshots, name
+    spark, awkward_folder, tmp_path, stop_at_write, frequent_merges, name
 ):
     source, output = tmp_path / "in", tmp_path / "out"
     streamed = "advert_changes" if name == "stream_locality_stock" else "purchases"
