@@ -1,6 +1,6 @@
 """Least squares with one effect per stratum and one per calendar period."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.gram import gram_matrix
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import broadcast_bytes
+from tallyhouse.sources.scratch import materialize, temporarily
 
-# Over three centuries of months. The system of equations then takes 128 MiB.
-_MOST_PERIODS = 4096
+Product = Callable[[np.ndarray], np.ndarray]
+
+_ENTRY_BYTES = 24
+# The solver stops once its residual has shrunk to this share of the first.
+_TOLERANCE = 1e-13
 
 
 def period_effects(df: DataFrame, value: str, strata: Sequence[str], period: str) -> DataFrame:
     """Per `period`, a date, its `count_rows` and its `effect` relative to the earliest period.
 
     The effect is null where no chain of shared strata leads to the earliest period. Spark
-    eliminates the stratum effects, however many there are, by centring within each stratum.
-    What is left to solve directly is one equation per period.
+    eliminates the stratum effects, however many there are, by centring within each stratum. That
+    leaves one equation per period, which conjugate gradients solve with a few vectors of periods.
     """
     stratum, rows = Window.partitionBy(*strata), F.col("rows")
     stratum_rows = F.sum(rows).over(stratum)
@@ -37,29 +41,49 @@ def period_effects(df: DataFrame, value: str, strata: Sequence[str], period: str
     periods = cells.groupBy(period, "day").agg(
         F.sum(rows).alias("count_rows"), F.sum("excess").alias("excess")
     )
-    equations = periods.orderBy("day").limit(_MOST_PERIODS + 1).toArrow()
-    if equations.num_rows > _MOST_PERIODS:
-        raise ValueError(f"{period} has more than {_MOST_PERIODS} values; use a coarser period")
-    overlaps = gram_matrix(cells, F.struct(*strata), "day", "loading").toArrow()
-
-    days = equations["day"].to_numpy()
-    shared = np.zeros((len(days), len(days)))
-    left, right = (np.searchsorted(days, overlaps[end].to_numpy()) for end in ("left", "right"))
-    shared[left, right] = shared[right, left] = overlaps["product"].to_numpy()
-    effects = pa.array(_solve(shared, equations["excess"].to_numpy()), from_pandas=True)
+    days, excess = map(np.asarray, periods.select("day", "excess").toArrow().sort_by("day"))
+    overlaps = gram_matrix(cells, F.struct(*strata), "day", "loading")
+    with temporarily(overlaps.where(F.col("left") != F.col("right"))) as overlaps:
+        effects = pa.array(_solve(_product_with(overlaps, days), excess), from_pandas=True)
     solved = df.sparkSession.createDataFrame(pa.table({"day": days, "effect": effects}))
     return periods.join(solved, "day").select(period, "count_rows", "effect")
 
 
-def _solve(shared: np.ndarray, excess: np.ndarray) -> np.ndarray:
+def _product_with(overlaps: DataFrame, days: np.ndarray) -> Product:
+    """Multiplication by the symmetric matrix of overlaps: in memory if it is small, or by joins."""
+    spark, mirrored = overlaps.sparkSession, overlaps.select("right", "left", "product")
+    entries = overlaps.union(mirrored)
+    if entries.count() * _ENTRY_BYTES < broadcast_bytes(spark):
+        left, right, weights = map(np.asarray, entries.toArrow())
+        left, right = np.searchsorted(days, left), np.searchsorted(days, right)
+        return lambda vector: np.bincount(left, weights * vector[right], len(days))
+
+    def by_join(vector: np.ndarray) -> np.ndarray:
+        # The calendar bounds the vector.
+        factors = F.broadcast(spark.createDataFrame(pa.table({"right": days, "factor": vector})))
+        terms = entries.join(factors, "right").groupBy("left")
+        left, sums = map(np.asarray, terms.agg(F.sum(F.col("product") * F.col("factor"))).toArrow())
+        return np.bincount(np.searchsorted(days, left), sums, len(days))
+
+    return by_join
+
+
+def _solve(shared: Product, excess: np.ndarray) -> np.ndarray:
     """Solve the normal equations, a graph Laplacian, with the first period's effect held at 0."""
-    connected = frontier = np.arange(len(excess)) == 0
-    while frontier.any():
-        frontier = shared[frontier].any(axis=0) & ~connected
+    connected = frontier = is_first = np.arange(len(excess)) == 0
+    while frontier.any() and not connected.all():
+        frontier = (shared(frontier.astype(float)) > 0) & ~connected
         connected = connected | frontier
-    np.fill_diagonal(shared, 0.0)
-    laplacian = np.diag(shared.sum(axis=1)) - shared
-    free = np.flatnonzero(connected)[1:]
-    effects = np.where(connected, 0.0, np.nan)
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return effects
+    is_free = connected & ~is_first
+    degrees = np.where(is_free, shared(np.ones(len(excess))), 1.0)
+
+    effects, residual = np.zeros(len(excess)), excess * is_free
+    direction = residual / degrees
+    size = first_size = residual @ direction
+    while size > _TOLERANCE**2 * first_size:
+        change = (degrees * direction - shared(direction)) * is_free
+        step = size / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        size, earlier_size = residual @ (residual / degrees), size
+        direction = residual / degrees + size / earlier_size * direction
+    return np.where(connected, effects, np.nan)

@@ -168,6 +168,14 @@ def test_price_index_follows_chains_of_strata_and_no_further(spark, tmp_path):
     )
 
 
+def test_price_index_takes_any_number_of_months(spark, tmp_path):
+    months = [date(1700 + n // 12, 1 + n % 12, 1) for n in range(4200)]
+    # Each city links one month to the next, so the last is reached through all the others.
+    rows = [(city, month, 100 + n) for n, month in enumerate(months) for city in (n, n + 1)]
+    expected = [(month, 2, 100.0 + n) for n, month in enumerate(months)]
+    assert_same_rows(queries.mix_adjusted_price_index(spark, priced(tmp_path, rows)), expected)
+
+
 def test_the_sample_has_exact_sizes_and_resembles_all_flats(spark, any_folder):
     sample = rows_of(queries.listing_stratified_sample(spark, any_folder))
     flats = rows_of(sql(any_folder, "SELECT id, city_id, total_area FROM flats"))
