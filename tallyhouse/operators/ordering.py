@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ColumnOrName, tier_of
 from tallyhouse.functions.conditions import relabel
-from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.session import hot_group_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.session import hot_group_rows, shuffle_partitions
+from tallyhouse.sources.scratch import materialize, release
 
-# Any further group holds under a thousandth of the rows, and is sorted in one piece.
-_MOST_HOT_GROUPS = 1024
 # How many rows of a group that is just hot the detecting sample should see.
 _SAMPLED_PER_HOT_GROUP = 100
 
@@ -77,8 +75,10 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     This suits a large table of mostly small groups: it is shuffled once, and only the groups
     found to be hot are sliced. Columns sort ascending, nulls first.
     """
-    if hot_groups := _hot_groups(df, by):
-        return _in_sequence_with_slices(df, by, order, F.xxhash64(*by).isin(hot_groups))
+    hot_groups = materialize(_hot_groups(df, by))
+    if not hot_groups.isEmpty():
+        return _in_sequence_with_slices(df, by, order, broadcast_if_small(hot_groups))
+    release(hot_groups)
     group, key = Window.partitionBy(*by).orderBy(*order), F.struct(*order)
     return df.select(
         *df.columns,
@@ -89,16 +89,17 @@ def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def _in_sequence_with_slices(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], is_hot: Column
+    df: DataFrame, by: Sequence[str], order: Sequence[str], hot_groups: DataFrame
 ) -> DataFrame:
+    is_listed = F.xxhash64(*by) == F.col("_hot_key")
     # The input partition breaks ties, so that even identical rows spread over slices.
-    hot = df.where(is_hot).withColumn("_origin", F.spark_partition_id())
+    hot = df.withColumn("_origin", F.spark_partition_id()).join(hot_groups, is_listed, "left_semi")
     # A fixed number of slices: copies compress so well that Spark would put them all in one.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(df.sparkSession)
     hot = _as_slices(hot.repartitionByRange(tasks, *by, *order, "_origin").drop("_origin"))
     slices, key = Window.partitionBy(*by).orderBy("_slice"), F.struct(*order)
     # At most one row per slice plus one per hot group.
-    carried = (
+    carried = materialize(
         hot.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_rows"), F.min(key).alias("_first"), F.max(key).alias("_last"))
         .select(
@@ -109,8 +110,9 @@ def _in_sequence_with_slices(
             F.lead("_first").over(slices).alias("_following"),
         )
     )
-    hot = join_null_safe(hot, F.broadcast(carried), [*by, "_slice"])
-    cold = df.where(~is_hot).withColumn("_slice", F.pmod(F.hash(*by), F.lit(tasks)))
+    hot = join_null_safe(hot, broadcast_if_small(carried), [*by, "_slice"])
+    cold = df.join(hot_groups, is_listed, "left_anti")
+    cold = cold.withColumn("_slice", F.pmod(F.hash(*by), F.lit(tasks)))
     rows = hot.unionByName(cold, allowMissingColumns=True).repartitionById(tasks, "_slice")
     own_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     return rows.select(
@@ -146,10 +148,10 @@ def _carried_sums(
     )
 
 
-def _hot_groups(df: DataFrame, by: Sequence[str]) -> list[int]:
+def _hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Key hashes of the groups that a sample shows to be hot. A miss costs only speed."""
     limit = hot_group_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / limit)
-    sizes = df.select(*by).sample(fraction, seed=1).groupBy(F.xxhash64(*by).alias("key")).count()
-    hot = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    return [row.key for row in hot.take(_MOST_HOT_GROUPS)]
+    sampled = df.select(F.xxhash64(*by).alias("_hot_key")).sample(fraction, seed=1)
+    sizes = sampled.groupBy("_hot_key").count()
+    return sizes.where(F.col("count") >= limit * fraction).select("_hot_key")

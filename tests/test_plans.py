@@ -9,7 +9,7 @@ from tallyhouse.catalog import queries
 from tallyhouse.housing.listings import listing_facts
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import in_sequence, ranked
-from tallyhouse.session import settings
+from tallyhouse.session import BROADCAST_BYTES, settings
 from tallyhouse.sources.tables import read_table
 
 
@@ -60,7 +60,8 @@ def test_outlier_limits_reach_the_scan_of_flats(spark, sample_folder, name):
 
 @pytest.mark.parametrize("lookup_rows, broadcast", [(100, True), (2_000_000, False)])
 def test_a_lookup_is_broadcast_only_if_small(spark, as_if_large, lookup_rows, broadcast):
-    joined = spark.range(10).join(broadcast_if_small(spark.range(lookup_rows)), "id")
+    with settings(spark, {BROADCAST_BYTES: str(8 << 20)}):
+        joined = spark.range(10).join(broadcast_if_small(spark.range(lookup_rows)), "id")
     assert ("BroadcastHashJoin" in executed_plan(spark, joined)) == broadcast
 
 
@@ -88,3 +89,13 @@ def test_no_task_gets_the_whole_of_a_hot_group(spark, as_if_large, number):
     tasks = number(rows).select("position", F.spark_partition_id().alias("task")).toArrow()
     assert tasks.to_pandas().position.max() == 18_000
     assert tasks.to_pandas().task.value_counts().max() < 6_000
+
+
+def test_any_number_of_hot_groups_is_sliced(spark, as_if_large):
+    # Unless they are sliced, all of these groups hash to one task.
+    keys = spark.range(10_000).where(F.pmod(F.hash("id"), F.lit(5)) == 0)
+    rows = keys.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(15))))
+    numbered = in_sequence(rows, ["id"], ["turn"]).withColumn("task", F.spark_partition_id())
+    numbered = numbered.select("turn", "position", "task").toArrow().to_pandas()
+    assert keys.count() > 1_900 and (numbered.turn == numbered.position).all()
+    assert numbered.task.value_counts(normalize=True).max() < 0.3
