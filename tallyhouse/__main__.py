@@ -7,6 +7,7 @@ from dataclasses import asdict
 from datetime import date
 
 from tallyhouse import catalog
+from tallyhouse.functions.conditions import Range
 from tallyhouse.housing.listings import DEFAULT_MARKET, Market
 from tallyhouse.session import start_session
 from tallyhouse.sources.files import publish
@@ -37,12 +38,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--master", help="Spark master, if the environment does not set one")
     market = run.add_argument_group("housing market")
     for name, default in asdict(DEFAULT_MARKET).items():
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
         option = f"--{name.replace('_', '-')}"
-        market.add_argument(option, type=parse, default=default, help="default: %(default)s")
+        if name == "sales_periods":
+            market.add_argument(
+                option, type=_periods, default=default, help="such as fast:0:30,slow:30"
+            )
+        else:
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            market.add_argument(option, type=parse, default=default, help="default: %(default)s")
     return parser
 
 
+def _periods(text: str) -> tuple[Range, ...]:
+    periods = (period.split(":") for period in text.split(","))
+    return tuple(Range(label, *map(float, days)) for label, *days in periods)
+
+
 def _listing() -> str:
     lines = []
     for subject in catalog.SUBJECTS:

@@ -7,6 +7,7 @@ A *listing* is a flat together with its advertisement. It is *closed* once it ha
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from tallyhouse.functions.dates import whole_days
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.trimming import Limit, inside, percentile_bounds
 
+# Time on market in days. Durations in between, such as 0 or 30.5, belong to no period.
+FIRST_MONTH = Range("up_to_1m", 1, 30)
+SALES_PERIODS = (
+    FIRST_MONTH,
+    Range("1_to_3m", 31, 90),
+    Range("3_to_6m", 91, 180),
+    Range("over_6m", 180),
+)
+
 
 @dataclass(frozen=True)
 class Market:
@@ -29,35 +39,35 @@ class Market:
     last_day: date = date(2018, 12, 31)
     # Smaller localities are too noisy to report on.
     min_listings: int = 20
+    # The percentiles, over all flats, at which a flat becomes an outlier.
+    upper_percentile: float = 0.99
+    lower_percentile: float = 0.01
+    # A duration belongs to the first period that holds it.
+    sales_periods: tuple[Range, ...] = SALES_PERIODS
+    metro_label: str = "metro"
+    province_label: str = "province"
 
     def posted_in_whole_years(self) -> Column:
         return F.col("first_day_exposition").between(self.first_day, self.last_day)
 
+    def outlier_limits(self) -> dict[str, Limit]:
+        return {
+            "total_area_limit": Limit("total_area", self.upper_percentile),
+            "rooms_limit": Limit("rooms", self.upper_percentile),
+            "balcony_limit": Limit("balcony", self.upper_percentile),
+            "ceiling_height_limit_h": Limit("ceiling_height", self.upper_percentile),
+            "ceiling_height_limit_l": Limit("ceiling_height", self.lower_percentile, upper=False),
+        }
 
-DEFAULT_MARKET = Market()
-
-# Time on market in days. Durations in between, such as 0 or 30.5, belong to no period.
-FIRST_MONTH = Range("up_to_1m", 1, 30)
-SALES_PERIODS = (
-    FIRST_MONTH,
-    Range("1_to_3m", 31, 90),
-    Range("3_to_6m", 91, 180),
-    Range("over_6m", 180),
-)
 
-# The percentiles, over all flats, at which a flat becomes an outlier.
-OUTLIER_LIMITS = {
-    "total_area_limit": Limit("total_area", 0.99),
-    "rooms_limit": Limit("rooms", 0.99),
-    "balcony_limit": Limit("balcony", 0.99),
-    "ceiling_height_limit_h": Limit("ceiling_height", 0.99),
-    "ceiling_height_limit_l": Limit("ceiling_height", 0.01, upper=False),
-}
+DEFAULT_MARKET = Market()
+OUTLIER_LIMITS = DEFAULT_MARKET.outlier_limits()
 
 
-def outlier_bounds(flats: DataFrame) -> dict[Limit, float | None]:
-    """The exact values of the outlier limits."""
-    return percentile_bounds(flats, list(OUTLIER_LIMITS.values()))
+def outlier_bounds(flats: DataFrame, *markets: Market) -> dict[Limit, float | None]:
+    """The exact values of the outlier limits of the markets, or of the default one."""
+    limits = (market.outlier_limits().values() for market in markets or [DEFAULT_MARKET])
+    return percentile_bounds(flats, list(dict.fromkeys(chain(*limits))))
 
 
 def is_typical(bounds: Mapping[Limit, float | None]) -> Column:
@@ -65,18 +75,27 @@ def is_typical(bounds: Mapping[Limit, float | None]) -> Column:
     return filled("total_area") & inside(bounds)
 
 
-def typical_flats(flats: DataFrame) -> DataFrame:
-    """The flats that are not outliers."""
-    return flats.where(is_typical(outlier_bounds(flats)))
+def typical_flats(
+    flats: DataFrame,
+    market: Market = DEFAULT_MARKET,
+    bounds: Mapping[Limit, float | None] | None = None,
+) -> DataFrame:
+    """The flats that are not outliers. Passing known `outlier_bounds` saves the passes for them."""
+    bounds = bounds or outlier_bounds(flats, market)
+    own = {limit: bounds[limit] for limit in market.outlier_limits().values()}
+    return flats.where(is_typical(own))
 
 
 def with_region(flats: DataFrame, city: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Add the `city` name and the `region`. Unknown cities count as province."""
-    region = F.when(F.col("city") == market.metro_city, "metro").otherwise("province")
+    is_metro = F.col("city") == market.metro_city
+    region = F.when(is_metro, market.metro_label).otherwise(market.province_label)
     return flats.join(broadcast_if_small(city), "city_id", "left").withColumn("region", region)
 
 
-def listings(flats: DataFrame, advertisement: DataFrame, *required: str) -> DataFrame:
+def listings(
+    flats: DataFrame, advertisement: DataFrame, *required: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
     """Advertised flats with `cost_per_square_meter`, `removed_on` and `sales_period`.
 
     Only those with a value in each of the `required` columns are returned.
@@ -84,7 +103,7 @@ def listings(flats: DataFrame, advertisement: DataFrame, *required: str) -> Data
     derived = {
         "cost_per_square_meter": ratio("last_price", "total_area"),
         "removed_on": F.date_add("first_day_exposition", whole_days("days_exposition")),
-        "sales_period": bucket_by_ranges("days_exposition", SALES_PERIODS),
+        "sales_period": bucket_by_ranges("days_exposition", market.sales_periods),
     }
     return flats.join(advertisement, "id").where(filled(*required)).withColumns(derived)
 
@@ -107,15 +126,16 @@ def listing_facts(
     city: DataFrame | None = None,
     settlement_type: DataFrame | None = None,
     market: Market = DEFAULT_MARKET,
+    bounds: Mapping[Limit, float | None] | None = None,
 ) -> DataFrame:
-    """The `listings` of typical flats, with the names from whichever lookup tables are given."""
-    flats = typical_flats(flats)
+    """The `listings` of `typical_flats`, with the names from whichever lookup tables are given."""
+    flats = typical_flats(flats, market, bounds)
     if city is not None:
         flats = with_region(flats, city, market)
     if settlement_type is not None:
         names = settlement_type.select("type_id", F.col("type").alias("settlement_type"))
         flats = flats.join(broadcast_if_small(names), "type_id", "left")
-    return listings(flats, advertisement)
+    return listings(flats, advertisement, market=market)
 
 
 def in_towns(facts: DataFrame, market: Market, *required: str) -> DataFrame:

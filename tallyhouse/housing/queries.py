@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.housing import matching, prices, relistings, reports, speed, stock, supply
+from tallyhouse.housing import (
+    matching,
+    prices,
+    relistings,
+    reports,
+    significance,
+    speed,
+    stock,
+    supply,
+)
 from tallyhouse.housing.listings import DEFAULT_MARKET, Market, listing_facts, typical_flats
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -104,6 +113,21 @@ def duration_drivers(
     return speed.duration_drivers(_facts(spark, folder, market, "city", "settlement_type"), market)
 
 
+def region_distribution_gap(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Whether and where each trait is distributed differently in the two regions."""
+    facts = _facts(spark, folder, market, "city", "settlement_type")
+    return significance.region_distribution_gap(facts, market)
+
+
+def locality_speed_confidence(
+    spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """How certain each locality's mean time on market is, and its lead over the busiest."""
+    return significance.locality_speed_confidence(_facts(spark, folder, market, "city"), market)
+
+
 def market_segment_search(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of traits with the largest surplus of sales within a month."""
     return speed.market_segment_search(*_sources(spark, folder))

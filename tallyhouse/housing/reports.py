@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import named, report_total
 from tallyhouse.functions.arithmetic import ratio, rounded_ratio
 from tallyhouse.functions.conditions import bucket_by_ranges, filled, relabel
-from tallyhouse.housing.listings import DEFAULT_MARKET, SALES_PERIODS, Market, in_towns
+from tallyhouse.housing.listings import DEFAULT_MARKET, Market, in_towns
 from tallyhouse.operators.reshaping import stack
 from tallyhouse.operators.summaries import seasonal_profile
 
@@ -27,7 +27,7 @@ def listing_duration_profile(facts: DataFrame, market: Market = DEFAULT_MARKET)
     Every share is the group's part of the total over all groups, not a rate within the group.
     Durations that fit no period form a last group, which has no modal room count.
     """
-    places = {period.label: place for place, period in enumerate(SALES_PERIODS)}
+    places = {period.label: place for place, period in enumerate(market.sales_periods)}
     groups = (
         in_towns(facts, market, "days_exposition")
         .groupBy("sales_period", "region")
@@ -109,7 +109,7 @@ def locality_market(facts: DataFrame, market: Market = DEFAULT_MARKET) -> DataFr
             *_typical_flat(),
             *(_share_of_all(flag).alias(f"share_{flag}") for flag in _FLAGS),
             F.round("mean_days", 2).alias("avg_days_exposition"),
-            bucket_by_ranges("mean_days", SALES_PERIODS, default="on_sale").alias("sales_period"),
+            bucket_by_ranges("mean_days", market.sales_periods, "on_sale").alias("sales_period"),
         )
         .where(F.col("count_advert") >= market.min_listings)
         .orderBy(F.desc("count_advert"), "city")

@@ -153,6 +153,11 @@ def per_entity_averages(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.monthly_buyer_averages(*read_tables(spark, folder, "purchases", "players"))
 
 
+def monthly_spend_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in spend, split by new, returning, staying and lapsed buyers."""
+    return timeline.monthly_spend_bridge(read_table(spark, folder, "purchases"))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention and spend of buyers by the month of their first purchase."""
     return timeline.cohort_retention(read_table(spark, folder, "purchases"))

@@ -15,6 +15,9 @@ from tallyhouse.functions.dates import days_between, month_index, start_of
 from tallyhouse.monetisation.purchases import paid
 from tallyhouse.operators import summaries
 from tallyhouse.operators.ordering import in_sequence
+from tallyhouse.sources.scratch import materialize
+
+MOVEMENTS = ("new", "returned", "grew", "shrank", "steady", "lapsed")
 
 
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
@@ -82,6 +85,50 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     )
 
 
+def monthly_spend_bridge(purchases: DataFrame) -> DataFrame:
+    """For every month from the first to the last, what each of the `MOVEMENTS` did to spend.
+
+    A buyer's month is compared with the calendar month before: they are `new`, have `returned`
+    after a gap or `lapsed`, or else `grew`, `shrank` or are `steady`. A month's `spend_change`
+    values add up to its change in total spend.
+    """
+    own, month, spend = Window.partitionBy("id").orderBy("month"), F.col("month"), F.col("sum_buy")
+    last_active, next_month = F.lag(month).over(own), F.add_months(month, 1)
+    before = F.when(last_active == F.add_months(month, -1), F.lag(spend).over(own))
+    movement = (
+        F.when(last_active.isNull(), "new")
+        .when(before.isNull(), "returned")
+        .when(spend > before, "grew")
+        .when(spend < before, "shrank")
+        .otherwise("steady")
+    )
+    moves = materialize(
+        _buyer_periods(purchases, "month")
+        .withColumns(
+            {
+                "movement": movement,
+                "change": spend - F.coalesce(before, F.lit(0)),
+                "lapses": ~F.lead(month).over(own).eqNullSafe(next_month),
+            }
+        )
+        .groupBy(month, "movement", "lapses")
+        .agg(F.count("*").alias("buyers"), *(F.sum(c).alias(c) for c in ("sum_buy", "change")))
+    )
+    lapsed = moves.where("lapses").select(next_month, F.lit("lapsed"), "buyers", F.lit(0), -spend)
+    months = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    return (
+        moves.select(F.explode(months).alias("month"))
+        .withColumn("movement", F.explode(F.lit(list(MOVEMENTS))))
+        .join(moves.drop("lapses").union(lapsed), ["month", "movement"], "left")
+        .groupBy(month.alias("month_start"), "movement")
+        .agg(
+            sum_or_zero("buyers").alias("buyers"),
+            sum_or_zero(spend).cast("double").alias("sum_buy"),
+            sum_or_zero("change").cast("double").alias("spend_change"),
+        )
+    )
+
+
 def rolling_active_buyers(purchases: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For every day, the exact distinct buyers of the last `spans` days, new buyers and spend.
 

@@ -8,10 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.housing.listings import DEFAULT_MARKET, Market
+from tallyhouse.monetisation.cube import purchase_cube
 from tallyhouse.monetisation.estimates import buyer_rollup, daily_buyer_sketches
 from tallyhouse.plans import audit, ledger, report_runs
 from tallyhouse.plans.adverts import AdvertTable, price_history
 from tallyhouse.plans.buyer_totals import BuyerTotals
+from tallyhouse.plans.catalog_run import run_catalog_reports
+from tallyhouse.plans.scenarios import run_housing_scenarios, usual_scenarios
 from tallyhouse.sources.files import publish
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, read_tables
@@ -34,6 +37,32 @@ def housing_report_run(
     return report_runs.run_housing_reports(spark, folder, output or scratch_path(spark), market)
 
 
+def housing_scenario_run(
+    spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Store the housing reports under usual, strict and wide assumptions, side by side."""
+    output = f"{output or scratch_path(spark)}/scenarios"
+    return run_housing_scenarios(spark, folder, output, usual_scenarios(market))
+
+
+def catalog_report_run(
+    spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Publish all eleven reports in the catalog, as `tallyhouse_reports.<report>`."""
+    views = {}
+    for name, table in _report_sources(spark, folder).items():
+        views[name] = f"tallyhouse_{name}"
+        table.createOrReplaceTempView(views[name])
+    location = f"{output or scratch_path(spark)}/tallyhouse_reports"
+    return run_catalog_reports(spark, views, "tallyhouse_reports", location, market)
+
+
+def purchase_cube_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store purchases, spend and buyers for every slice by month, race, payer flag and item."""
+    cube = purchase_cube(*read_tables(spark, folder, "purchases", "players"))
+    return publish(cube, output or scratch_path(spark), "purchase_cube", ["grouped_by"])
+
+
 def listing_facts_build(
     spark: SparkSession, folder: str, output: str | None = None, market: Market = DEFAULT_MARKET
 ) -> DataFrame:

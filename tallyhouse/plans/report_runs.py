@@ -15,15 +15,32 @@ from tallyhouse.sources.files import publish
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
 
+Reports = Mapping[str, Callable[[], DataFrame]]
+
 GAME_TABLES = ("players", "race", "purchases", "item_catalog")
 HOUSING_TABLES = ("flats", "advertisement", "city", "settlement_type")
 
 
 def run_monetisation_reports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Store the eight game reports under their names, and return each one's stored row count."""
-    players, race, purchases, item_catalog = read_tables(spark, folder, *GAME_TABLES)
+    reports = game_reports(*read_tables(spark, folder, *GAME_TABLES))
+    return _row_counts(publish_reports(spark, reports, output))
+
+
+def run_housing_reports(
+    spark: SparkSession, folder: str, output: str, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Store the three housing reports under their names, and return each one's stored row count."""
+    facts = listing_facts(*read_tables(spark, folder, *HOUSING_TABLES), market)
+    return _row_counts(publish_reports(spark, housing_reports(facts, market), output))
+
+
+def game_reports(
+    players: DataFrame, race: DataFrame, purchases: DataFrame, item_catalog: DataFrame
+) -> Reports:
+    """The eight game reports, ready to be built. Buyers are totalled once for all of them."""
     buyers = materialize(buyer_totals(paid(purchases)))
-    reports = {
+    return {
         "payer_share": partial(game.payer_share, players),
         "payer_share_by_segment": partial(game.payer_share_by_segment, players, race),
         "purchase_amount_stats": partial(game.purchase_amount_stats, purchases),
@@ -33,25 +50,23 @@ def run_monetisation_reports(spark: SparkSession, folder: str, output: str) -> D
         "segment_activity": partial(game.segment_activity, players, buyers, race),
         "purchase_frequency": partial(game.purchase_frequency, players, buyers),
     }
-    return _publish_reports(spark, reports, output)
 
 
-def run_housing_reports(
-    spark: SparkSession, folder: str, output: str, market: Market = DEFAULT_MARKET
-) -> DataFrame:
-    """Store the three housing reports under their names, and return each one's stored row count.
-
-    Outliers are removed and the tables joined once for all three.
-    """
-    facts = listing_facts(*read_tables(spark, folder, *HOUSING_TABLES), market)
+def housing_reports(facts: DataFrame, market: Market) -> Reports:
+    """The three housing reports, ready to be built. The facts are computed once for all three."""
     unused = ("id", "city_id", "type_id", "ceiling_height", "floor", "last_price")
     facts = materialize(facts.drop(*unused))
-    reports = {
+    return {
         "listing_duration_profile": partial(housing.listing_duration_profile, facts, market),
         "listing_seasonality": partial(housing.listing_seasonality, facts, market),
         "locality_market": partial(housing.locality_market, facts, market),
     }
-    return _publish_reports(spark, reports, output)
+
+
+def publish_reports(spark: SparkSession, reports: Reports, output: str) -> dict[str, DataFrame]:
+    """Build and store the reports side by side, and return them as read back."""
+    stored = side_by_side(spark, lambda name: publish(reports[name](), output, name), list(reports))
+    return dict(zip(reports, stored))
 
 
 def build_listing_facts(
@@ -72,11 +87,9 @@ def build_listing_facts(
     return publish(facts, output, "listing_facts", ["posting_year"]).drop("posting_year")
 
 
-def _publish_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
-) -> DataFrame:
-    def store(name: str) -> DataFrame:
-        stored = publish(reports[name](), output, name)
-        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-
-    return reduce(DataFrame.union, side_by_side(spark, store, list(reports)))
+def _row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
+    counts = (
+        report.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name, report in stored.items()
+    )
+    return reduce(DataFrame.union, counts)

@@ -1,9 +1,13 @@
 """The standing reports on made-up tables small enough to work out by hand."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.__main__ import main
 from tallyhouse.catalog import queries
+from tallyhouse.functions.conditions import Range
 from tallyhouse.housing import reports as housing
 from tallyhouse.housing.listings import Market, listing_facts
 from tallyhouse.monetisation import reports as game
@@ -122,6 +126,21 @@ def test_duration_profile_runs_from_fast_to_slow(facts):
     ]
 
 
+def test_a_market_sets_its_own_percentiles_periods_and_labels(spark, folder):
+    # The area limit falls from 200 to 60, and the room limit from 9 to 2.
+    market = replace(
+        MARKET,
+        upper_percentile=0.86,
+        sales_periods=(Range("quick", 0, 30), Range("slow", 30)),
+        metro_label="inner",
+        province_label="outer",
+    )
+    flats, *others = read_tables(spark, folder, *HOUSING_TABLES)
+    flats = flats.withColumn("ceiling_height", F.lit(None).cast("double"))
+    profile = housing.listing_duration_profile(listing_facts(flats, *others, market), market)
+    assert [row[:3] for row in rows_of(profile)] == [("quick", "inner", 2)]
+
+
 def test_seasonality_keeps_months_found_on_one_side_only(facts):
     absent = (None,) * 7
     assert rows_of(housing.listing_seasonality(facts, MARKET)) == [

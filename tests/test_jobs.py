@@ -3,8 +3,10 @@
 import inspect
 import random
 from datetime import datetime
+from functools import partial
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.catalog import queries
 from tallyhouse.plans import queries as jobs
 from tallyhouse.plans.adverts import AdvertTable
 from tallyhouse.plans.buyer_totals import BuyerTotals
+from tallyhouse.plans.catalog_run import run_catalog_reports
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import SourceError, read_table, read_tables
@@ -57,6 +60,80 @@ def test_a_missing_column_stops_a_run_before_any_write(
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("place", [0, 1, 2])
+@pytest.mark.parametrize(
+    "columns, message",
+    [
+        ("* EXCLUDE (id)", "lacks column id"),
+        ("* REPLACE (id::DOUBLE AS id)", "has column id as double"),
+    ],
+)
+def test_a_fault_in_any_one_file_stops_a_job(
+    spark, awkward_folder, tmp_path, place, columns, message
+):
+    for name in SCHEMAS:
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(3) if name in ("purchases", "flats") else [None]:
+            rows = sql(awkward_folder, f"SELECT {columns if part == place else '*'} FROM {name}")
+            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"part {part}.parquet")
+    output = tmp_path / "out"
+    for run, table in (
+        (partial(jobs.monetisation_report_run, output=str(output)), "purchases"),
+        (partial(jobs.housing_report_run, output=str(output)), "flats"),
+        (jobs.source_table_profile, "purchases"),
+    ):
+        with pytest.raises(SourceError, match=f"table {table} {message}"):
+            run(spark, str(tmp_path))
+    assert not output.exists()
+
+
+def test_a_catalog_run_equals_the_folder_runs_also_after_a_stop(
+    spark, awkward_folder, tmp_path, stop_at_write
+):
+    sources = {name: f"view_of_{name}" for name in SCHEMAS} | {"race": "default.races_as_orc"}
+    for name in SCHEMAS.keys() - {"race"}:
+        read_table(spark, awkward_folder, name).createOrReplaceTempView(sources[name])
+    with pytest.raises(SourceError, match="race is missing"):
+        run_catalog_reports(spark, sources, "published")
+    read_table(spark, awkward_folder, "race").write.saveAsTable(
+        sources["race"], "orc", path=str(tmp_path)
+    )
+    with pytest.raises(SourceError, match="city lacks column city_id"):
+        run_catalog_reports(spark, sources | {"city": sources["race"]}, "published")
+    assert not spark.catalog.databaseExists("published")
+
+    stop_at_write(4, stored=False)
+    with pytest.raises(OSError, match="stopped"):
+        run_catalog_reports(spark, sources, "published")
+    totals, expected = run_catalog_reports(spark, sources, "published"), []
+    reports = [table.name for table in spark.catalog.listTables("published") if table.namespace]
+    assert len(reports) == 11
+    for name in reports:
+        assert_matches_definition(spark.table(f"published.{name}"), name, awkward_folder)
+        report = sql(awkward_folder, DEFINITIONS[name])
+        for column, values in zip(report.column_names, report.columns):
+            numbers = [] if values.type == "string" else values.drop_null().to_pylist()
+            total = float(sum(numbers)) if numbers else None
+            expected.append((name, column, len(values), values.null_count, total))
+    assert_same_rows(totals, expected)
+
+
+def test_scenarios_store_their_own_reports(spark, sample_folder, tmp_path):
+    overview = jobs.housing_scenario_run(spark, sample_folder, str(tmp_path)).toPandas()
+    limits = {"standard": ("0.99", "0.01"), "strict": ("0.95", "0.05"), "wide": ("0.999", "0.001")}
+    for (scenario, name), rows in overview.groupby(["scenario", "report"]):
+        stored = spark.read.parquet(str(tmp_path / "scenarios" / scenario / name))
+        assert len(rows) == stored.count()
+        if scenario != "wide" or name == "listing_seasonality":
+            upper, lower = limits[scenario]
+            text = DEFINITIONS[name].replace("0.99)", f"{upper})").replace("0.01)", f"{lower})")
+            assert_same_rows(stored, sql(sample_folder, text))
+    wide = overview[overview.scenario == "wide"]
+    assert set(wide.region.dropna()) == {"capital", "outskirts"}
+    assert set(wide.sales_period.dropna()) == {"quarter", "year", "longer"}
+    assert sorted(wide.number_month.dropna()) == list(range(1, 13))
+
+
 def test_listing_facts_are_divided_by_year_and_replaced_whole(
     spark, awkward_folder, sample_folder, tmp_path
 ):
@@ -85,7 +162,8 @@ def test_the_books_hold_every_row_once_and_the_ledger_the_first_copies(
 def test_buyer_totals_resume_at_the_first_unapplied_batch(
     spark, awkward_folder, tmp_path, stop_at_write
 ):
-    stop_at_write(2, stored=False)
+    # The plan and the first batch are stored, the second batch is not.
+    stop_at_write(3, stored=False)
     with pytest.raises(OSError, match="stopped"):
         jobs.buyer_totals_refresh(spark, awkward_folder, str(tmp_path))
     assert BuyerTotals(spark, str(tmp_path / "buyer_totals")).loaded_through().year == 2022
@@ -101,10 +179,19 @@ def test_buyer_totals_need_only_the_new_loads(spark, awkward_folder, tmp_path):
     totals = BuyerTotals(spark, str(tmp_path / "out"))
     for name, loads in (("old", is_old), ("new", ~is_old)):
         add_file(tmp_path / name, "purchases", purchases.filter(loads))
-        totals.refresh(read_table(spark, str(tmp_path / name), "purchases"))
+        totals.refresh(str(tmp_path / name))
     assert_matches_definition(totals.read(), "buyer_totals_refresh", awkward_folder)
 
 
+def test_buyer_totals_take_split_and_out_of_order_loads(spark, awkward_folder, tmp_path):
+    purchases = sql(awkward_folder, "FROM purchases ORDER BY loaded_at DESC")
+    source, output, half = tmp_path / "in box", str(tmp_path / "out"), len(purchases) // 2
+    for rows in (range(0, half, 2), range(1, half, 2), range(half, len(purchases))):
+        add_file(source, "purchases", purchases.take(list(rows)))
+        totals = jobs.buyer_totals_refresh(spark, str(source), output)
+        assert_matches_definition(totals, "buyer_totals_refresh", source)
+
+
 def test_changes_may_come_in_any_order_and_twice(spark, awkward_folder, tmp_path):
     start, changes = read_tables(spark, awkward_folder, "advertisement", "advert_changes")
     adverts = AdvertTable(spark, str(tmp_path))
@@ -112,6 +199,7 @@ def test_changes_may_come_in_any_order_and_twice(spark, awkward_folder, tmp_path
     for part in random.Random(6).sample([0, 1, 2, 1], 4):
         adverts.merge(changes.where(F.pmod("change_id", F.lit(3)) == part))
     assert_matches_definition(adverts.read(), "advert_upsert", awkward_folder)
+    assert len(list(tmp_path.glob("changes/batch=*"))) == 1 + 3
 
 
 def test_a_stopped_upsert_is_completed_by_the_next(spark, awkward_folder, tmp_path, stop_at_write):

@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.bootstrap import redrawn_means
+from tallyhouse.operators.components import connected_components, local_stars
 from tallyhouse.operators.gram import gram_matrix
-from tallyhouse.operators.joins import possible_matches
+from tallyhouse.operators.joins import rows_matching
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.ordering import in_sequence, quantile_segments, running_totals
 from tallyhouse.operators.quantiles import distribution, median, percentile
@@ -107,11 +108,31 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, as_if_large):
     assert_same_rows(result, list(expected.items()))
 
 
-def test_possible_matches_keep_every_match_and_little_else(spark):
-    rows = spark.range(-50_000, 50_000).withColumn("part", F.col("id") % 3)
-    wanted = rows.where(F.col("id") % 10 == 0)
-    kept = set(rows_of(possible_matches(rows, wanted, ["part", "id"])))
-    assert kept >= set(rows_of(wanted)) and len(kept) < 10_100
+@pytest.mark.parametrize("spread", [1, 10**15])
+def test_thinning_along_a_column_keeps_exactly_the_matches(spark, spread):
+    values = [None, *(2**62 - n * spread for n in range(3000))]
+    wanted = [(value,) for value in random.Random(9).sample(values, 150) + [None]]
+    rows = frame(spark, [(value,) for value in values], "key bigint")
+    matches = rows_matching(rows, frame(spark, wanted, "key bigint"), along="key")
+    assert_same_rows(matches, list(set(wanted)))
+
+
+def test_local_stars_connect_the_same_nodes():
+    links = np.random.default_rng(10).integers(0, 300, (200, 2))
+    smallest = components_of(range(300), links.tolist())
+    assert dict(local_stars(links).tolist()) == {n: low for n, low in smallest.items() if n != low}
+
+
+def test_a_group_is_redrawn_alike_in_any_number_of_parts(spark, as_if_large):
+    rows = [("a", float(value), 1 + value % 3) for value in range(40)]
+    values = np.repeat([row[1] for row in rows], [row[2] for row in rows])
+    histogram = frame(spark, rows, "key string, x double, frequency bigint")
+    for values_per_part in (3, 100):
+        means = redrawn_means(histogram, "key", "x", 400, values_per_part)
+        centre, spread = means.agg(F.avg("mean"), F.stddev("mean")).first()
+        assert centre == pytest.approx(values.mean(), abs=0.25)
+        assert spread == pytest.approx(values.std() / len(values) ** 0.5, rel=0.15)
+    assert_same_rows(redrawn_means(histogram.repartition(3), "key", "x", 400, 100), means)
 
 
 def test_neighbours_are_exact_at_very_different_densities(spark, as_if_large):
