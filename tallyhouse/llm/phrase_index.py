@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, key_columns, store, whole_text
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, is_small, join_null_safe
 from tallyhouse.sources.scratch import release
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -98,10 +98,11 @@ class PhraseIndex:
         probes = candidates.join(broadcast_if_small(due), "phrase_id")
         probes = probes.withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
         probes = store(probes)
-        wanted_terms = store(probes.select("term").distinct())
-        wanted_texts = store(probes.select("version").distinct())
-        postings = self.postings.join(broadcast_if_small(wanted_texts), "version", "left_semi")
-        postings = postings.join(broadcast_if_small(wanted_terms), "term", "left_semi")
+        wanted = [store(probes.select(name).distinct()) for name in ("version", "term")]
+        postings = self.postings
+        # These joins only thin the postings before their shuffle, so none is worth one of its own.
+        for values in filter(is_small, wanted):
+            postings = postings.join(F.broadcast(values), values.columns, "left_semi")
         confirmed = (
             join_null_safe(probes.hint("merge"), postings, [*KEY, "position", "term"], "left_semi")
             .groupBy(*_CANDIDATE, "length", "needed")
@@ -111,7 +112,7 @@ class PhraseIndex:
         )
         complete = candidates.where(F.col("length") <= _STEP_ENDS[step - 1]).distinct()
         survivors = store(confirmed.union(complete))
-        release(probes, wanted_terms, wanted_texts)
+        release(probes, *wanted)
         return survivors
 
 
