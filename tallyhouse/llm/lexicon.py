@@ -48,9 +48,8 @@ class Words(NamedTuple):
         hashes, heads = read.span_hashes(starts, ends), read.octets()[starts]
         return cls(read.text_at(starts), hashes, heads, ends - starts, is_disguised)
 
-    def terms(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        """For whole words and each size of stem: the words that have one, and its hash."""
-        yield np.arange(len(self.doc)), self.hashes
+    def stems(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """For each size of stem: the words that have one, and its hash."""
         for size in _STEM_BYTES:
             long_enough = np.flatnonzero(self.lengths >= size)
             yield long_enough, scramble(first_bytes(self.heads[long_enough], size))
@@ -120,7 +119,7 @@ class TermCounts:
 def _distinct_terms(texts: pa.Array, per_word: bool) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     """Blocks of a text's number and a term's hash: once per text, or per different word of it."""
     words = Words.of(texts)
-    for word, hashes in words.terms():
+    for word, hashes in [(np.arange(len(words.doc)), words.hashes), *words.stems()]:
         doc, counted = words.doc[word], words.hashes[word] if per_word else hashes
         _, firsts = np.unique(counted + doc.astype(np.uint64), return_index=True)
         yield doc[firsts], hashes[firsts]

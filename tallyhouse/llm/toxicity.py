@@ -90,36 +90,35 @@ class ToxicityModel:
 def features(texts: pa.Array, given: Lexicon, learned: Lexicon) -> dict[str, np.ndarray]:
     """The named features of some non-null texts, with one value per text."""
     words, count = Words.of(texts), len(texts)
-    n_words = np.bincount(words.doc, minlength=count)
-    evidence = np.zeros(len(words.doc), np.float32)
-    for word, hashes in words.terms():
-        evidence[word] = np.maximum(evidence[word], learned.weigh(hashes))
-    is_given, is_learned = given.weigh(words.hashes) > 0, evidence > 0
-    strongest = np.zeros(count)
-    np.maximum.at(strongest, words.doc[is_learned], evidence[is_learned])
-    abusive = np.flatnonzero(is_given | is_learned)
-    is_pronoun = _PRONOUNS.weigh(words.hashes) > 0
-    closeness = _closeness(words.doc, abusive, np.flatnonzero(is_pronoun))
 
     def total(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(words.doc[chosen], weights, count)
 
-    totals = {
-        "given": total(is_given),
-        "learned": total(is_learned),
-        "evidence": total(is_learned, evidence[is_learned]),
+    # A stem may also begin harmless words, so the trees see the evidence with and without stems.
+    by_word = learned.weigh(words.hashes)
+    by_stem = by_word.copy()
+    for word, hashes in words.stems():
+        by_stem[word] = np.maximum(by_stem[word], learned.weigh(hashes))
+    is_given, is_pronoun = given.weigh(words.hashes) > 0, _PRONOUNS.weigh(words.hashes) > 0
+    hits, peaks = {"given": total(is_given)}, {}
+    for name, evidence in (("word", by_word), ("stem", by_stem)):
+        found = np.flatnonzero(evidence > 0)
+        hits |= {f"{name}s": total(found), f"{name}_evidence": total(found, evidence[found])}
+        peaks[f"strongest_{name}"] = np.zeros(count)
+        np.maximum.at(peaks[f"strongest_{name}"], words.doc[found], evidence[found])
+
+    abusive = np.flatnonzero(is_given | (by_stem > 0))
+    closeness = _closeness(words.doc, abusive, np.flatnonzero(is_pronoun))
+    totals = hits | {
         "second_person_proximity": total(abusive, closeness),
         "second_person": total(is_pronoun),
         "disguised": total(words.is_disguised),
         "disguised_abuse": total(abusive, words.is_disguised[abusive]),
         "single_letters": total(words.lengths == 1),
     }
-    return {
-        "strongest_evidence": strongest,
-        **{name: totals[name] for name in ("given", "learned", "evidence")},
-        **{f"{name}_density": value / np.maximum(n_words, 1) for name, value in totals.items()},
-        **_style(Texts.of(texts)),
-    }
+    n_words = np.maximum(np.bincount(words.doc, minlength=count), 1)
+    densities = {f"{name}_density": value / n_words for name, value in totals.items()}
+    return peaks | hits | densities | _style(Texts.of(texts))
 
 
 def _closeness(doc: np.ndarray, words: np.ndarray, pronouns: np.ndarray) -> np.ndarray:
