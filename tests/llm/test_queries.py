@@ -1,7 +1,6 @@
 """The corpus queries and the pipeline, from folders of source tables."""
 
 import zlib
-from importlib import resources
 
 import numpy as np
 import pytest
@@ -10,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallyhouse.llm import queries, recipe
 from tallyhouse.llm.corpus import store
+from tallyhouse.llm.definitions import sql_definition
 from tallyhouse.llm.token_shards import TokenShards
 from tallyhouse.llm.tokenizing import read_vocabulary
 from tests.llm.corpora import documents, odd_rows, prose
@@ -29,9 +29,8 @@ def write_corpus(spark, folder, rows, labels=(), items=()):
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.benchmark_contamination])
 def test_a_query_matches_its_definition(spark, sample_folder, query):
-    definition = resources.files("tallyhouse.llm") / "sql" / f"{query.__name__}.sql"
     found = query(spark, sample_folder).toArrow()
-    expected = sql(sample_folder, definition.read_text())
+    expected = sql(sample_folder, sql_definition(query.__name__))
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
