@@ -101,7 +101,6 @@ def _smallest_boxes_reached(
     """A stored row for each spot and each lowest `_box` that may hold one of its k nearest."""
     outside = [(F.col(f"_low_{c}") - F.col(c), F.col(c) - F.col(f"_high_{c}")) for c in coordinates]
     least = _length([F.greatest(*both, F.lit(0.0)) for both in outside])
-    enough = F.least("_radius", F.when(F.col("_count") >= k, _sure_radius(coordinates)))
     in_reach = F.col("_least") <= F.col("_radius")
 
     reached = materialize(spots.withColumn("_box", F.lit(0).cast("bigint")))
@@ -110,8 +109,11 @@ def _smallest_boxes_reached(
         inner = broadcast_if_small(inner.withColumn("_box", _enclosing(F.col("_inner"))))
         below = materialize(
             reached.join(inner, [group, "_box"])
-            .withColumns({"_least": least, "_radius": enough, "_box": F.col("_inner")})
+            .withColumns({"_least": least, "_box": F.col("_inner")})
             .where(in_reach)
+            # Shuffling here keeps each stage's generated code small enough to be compiled.
+            .repartition(*coordinates, group)
+            .transform(_with_sure_radius, coordinates, k)
             .withColumn("_radius", F.min("_radius").over(Window.partitionBy(*coordinates, group)))
             .where(in_reach)
             .select(reached.columns)
@@ -147,16 +149,20 @@ def _box_levels(
     return levels
 
 
-def _sure_radius(coordinates: Sequence[str]) -> Column:
-    """The distance to the far corner of the nearest of a box's slabs with k candidates."""
+def _with_sure_radius(pairs: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
+    """Shrink the radius to the far corner of the nearest of a box's slabs with k candidates."""
 
-    def across(c: str, *ends: str) -> Column:
-        return F.greatest(*(F.abs(F.col(f"_{end}_{c}") - F.col(c)) for end in ends))
+    def across(c: str, low: str, high: str) -> Column:
+        return F.greatest(F.col(c) - F.col(f"_{low}_{c}"), F.col(f"_{high}_{c}") - F.col(c))
 
-    whole = {c: across(c, "low", "high") for c in coordinates}
-    slab = {c: F.least(across(c, "low", "floor"), across(c, "roof", "high")) for c in coordinates}
-    corners = (_length(list((whole | {c: slab[c]}).values())) for c in coordinates)
-    return _widened(reduce(F.least, corners))
+    steps, corners = {}, []
+    for c in coordinates:
+        steps[f"_whole_{c}"] = across(c, "low", "high")
+        steps[f"_slab_{c}"] = F.least(across(c, "low", "floor"), across(c, "roof", "high"))
+        sides = (f"_slab_{c}" if other == c else f"_whole_{other}" for other in coordinates)
+        corners.append(_length(list(map(F.col, sides))))
+    sure = F.when(F.col("_count") >= k, _widened(reduce(F.least, corners)))
+    return pairs.withColumns(steps).withColumn("_radius", F.least("_radius", sure))
 
 
 def _enclosing(number: Column) -> Column:
