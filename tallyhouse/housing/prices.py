@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import month_index, start_of
 from tallyhouse.housing.listings import priced_listings
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.fixed_effects import period_effects
-from tallyhouse.operators.quantiles import distribution, median
+from tallyhouse.operators.quantiles import group_medians
 
 _COST = "cost_per_square_meter"
 
@@ -20,11 +20,8 @@ def price_trend(flats: DataFrame, advertisement: DataFrame) -> DataFrame:
     """
     listings = priced_listings(flats, advertisement, "city_id", "first_day_exposition")
     listings = listings.withColumn("quarter_start", start_of("quarter", "first_day_exposition"))
-    quarters = (
-        distribution(listings, _COST, by=["city_id", "quarter_start"])
-        .groupBy("city_id", "quarter_start")
-        .agg(F.sum("frequency").alias("count_advert"), median(_COST).alias(f"median_{_COST}"))
-    )
+    quarters = group_medians(listings, _COST, by=["city_id", "quarter_start"])
+    quarters = quarters.withColumnsRenamed({"count": "count_advert", "median": f"median_{_COST}"})
     history = Window.partitionBy("city_id").orderBy(month_index("quarter_start"))
 
     def change_over(months: int) -> Column:

@@ -9,11 +9,16 @@ Spark's own exact percentile gathers all distinct values of a group in one task'
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import whole_quotient
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ordering import running_totals
+from tallyhouse.sources.scratch import materialize
+
+# Buckets are 1/32 of the logarithm wide, so all doubles together make fewer than 50,000.
+_BUCKETS_PER_LOG_UNIT = 32
 
 
 def distribution(
@@ -56,6 +61,31 @@ def median(value: str) -> Column:
     return (lower + upper) / 2
 
 
+def group_medians(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The `count` and exact `median` of each group's non-null values, if it has any.
+
+    This suits values that rarely repeat, whose distribution would be as long as the table. One pass
+    counts them in narrow buckets, and a second sorts only those in each group's middle bucket.
+    """
+    magnitude = F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT
+    rows = df.dropna(subset=value).select(*by, value, F.floor(magnitude).alias("_bucket"))
+    group, size, before = Window.partitionBy(*by), F.col("_size"), F.col("_before")
+    lower, upper = (whole_quotient(F.col("count") + extra, 2) for extra in (1, 2))
+    middles = materialize(
+        rows.groupBy(*by, "_bucket")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("count", F.sum(size).over(group))
+        .withColumn("_before", F.sum(size).over(group.orderBy("_bucket")) - size)
+        .where((before < upper) & (before + size >= lower))
+        .withColumn("_before", F.min(before).over(group))
+    )
+    inside = join_null_safe(rows, broadcast_if_small(middles), [*by, "_bucket"])
+    middle = (_value_at(value, lower - before) + _value_at(value, upper - before)) / 2
+    keys = [*by, "count", "_before"]
+    medians = distribution(inside, value, keys).groupBy(keys).agg(middle.alias("median"))
+    return medians.drop("_before")
+
+
 def centred_rank(frequency: str = "frequency", places: str = "places") -> Column:
     """The mean of the places that a value takes, less the mean of all its group's places."""
     return (2 * F.col(f"running_{places}") - F.col(frequency) - F.col(f"total_{places}")) / 2

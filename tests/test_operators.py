@@ -19,7 +19,7 @@ from tallyhouse.operators.gram import gram_matrix
 from tallyhouse.operators.joins import rows_matching
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.ordering import in_sequence, quantile_segments, running_totals
-from tallyhouse.operators.quantiles import distribution, median, percentile
+from tallyhouse.operators.quantiles import distribution, group_medians, median, percentile
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.statistics import kruskal_wallis, rank_correlations, welch_test
 from tallyhouse.operators.trimming import Limit, percentile_bounds, trim_outliers
@@ -68,6 +68,14 @@ def test_grouped_medians_and_percentiles_are_exact(spark, as_if_large, skewed):
     assert_same_rows(result.agg(median("x"), percentile("x", 0.07)), expected)
 
 
+def test_medians_from_middle_buckets_are_exact(spark, as_if_large, skewed):
+    rows = [*skewed, (402, "apart", -40), (403, "apart", 9000)]
+    rows += [(n, "dense", 10**6 + n * n) for n in range(300)]
+    values = {key: [x for _, own, x in rows if own == key and x is not None] for _, key, _ in rows}
+    expected = [(key, len(xs), statistics.median(xs)) for key, xs in values.items() if xs]
+    assert_same_rows(group_medians(frame(spark, rows, SKEWED), "x", ["key"]), expected)
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.floats(allow_nan=False, allow_infinity=False), max_size=120))
 @example([1e9 + step * 2**-23 for step in range(300)] + [1e9 + 1e5])
