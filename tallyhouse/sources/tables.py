@@ -6,6 +6,7 @@ from math import ceil
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS, ddl
 
-_FOOTERS_PER_TASK = 200
+_FOOTERS_PER_TASK = 100
 
 
 class SourceError(ValueError):
@@ -77,23 +78,23 @@ def _check_columns(table: DataFrame, name: str, subject: str) -> None:
 
 
 def _one_file_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Read every file's footer on the executors, and name one file for each different schema."""
+    """Name a file for each schema in the files' footers. More than a few are read by executors."""
 
     # Nested, and so sent by value: executors do not need this package installed.
-    def describe(batches):
-        import pyarrow.parquet as pq
-
-        def schema_of(path):
-            try:
-                return str(pq.read_schema(path.replace("s3a://", "s3://")).remove_metadata())
-            except (OSError, pa.ArrowException):
-                # A file that Arrow cannot reach stands for itself, and Spark's reader checks it.
-                return path
+    def schema_of(path):
+        try:
+            return str(pq.read_schema(path.replace("s3a://", "s3://")).remove_metadata())
+        except (OSError, pa.ArrowException):
+            # A file that Arrow cannot reach stands for itself, and Spark's reader checks it.
+            return path
 
+    def describe(batches):
         for batch in batches:
             schemas = pa.array(map(schema_of, batch["path"].to_pylist()), pa.string())
             yield batch.append_column("schema", schemas)
 
+    if len(paths) <= _FOOTERS_PER_TASK:
+        return list({schema_of(path): path for path in paths}.values())
     listed = spark.createDataFrame(pa.table({"path": paths}))
     spread = listed.repartition(ceil(len(paths) / _FOOTERS_PER_TASK))
     described = spread.mapInArrow(describe, "path string, schema string")

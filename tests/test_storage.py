@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import publish
 from tallyhouse.sources.incremental import AppendTable, KeyedTable
 from tallyhouse.sources.scratch import materialize, release, scratch_folder, temporarily
-from tallyhouse.sources.tables import SourceError, read_table, stream_table
+from tallyhouse.sources.tables import SourceError, _one_file_per_schema, read_table, stream_table
 from tests.support import add_file, assert_same_rows, frame, rows_of, source_table
 
 RACES = source_table("race", [(1, "elf")])
@@ -33,6 +33,16 @@ def test_a_broken_source_is_refused_by_name(spark, tmp_path, read, table, messag
         read(spark, str(tmp_path), "race")
 
 
+def test_every_footer_of_a_table_of_many_files_is_checked(spark, tmp_path):
+    for _ in range(150):
+        add_file(tmp_path, "race", RACES)
+    paths = read_table(spark, str(tmp_path), "race").inputFiles()
+    assert len(_one_file_per_schema(spark, paths)) == 1
+    add_file(tmp_path, "race", RACES.drop_columns("race"))
+    with pytest.raises(SourceError, match="table race lacks column race"):
+        read_table(spark, str(tmp_path), "race")
+
+
 def test_extra_columns_and_column_order_are_ignored(spark, tmp_path):
     add_file(tmp_path, "race", RACES.append_column("note", pa.array([1.5])).select([2, 1, 0]))
     assert rows_of(read_table(spark, str(tmp_path), "race")) == [(1, "elf")]
