@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card numbers and phone numbers in their usual formats are the seeds. The words
 around a seed are lexical patterns. As in Snowball (Agichtein and Gravano, 2000), a pattern earns
-confidence from the values that it is seen with, and a value from its patterns, round after round.
+confidence from the values that it is seen with, and a value from its patterns, over and over.
 Trusted patterns so discover identifiers that no format describes.
 """
 
@@ -42,7 +42,7 @@ class Bootstrap:
     of at least `min_confidence` are used. With the defaults that takes five known values.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.6
     doubt: float = 3.0
 
@@ -173,7 +173,7 @@ def _bootstrapped(mentions: DataFrame, known: DataFrame, bootstrap: Bootstrap) -
     breadth = store(links.groupBy("pattern").agg(F.count("*").alias("values")))
     certain = known.withColumn("confidence", F.lit(1.0))
     values, confidence = store(_likeliest(certain)), F.col("confidence")
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         patterns = store(
             links.join(broadcast_if_small(values), "value")
             .groupBy("pattern", "kind")

@@ -64,7 +64,7 @@ def test_patterns_discover_values_which_teach_further_patterns(spark):
     texts += ["Our fax: 555-0399", "Order 555-0444 has shipped", "Please call mother soon"]
     docs = documents(spark, list(enumerate(texts)))
     first = {("phone", f"555-02{n:02}") for n in range(12)}
-    assert learned_values(find_personal_data(docs, bootstrap=Bootstrap(rounds=1))) == first
+    assert learned_values(find_personal_data(docs, bootstrap=Bootstrap(iterations=1))) == first
     assert learned_values(find_personal_data(docs)) == first | {("phone", "555-0399")}
 
 
