@@ -54,7 +54,9 @@ def one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     if keys.where(is_repeated).isEmpty():
         return single
     repeated = _join(docs, keys.where(is_repeated).select(*KEY), "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    key = unused_name(docs)
+    repeated = repeated.withColumn(key, F.struct(*key_columns())).dropDuplicates([key])
+    return single.union(repeated.drop(key))
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:

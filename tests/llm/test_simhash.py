@@ -71,7 +71,7 @@ def test_groups_equal_brute_force(spark, as_if_large):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), *odd_rows()])
+    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (900, ""), *odd_rows()])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [1, 900, None, 903, 904, 904, -905, 2**62]
