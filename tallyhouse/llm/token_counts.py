@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Texts, offsets_of, owners_of, ranges
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.tokenizing import encoder_for, read_vocabulary
+from tallyhouse.llm.tokenizing import encode_chunks, read_vocabulary
 from tallyhouse.llm.workers import Batches, map_batches, row_chunks
 
 RULES = ("largest_overlap", "first_character", "last_character")
@@ -91,12 +91,10 @@ def _section(name: str | None, length: Column) -> Column:
 
 
 def _counts(vocabulary: str, rule: str, batches: Batches) -> Batches:
-    for rows in row_chunks(batches):
-        encoder, texts = encoder_for(vocabulary), Texts.of(rows["text"])
-        tokens = encoder.encode(texts)
+    for rows, tokens in encode_chunks(vocabulary, row_chunks(batches)):
+        texts, token_bytes = Texts.of(rows["text"]), tokens.byte_offsets()
         # Characters are numbered through the whole chunk. A token with part of one covers it.
         characters_before = offsets_of(texts.character_starts())
-        token_bytes = offsets_of(encoder.token_bytes.take(tokens.ids))
         starts = characters_before[token_bytes[:-1] + 1] - 1
         ends = characters_before[token_bytes[1:]]
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Texts, offsets_of
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.grammar import Grammar, compress
-from tallyhouse.llm.tokenizing import encoder_for, read_vocabulary
+from tallyhouse.llm.tokenizing import encode_chunks, read_vocabulary
 from tallyhouse.llm.workers import Batches, map_batches, row_chunks
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import running_totals
@@ -89,8 +89,7 @@ class TokenShards:
 
 def _shards(vocabulary: str, end_id: int, shard_bytes: int, batches: Batches) -> Batches:
     offset = 0
-    for rows in row_chunks(batches, shard_bytes):
-        tokens = encoder_for(vocabulary).encode(Texts.of(rows["text"]))
+    for rows, tokens in encode_chunks(vocabulary, row_chunks(batches, shard_bytes)):
         ids = np.insert(tokens.ids.astype(np.int64), tokens.offsets[1:], end_id)
         grammar = compress(ids)
         width = 2 if len(grammar.terminals) + len(grammar.rules) <= 1 << 16 else 4

@@ -8,9 +8,12 @@ only the others. The result is that of encoding each whole text, at a fraction o
 
 import json
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,11 @@ class Tokens(NamedTuple):
 
     ids: np.ndarray
     offsets: np.ndarray
+    bytes_per_id: np.ndarray
+
+    def byte_offsets(self) -> np.ndarray:
+        """Where each token starts in the texts' bytes, followed by where the last one ends."""
+        return offsets_of(self.bytes_per_id.take(self.ids))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -45,12 +53,6 @@ def read_vocabulary(path: str | None = None) -> str:
     return content
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: str) -> "Encoder":
-    """This process's encoder for the result of `read_vocabulary`, kept from task to task."""
-    return Encoder(vocabulary)
-
-
 class Encoder:
     """A tokenizer with a direct-mapped table of 4 Mi pieces, 128 MiB for 16-bit ids."""
 
@@ -60,9 +62,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         ids = self._tokenizer.get_vocab()
         # A byte-level token is spelt with one character for each byte.
-        self.token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
-        self.token_bytes[list(ids.values())] = [len(token) for token in ids]
-        self._id_type = np.min_scalar_type(len(self.token_bytes))
+        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+        self._token_bytes[list(ids.values())] = [len(token) for token in ids]
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
         self._no_id = np.iinfo(self._id_type).max
         self._known_pieces = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
         self._known_ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), self._id_type)
@@ -98,7 +100,7 @@ class Encoder:
         is_own = places < offsets[fitting + 1, None]
         self._known_ids[slots[fitting]] = np.where(is_own, ids[places * is_own], self._no_id)
         self._known_pieces[slots[fitting]] = np.column_stack([head[fitting], tail[fitting]])
-        return Tokens(ids, offsets[first_pieces])
+        return Tokens(ids, offsets[first_pieces], self._token_bytes)
 
     def _encode_pieces(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first_pieces: np.ndarray
@@ -110,7 +112,43 @@ class Encoder:
             joined.to_arrow(pa.large_string()).to_pylist(), add_special_tokens=False
         )
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._id_type)
-        return ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), bounds))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+
+class _SharedEncoder:
+    """This process's encoder, kept from task to task and freed once no task has used it lately.
+
+    Spark's Python workers outlive a job, and would otherwise hold its memory through later ones.
+    """
+
+    idle_seconds = 3.0
+
+    def __init__(self) -> None:
+        self._build = lru_cache(maxsize=1)(Encoder)
+        self._expiry = Timer(0, self._build.cache_clear)
+
+    @contextmanager
+    def __call__(self, vocabulary: str) -> Iterator[Encoder]:
+        """Borrow the encoder for a result of `read_vocabulary`."""
+        self._expiry.cancel()
+        try:
+            yield self._build(vocabulary)
+        finally:
+            self._expiry = Timer(self.idle_seconds, self._build.cache_clear)
+            self._expiry.daemon = True
+            self._expiry.start()
+
+
+shared_encoder = _SharedEncoder()
+
+
+def encode_chunks(
+    vocabulary: str, chunks: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Each of a task's chunks of rows with the tokens of its `text`."""
+    with shared_encoder(vocabulary) as encoder:
+        for rows in chunks:
+            yield rows, encoder.encode(Texts.of(rows["text"]))
 
 
 def _cuts(texts: Texts) -> np.ndarray:

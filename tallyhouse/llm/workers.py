@@ -27,7 +27,13 @@ CHUNK_BYTES = 1 << 19
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this package, which executors need not have installed."""
     _ship_package(df.sparkSession)
-    return df.mapInArrow(work, schema)
+
+    def on_partition(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on beside later jobs, which need the memory.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(on_partition, schema)
 
 
 def map_groups(

@@ -1,8 +1,10 @@
 """Encoding, grammar compression, stored shards and attribution agree with the plain tokenizer."""
 
 import random
+import weakref
 from collections import Counter
 from itertools import accumulate, pairwise
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from tallyhouse.llm.arrays import Texts
 from tallyhouse.llm.grammar import compress
 from tallyhouse.llm.token_counts import RULES, count_by_field, count_by_line
 from tallyhouse.llm.token_shards import TokenShards, write_token_shards
-from tallyhouse.llm.tokenizing import encoder_for, read_vocabulary
+from tallyhouse.llm.tokenizing import Encoder, read_vocabulary, shared_encoder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
 
@@ -33,13 +35,24 @@ def encode():
 
 
 def test_remembered_pieces_give_the_ids_of_whole_texts(encode):
-    draw, encoder = random.Random(5), encoder_for(read_vocabulary())
+    draw, encoder = random.Random(5), Encoder(read_vocabulary())
     for _ in range(300):
         texts = ["".join(draw.choices(PARTS, k=draw.randrange(30))) for _ in range(10)]
-        ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
+        ids, offsets, _ = encoder.encode(Texts.of(pa.array(texts)))
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [encode(t).ids for t in texts]
 
 
+def test_a_worker_keeps_its_encoder_between_tasks_but_not_for_good(monkeypatch):
+    freed = Event()
+    with shared_encoder(read_vocabulary()) as first:
+        weakref.finalize(first, freed.set)
+    monkeypatch.setattr(shared_encoder, "idle_seconds", 0.01)
+    with shared_encoder(read_vocabulary()) as second:
+        assert second is first
+    del first, second
+    assert freed.wait(timeout=10)
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(tmp_path):
     tokenizer = Tokenizer.from_str(read_vocabulary())
     tokenizer.enable_truncation(10)
