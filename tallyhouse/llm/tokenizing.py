@@ -54,7 +54,7 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class Encoder:
-    """A tokenizer with a direct-mapped table of 4 Mi pieces, 128 MiB for 16-bit ids."""
+    """A tokenizer that remembers the ids of recent pieces."""
 
     def __init__(self, vocabulary: str) -> None:
         # Spark already runs one task per core.
@@ -65,9 +65,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         self._token_bytes[list(ids.values())] = [len(token) for token in ids]
         self._id_type = np.min_scalar_type(len(self._token_bytes))
-        self._no_id = np.iinfo(self._id_type).max
-        self._known_pieces = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
-        self._known_ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), self._id_type)
+        self._recent = _PieceTable(self._id_type)
 
     def encode(self, texts: Texts) -> Tokens:
         """The ids of each whole text, with no special tokens added."""
@@ -75,31 +73,21 @@ class Encoder:
         starts, lengths = cuts[:-1], np.diff(cuts)
         first_pieces = np.searchsorted(cuts, texts.offsets)
         head, tail = _spellings(texts, starts, lengths)
-        slots = (((head * GOLDEN + tail) * GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64)
-        held = self._known_pieces.take(slots, axis=0)
-        is_known = (held[:, 0] == head) & (held[:, 1] == tail)
+        slots, is_known = self._recent.find(head, tail)
         _forget_words_with_new_marks(is_known, texts.data.take(starts), first_pieces)
         new = np.flatnonzero(~is_known)
 
-        new_ids, new_counts = self._encode_pieces(
+        counts = np.empty(len(starts), np.int64)
+        known_ids, counts[is_known] = self._recent.recall(slots[is_known])
+        new_ids, counts[new] = self._encode_pieces(
             texts.data, starts[new], lengths[new], np.searchsorted(new, first_pieces)
         )
-        rows = self._known_ids.take(slots[is_known], axis=0)
-        is_id = rows != self._no_id
-        counts = np.empty(len(starts), np.int64)
-        counts[is_known], counts[new] = np.bitwise_count(is_id.view(np.uint64)).ravel(), new_counts
+        self._recent.remember(head[new], tail[new], lengths[new], new_ids, counts[new])
+
         offsets = offsets_of(counts)
-        ids, is_recalled = np.empty(offsets[-1], self._id_type), np.ones(offsets[-1], bool)
-        new_places = ranges(offsets[new], new_counts)
-        is_recalled[new_places] = False
-        ids[new_places], ids[is_recalled] = new_ids, rows.ravel().compress(is_id.ravel())
-
-        fitting = new[(lengths[new] <= _SLOT_BYTES) & (new_counts <= _SLOT_IDS)]
-        fitting = fitting[np.unique(slots[fitting], return_index=True)[1]]
-        places = offsets[fitting, None] + np.arange(_SLOT_IDS)
-        is_own = places < offsets[fitting + 1, None]
-        self._known_ids[slots[fitting]] = np.where(is_own, ids[places * is_own], self._no_id)
-        self._known_pieces[slots[fitting]] = np.column_stack([head[fitting], tail[fitting]])
+        ids, is_new = np.empty(offsets[-1], self._id_type), np.zeros(offsets[-1], bool)
+        is_new[ranges(offsets[new], counts[new])] = True
+        ids[is_new], ids[~is_new] = new_ids, known_ids
         return Tokens(ids, offsets[first_pieces], self._token_bytes)
 
     def _encode_pieces(
@@ -115,6 +103,44 @@ class Encoder:
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
 
 
+class _PieceTable:
+    """A direct-mapped cache from the `_spellings` of pieces to their ids: 128 MiB at 16 bits."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self._spellings = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
+        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), id_type)
+        self._no_id = np.iinfo(id_type).max
+
+    def find(self, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's slot, and whether the piece is in it."""
+        slots = (((head * GOLDEN + tail) * GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64)
+        held = self._spellings.take(slots, axis=0)
+        return slots, (held[:, 0] == head) & (held[:, 1] == tail)
+
+    def recall(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in some slots, laid end to end, and how many each has."""
+        rows = self._ids.take(slots, axis=0)
+        is_id = rows != self._no_id
+        # A row's eight flags make one integer, whose bits count faster than the row sums.
+        return rows.ravel().compress(is_id.ravel()), np.bitwise_count(is_id.view("u8")).ravel()
+
+    def remember(
+        self,
+        head: np.ndarray,
+        tail: np.ndarray,
+        lengths: np.ndarray,
+        ids: np.ndarray,
+        counts: np.ndarray,
+    ) -> None:
+        """Store the pieces whose bytes and ids fit, each in place of what its slot held."""
+        fitting = np.flatnonzero((lengths <= _SLOT_BYTES) & (counts <= _SLOT_IDS))
+        slots, firsts = np.unique(self.find(head, tail)[0][fitting], return_index=True)
+        stored, place = fitting[firsts], np.arange(_SLOT_IDS)
+        padded = ids.take(offsets_of(counts)[stored, None] + place, mode="clip")
+        self._ids[slots] = np.where(place < counts[stored, None], padded, self._no_id)
+        self._spellings[slots] = np.column_stack([head[stored], tail[stored]])
+
+
 class _SharedEncoder:
     """This process's encoder, kept from task to task and freed once no task has used it lately.
 

@@ -36,8 +36,8 @@ def encode():
 
 def test_remembered_pieces_give_the_ids_of_whole_texts(encode):
     draw, encoder = random.Random(5), Encoder(read_vocabulary())
-    for _ in range(300):
-        texts = ["".join(draw.choices(PARTS, k=draw.randrange(30))) for _ in range(10)]
+    for longest in [0, *[30] * 300]:
+        texts = ["".join(draw.choices(PARTS, k=draw.randint(0, longest))) for _ in range(10)]
         ids, offsets, _ = encoder.encode(Texts.of(pa.array(texts)))
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [encode(t).ids for t in texts]
 
