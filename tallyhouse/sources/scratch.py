@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -29,7 +29,9 @@ def scratch_path(spark: SparkSession) -> str:
     return scratch_folder(spark).path
 
 
-def materialize(df: DataFrame, **parquet_options: str) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: Sequence[str] = (), **parquet_options: str
+) -> DataFrame:
     """Compute `df` once, write it to shared storage and continue from the written table.
 
     This cuts the lineage and survives the loss of any executor. It also makes joining an
@@ -38,7 +40,7 @@ def materialize(df: DataFrame, **parquet_options: str) -> DataFrame:
     that sits directly on an aggregation.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.options(**parquet_options).parquet(f"{folder.path}/rows")
+    df.write.options(**parquet_options).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[table] = folder
     return table
