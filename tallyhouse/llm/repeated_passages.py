@@ -100,7 +100,8 @@ def _shared_windows(docs: DataFrame, rivals: DataFrame, size: int, crowd_size: i
     wanted = store(distinct.join(broadcast_if_small(crowds), "group", "left"))
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     is_crowded = F.col("crowd").isNotNull()
-    contexts = join_null_safe(texts, broadcast_if_small(wanted), KEY).select(
+    # There are several rivals for every document, so they are never a lookup to broadcast.
+    contexts = join_null_safe(texts, wanted.hint("merge"), KEY).select(
         *KEY,
         "start",
         "group",
