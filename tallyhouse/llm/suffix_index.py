@@ -66,12 +66,10 @@ class SuffixIndex:
         """
         self._merge_equal_levels()
         batch = batch.select(_COLUMNS)
-        rows = batch.withColumn("is_new", F.lit(True))
-        if self._levels:
-            prefixes = batch.select("prefix").distinct().hint("merge")
-            met = _union(self._levels).join(prefixes, "prefix", "left_semi")
-            rows = rows.union(met.withColumn("is_new", F.lit(False)))
+        met = self._sharing_a_prefix(batch)
+        rows = batch.withColumn("is_new", F.lit(True)).union(met.withColumn("is_new", F.lit(False)))
         scanned = store(map_batches(_in_suffix_order(rows), _scan, _SCANNED))
+        release(met)
         self._levels.append(_Level(1, scanned, scanned.where("is_new").select(_COLUMNS)))
 
         # Two rows per partition are enough to compare neighbours across partitions.
@@ -84,6 +82,16 @@ class SuffixIndex:
         release(*(level.stored for level in self._levels))
         self._levels = []
 
+    def _sharing_a_prefix(self, batch: DataFrame) -> DataFrame:
+        """Merge-scan the levels against a batch's prefixes, and store the suffixes that match."""
+        if not self._levels:
+            return store(batch.limit(0))
+        # Stored first, because Spark splits no hot key of a join that sits on an aggregation.
+        prefixes = store(batch.select("prefix").distinct())
+        met = store(_union(self._levels).join(prefixes.hint("merge"), "prefix", "left_semi"))
+        release(prefixes)
+        return met
+
     def _merge_equal_levels(self) -> None:
         """Carry as a binary counter does, in one merge however many levels the carry reaches."""
         merging = [self._levels.pop()] if self._levels else []
