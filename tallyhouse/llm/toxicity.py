@@ -101,7 +101,8 @@ def features(texts: pa.Array, given: Lexicon, learned: Lexicon) -> dict[str, np.
         by_stem[word] = np.maximum(by_stem[word], learned.weigh(hashes))
     is_given, is_pronoun = given.weigh(words.hashes) > 0, _PRONOUNS.weigh(words.hashes) > 0
     hits, peaks = {"given": total(is_given)}, {}
-    for name, evidence in (("word", by_word), ("stem", by_stem)):
+    # Of equally good splits the first is taken, and stems also catch forms that were never seen.
+    for name, evidence in (("stem", by_stem), ("word", by_word)):
         found = np.flatnonzero(evidence > 0)
         hits |= {f"{name}s": total(found), f"{name}_evidence": total(found, evidence[found])}
         peaks[f"strongest_{name}"] = np.zeros(count)
