@@ -64,11 +64,11 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(docs, keys.select(*KEY), "left_anti")
 
 
-def store(df: DataFrame, **parquet_options: str) -> DataFrame:
+def store(df: DataFrame, partition_by: Sequence[str] = (), **parquet_options: str) -> DataFrame:
     """Materialize a corpus-sized table tightly, and free the shuffle files that it took."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with settings(df.sparkSession, cleanup):
-        return materialize(df, **{"compression": "zstd", **parquet_options})
+        return materialize(df, partition_by, **{"compression": "zstd", **parquet_options})
 
 
 def _join(docs: DataFrame, findings: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:

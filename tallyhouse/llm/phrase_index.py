@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, key_columns, store, whole_text
 from tallyhouse.operators.joins import broadcast_if_small, is_small, join_null_safe
+from tallyhouse.session import settings
 from tallyhouse.sources.scratch import release
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 # A phrase's lists are intersected in steps that end with its rarest, third rarest and last term.
 _STEP_ENDS = (1, 3)
+_SHARDS = 8
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _CANDIDATE = ("phrase_id", *KEY, "start")
 
 
@@ -23,7 +26,7 @@ def words_of(text: Column) -> Column:
 
 
 class PhraseIndex:
-    """Postings of `term`, document key and word `position`, counted from 0.
+    """Postings of `term`, document key and word `position` from 0, divided by the term's `shard`.
 
     Postings may be stored anywhere and opened again with `PhraseIndex(postings)`. Those of
     several corpora can be searched together as their union.
@@ -36,16 +39,19 @@ class PhraseIndex:
     def build(cls, docs: DataFrame) -> "PhraseIndex":
         """Index every word of every document in scratch storage.
 
-        Each task writes a segment for its own documents, in which a term's postings lie together.
-        Nothing is shuffled, and a very common term is spread over all segments.
+        Each task adds a segment for its own documents to each shard, in order of document and
+        position. Nothing is shuffled or sorted, and a very common term is spread over segments.
         """
         words = F.posexplode(_unlowered_words(F.col("text"))).alias("position", "term")
         postings = (
             docs.select(*key_columns(), whole_text().alias("text"))
             .select(*KEY, words)
             .withColumn("term", _lower_ascii(F.col("term")))
+            .withColumn("shard", _shard())
         )
-        return cls(store(postings.sortWithinPartitions(F.hash("term"))))
+        # With fewer writers to spare, Spark would sort all of a task's postings by shard.
+        with settings(docs.sparkSession, {_OPEN_WRITERS: str(_SHARDS + 1)}):
+            return cls(store(postings, partition_by=["shard"]))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the phrases, each given as a unique `phrase_id` and its `terms`.
@@ -61,14 +67,19 @@ class PhraseIndex:
         terms = self._by_rarity(phrases)
         rarest = broadcast_if_small(terms.where(F.col("step") == 0))
         start = (F.col("position") - F.col("offset")).alias("start")
-        found = self.postings.join(rarest, "term").select("phrase_id", *KEY, start, "length")
-        found = store(found)
+        anchored = self._shards_with(rarest).join(rarest, "term")
+        found = store(anchored.select("phrase_id", *KEY, start, "length"))
         for step in range(1, len(_STEP_ENDS) + 1):
             earlier, found = found, self._intersect(found, terms, step, slop)
             release(earlier)
         release(terms)
         return found
 
+    def _shards_with(self, terms: DataFrame) -> DataFrame:
+        """The postings of only those shards that hold any of the terms."""
+        (shards,) = terms.agg(F.collect_set(_shard())).first()
+        return self.postings.where(F.col("shard").isin(shards))
+
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """The phrases' terms, each with the `step` that looks it up and how many that `needed`."""
         terms = phrases.select(
@@ -77,7 +88,8 @@ class PhraseIndex:
             F.posexplode("terms").alias("offset", "term"),
         )
         vocabulary = store(terms.select("term").distinct())
-        occurring = self.postings.join(broadcast_if_small(vocabulary), "term", "left_semi")
+        postings = self._shards_with(vocabulary)
+        occurring = postings.join(broadcast_if_small(vocabulary), "term", "left_semi")
         frequencies = store(occurring.groupBy("term").agg(F.count("*").alias("frequency")))
         # A term that never occurs has no frequency. It sorts first and ends the phrase's search.
         rank = F.row_number().over(Window.partitionBy("phrase_id").orderBy("frequency", "offset"))
@@ -99,7 +111,7 @@ class PhraseIndex:
         probes = probes.withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
         probes = store(probes)
         wanted = [store(probes.select(name).distinct()) for name in ("version", "term")]
-        postings = self.postings
+        postings = self._shards_with(wanted[-1])
         # These joins only thin the postings before their shuffle, so none is worth one of its own.
         for values in filter(is_small, wanted):
             postings = postings.join(F.broadcast(values), values.columns, "left_semi")
@@ -116,6 +128,10 @@ class PhraseIndex:
         return survivors
 
 
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(_SHARDS)).cast("int")
+
+
 def _unlowered_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
