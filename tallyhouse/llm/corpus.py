@@ -59,6 +59,11 @@ def one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return single.union(repeated.drop(key))
 
 
+def among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is in a stored table, with their columns unchanged."""
+    return _join(docs, keys.select(*KEY), "left_semi")
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in a stored table, with their columns unchanged."""
     return _join(docs, keys.select(*KEY), "left_anti")

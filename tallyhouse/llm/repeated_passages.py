@@ -7,20 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.arrays import Texts, owners_of, ranges
-from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_texts, store, whole_text
+from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, among, attach, keyed_texts, store, whole_text
 from tallyhouse.llm.suffix_index import SuffixIndex, anchors
 from tallyhouse.llm.workers import Batches, map_batches, map_groups, parcels, row_chunks, unpack
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import exists, publish
 from tallyhouse.sources.scratch import release
 
 _SPAN = [*KEY, "start", "length"]
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
+_RUN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
 _PLACE = [*((name, pa.int64()) for name in KEY), ("start", pa.int32())]
 _WITNESS = pa.schema([*_PLACE, ("digest", pa.binary(16))])
 _COMPARED = pa.schema([*_PLACE, ("length", "int32"), ("owner", "int32"), ("parcel", "binary")])
@@ -59,9 +61,65 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, **tuning: int) -> Dat
     `kept` is binary because a span may end inside a character. A text shorter than `min_length`
     stays whole. A repeated row is a copy like any other, so both rows lose their text.
     """
-    spans = repeated_spans(docs, min_length, **tuning).groupBy(*KEY)
-    spans = spans.agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    marked = attach(docs, store(spans)).withColumns(
+    return _cut(docs, repeated_spans(docs, min_length, **tuning))
+
+
+class RepeatTracker:
+    """The repeated passages of a corpus that grows batch by batch, from application to application.
+
+    A batch is scanned against the suffix arrays that earlier ones left in `folder`, and only the
+    earlier texts that it may match are compared again. After any number of batches, the spans are
+    those that `repeated_spans` finds in all of them at once. Each `min_length` has an index of its
+    own. Nothing is deleted: a level that a larger one covers is no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, min_length: int = 200) -> None:
+        self._spark, self._min_length = spark, min_length
+        self._levels = f"{folder}/{min_length}_bytes/levels"
+        self._spans = f"{folder}/{min_length}_bytes/spans"
+
+    def add(self, number: int, batch: DataFrame, corpus: DataFrame, crowd_size: int = 512) -> None:
+        """Take in the documents of a batch. `corpus` has those of all batches, this one included.
+
+        Batches are numbered from 0 without gaps, and may be empty. One that is already complete is
+        skipped, so a job that was stopped can simply run again.
+        """
+        if self._has(number):
+            return
+        if number and not self._has(number - 1):
+            raise ValueError(f"batch {number - 1} must be added before batch {number}")
+        found = store(anchors(batch, self._min_length))
+        index = SuffixIndex.open(self._spark, self._levels, number)
+        matches = index.add(found, with_known=True)
+        index.save(self._levels)
+        index.close()
+
+        rivals = matches.where("is_rival")
+        keys = store(rivals.select(*KEY).distinct())
+        shared = _shared_windows(among(corpus, keys), rivals, self._min_length, crowd_size)
+        spans = _merged(matches.where("is_copy").select(_SPAN).union(shared))
+        # Published last, the spans mark the batch as complete.
+        publish(spans, self._spans, f"batch={number}")
+        release(found, matches, keys)
+
+    def spans(self) -> DataFrame:
+        """The `repeated_spans` of all complete batches."""
+        if not self._has(0):
+            return self._spark.createDataFrame([], _RUN_SCHEMA)
+        runs = self._spark.read.schema(_RUN_SCHEMA).parquet(self._spans)
+        return _merged(runs.withColumn("length", F.col("end") - F.col("start")).select(_SPAN))
+
+    def remove_repeats(self, docs: DataFrame) -> DataFrame:
+        """Add `removed` and `kept` to any documents of the batches, as `remove_repeats` does."""
+        return _cut(docs, self.spans())
+
+    def _has(self, number: int) -> bool:
+        return exists(self._spark, f"{self._spans}/batch={number}")
+
+
+def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    removed = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")
+    marked = attach(docs, store(spans.groupBy(*KEY).agg(removed))).withColumns(
         {"removed": F.coalesce("removed", F.array()), "kept": whole_text().cast("binary")}
     )
     pieces = F.zip_with(

@@ -11,19 +11,21 @@ look only at neighbours. A passage shared by any number of documents spreads ove
 """
 
 from functools import partial, reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import GOLDEN, Texts
 from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, store
 from tallyhouse.llm.workers import Batches, map_batches, row_chunks
+from tallyhouse.sources.files import publish
 from tallyhouse.sources.scratch import release
 
 DEPTH = 32
@@ -42,9 +44,11 @@ def anchors(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 class _Level(NamedTuple):
+    """A suffix array, and the scratch table behind it unless it was read from a saved index."""
+
     batches: int
-    stored: DataFrame
     suffixes: DataFrame
+    scratch: DataFrame | None = None
 
 
 class SuffixIndex:
@@ -53,33 +57,54 @@ class SuffixIndex:
     def __init__(self) -> None:
         self._levels: list[_Level] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, batches: int) -> "SuffixIndex":
+        """The index as it was saved after so many batches."""
+        # The newest batch stands alone, and those before it are merged as their count's bits say.
+        powers = (1 << bit for bit in reversed(range(batches.bit_length())))
+        sizes = [*(size for size in powers if size & (batches - 1)), 1] if batches else []
+        index = cls()
+        index._levels = [
+            _Level(size, spark.read.schema(_SCHEMA).parquet(f"{folder}/{name}"))
+            for size, name in zip(sizes, _level_names(sizes))
+        ]
+        return index
+
+    def save(self, folder: str) -> None:
+        """Store the levels that were made since the index was opened from that folder."""
+        for level, name in zip(self._levels, _level_names(self.level_sizes)):
+            if level.scratch is not None:
+                suffixes = level.suffixes.sortWithinPartitions(_COLUMNS)
+                publish(suffixes, folder, name, compression="zstd")
+
     @property
     def level_sizes(self) -> list[int]:
         """The number of batches in each level, oldest first."""
         return [level.batches for level in self._levels]
 
-    def add(self, batch: DataFrame) -> DataFrame:
+    def add(self, batch: DataFrame, with_known: bool = False) -> DataFrame:
         """Index a stored batch of `anchors`, and return the anchors, old or new, that it matches.
 
         `is_copy` means that the whole context also occurs elsewhere. `is_rival` marks at least one
         anchor of each context that shares its prefix with another, and so may share some windows.
+        Old anchors that an earlier call returned may be left out, unless asked for `with_known`.
         """
         self._merge_equal_levels()
-        batch = batch.select(_COLUMNS)
+        batch, scan = batch.select(_COLUMNS), partial(_scan, with_known)
         met = self._sharing_a_prefix(batch)
         rows = batch.withColumn("is_new", F.lit(True)).union(met.withColumn("is_new", F.lit(False)))
-        scanned = store(map_batches(_in_suffix_order(rows), _scan, _SCANNED))
+        scanned = store(map_batches(_in_suffix_order(rows), scan, _SCANNED))
         release(met)
-        self._levels.append(_Level(1, scanned, scanned.where("is_new").select(_COLUMNS)))
+        self._levels.append(_Level(1, scanned.where("is_new").select(_COLUMNS), scanned))
 
         # Two rows per partition are enough to compare neighbours across partitions.
         edges = scanned.where("is_edge").select(rows.columns).repartition(1)
-        across = map_batches(edges.sortWithinPartitions(_COLUMNS), _scan, _SCANNED)
+        across = map_batches(edges.sortWithinPartitions(_COLUMNS), scan, _SCANNED)
         return store(scanned.union(across).where("is_copy or is_rival").drop("is_new", "is_edge"))
 
     def close(self) -> None:
-        """Free the storage of all levels."""
-        release(*(level.stored for level in self._levels))
+        """Free the scratch storage of all levels. Saved ones stay."""
+        _free(self._levels)
         self._levels = []
 
     def _sharing_a_prefix(self, batch: DataFrame) -> DataFrame:
@@ -99,11 +124,20 @@ class SuffixIndex:
             merging.append(self._levels.pop())
         if len(merging) > 1:
             merged = store(_in_suffix_order(_union(merging)))
-            release(*(level.stored for level in merging))
+            _free(merging)
             merging = [_Level(sum(level.batches for level in merging), merged, merged)]
         self._levels += merging
 
 
+def _level_names(sizes: list[int]) -> list[str]:
+    """Each level's first and last batch, counted from 0."""
+    return [f"{first}-{end - 1}" for first, end in pairwise([0, *accumulate(sizes)])]
+
+
+def _free(levels: list[_Level]) -> None:
+    release(*(level.scratch for level in levels if level.scratch is not None))
+
+
 def _union(levels: list[_Level]) -> DataFrame:
     return reduce(DataFrame.union, (level.suffixes for level in levels))
 
@@ -164,8 +198,8 @@ def _picks(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(changes), np.concatenate(picks)
 
 
-def _scan(batches: Batches) -> Batches:
-    """Flag each row of a sorted partition by its two neighbours, unless neither side is new."""
+def _scan(with_known: bool, batches: Batches) -> Batches:
+    """Flag each row of a sorted partition by its neighbours. A match of two old rows is known."""
     batches = filter(len, batches)
     before, batch = [], next(batches, None)
     while batch is not None:
@@ -177,7 +211,7 @@ def _scan(batches: Batches) -> Batches:
             for combine, name in ((pc.equal, "prefix"), (pc.equal, "digest"), (pc.or_, "is_new"))
         )
         for name, between in (("is_copy", same_digest), ("is_rival", ~same_digest)):
-            links = np.pad(same_prefix & has_new & between, 1)
+            links = np.pad(same_prefix & (has_new | with_known) & between, 1)
             rows = rows.append_column(name, pa.array(links[:-1] | links[1:]))
         is_edge = np.isin(np.arange(len(rows)), [0, len(rows) - 1])
         yield rows.append_column("is_edge", pa.array(is_edge)).slice(len(before), len(batch))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm.corpus import store
-from tallyhouse.llm.repeated_passages import remove_repeats
+from tallyhouse.llm.repeated_passages import RepeatTracker, remove_repeats
 from tallyhouse.llm.suffix_index import SuffixIndex, anchors
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
@@ -26,11 +26,24 @@ def brute_force(rows, size):
 
 
 def assert_equals_brute_force(spark, rows, size, **tuning):
-    found = remove_repeats(documents(spark, rows), size, **tuning).collect()
-    found = [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert_cut(remove_repeats(documents(spark, rows), size, **tuning), rows, size)
+
+
+def assert_cut(cut, rows, size):
+    found = [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in cut.collect()]
     assert_same_rows(found, list(brute_force(rows, size)))
 
 
+def excerpts_of_a_passage():
+    draw, passage = random.Random(2), prose(0, 150)
+    rows = []
+    for n in range(1, 70):
+        start = draw.randrange(len(passage))
+        excerpt = passage[start : start + draw.randint(40, 110)]
+        rows.append((n, prose(n, draw.randint(0, 9)) + excerpt + prose(-n % 7 + 100, 3)))
+    return rows
+
+
 def test_boundaries_overlaps_and_odd_rows(spark):
     letters = "".join(random.Random(1).choices("abcdefgh", k=1000))
     texts = [
@@ -54,12 +67,7 @@ def test_boundaries_overlaps_and_odd_rows(spark):
 
 @pytest.mark.parametrize(("batches", "crowd_size"), [(1, 1000), (5, 3)])
 def test_excerpts_of_a_passage_in_most_documents(spark, as_if_large, batches, crowd_size):
-    draw, passage = random.Random(2), prose(0, 150)
-    rows = []
-    for n in range(1, 70):
-        start = draw.randrange(len(passage))
-        excerpt = passage[start : start + draw.randint(40, 110)]
-        rows.append((n, prose(n, draw.randint(0, 9)) + excerpt + prose(-n % 7 + 100, 3)))
+    rows = excerpts_of_a_passage()
     assert_equals_brute_force(spark, rows, 64, batches=batches, crowd_size=crowd_size)
 
 
@@ -74,5 +82,28 @@ def test_levels_merge_geometrically_and_still_match_their_oldest_batch(spark):
     assert copies == [set(), set(), set(), set(), {0, 4}]
 
 
+def test_a_corpus_that_grows_over_stopped_and_repeated_runs(spark, tmp_path, stop_at_write):
+    rows, odd, folder = excerpts_of_a_passage(), odd_rows()[:-1], str(tmp_path)
+    so_far = []
+    for number, batch in enumerate([rows[:40] + odd[::2], [], rows[40:] + odd[1::2]]):
+        so_far += batch
+        arguments = number, documents(spark, batch), documents(spark, so_far)
+        if number == 2:
+            stop_at_write(2, stored=True)
+            with pytest.raises(OSError, match="stopped"):
+                RepeatTracker(spark, folder, 64).add(*arguments)
+        for _ in range(2):
+            RepeatTracker(spark, folder, 64).add(*arguments)
+    tracker = RepeatTracker(spark, folder, 64)
+    assert_cut(tracker.remove_repeats(documents(spark, so_far)), so_far, 64)
+
+
+def test_a_tracker_starts_empty_and_refuses_a_gap(spark, tmp_path):
+    tracker, nothing = RepeatTracker(spark, str(tmp_path)), documents(spark, [])
+    assert tracker.spans().collect() == []
+    with pytest.raises(ValueError, match="batch 0 must be added"):
+        tracker.add(1, nothing, nothing)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).collect() == []
