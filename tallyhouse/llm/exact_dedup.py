@@ -7,11 +7,14 @@
    shuffled, and are grouped by their bytes, so a chance match of fingerprints joins nothing.
 
 Messages and answers pass through the shared checkpoint folder, where they outlive any executor.
+Tasks fetch their answers from there with PyArrow. In a store that only Spark can read, the answers
+are joined to the texts instead, which shuffles all texts if the suspects are too many to broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -27,12 +30,14 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm import golomb
 from tallyhouse.llm.corpus import store, whole_text
 from tallyhouse.llm.workers import Batches, map_batches, map_groups, row_chunks
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import release, scratch_folder
 
 _FINGERPRINTS_PER_OWNER = 4_000_000
 _MESSAGE = "owner int, count bigint, code binary, sender int"
 _ANSWER = "owner int, bitmap binary, sender int"
+_SCREENED = "doc_id bigint, text_sha256 string, fingerprint bigint, suspect binary"
 
 
 def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
@@ -76,15 +81,31 @@ def _screened(texts: DataFrame, spare_bits: int) -> DataFrame:
     messages.write.partitionBy("sender").parquet(f"{folder.path}/messages")
     messages = spark.read.schema(_MESSAGE).parquet(f"{folder.path}/messages")
     answers = map_groups(messages, "owner", owners, _answer, _ANSWER)
-    answers.repartition("sender").write.partitionBy("sender").parquet(f"{folder.path}/answers")
-
-    schema = "doc_id bigint, text_sha256 string, suspect binary"
-    screened = map_batches(texts, exchange.screen, schema)
-    screened = store(screened.withColumn("row_no", F.monotonically_increasing_id()))
+    if exchange.is_readable():
+        answers.repartition("sender").write.partitionBy("sender").parquet(f"{folder.path}/answers")
+        screened = _numbered(map_batches(texts, exchange.screen, _SCREENED))
+    else:
+        screened = _screened_by_join(texts, messages.join(answers, ["owner", "sender"]), exchange)
     folder.remove()
     return screened
 
 
+def _screened_by_join(texts: DataFrame, answered: DataFrame, exchange: "_Exchange") -> DataFrame:
+    repeated = store(map_batches(answered, exchange.repeated, "repeated bigint").distinct())
+    rows = map_batches(texts, exchange.suspect_all, _SCREENED)
+    is_listed = F.col("fingerprint") == F.col("repeated")
+    rows = rows.join(broadcast_if_small(repeated), is_listed, "left")
+    suspect = F.when(F.col("repeated").isNotNull(), F.col("suspect"))
+    screened = _numbered(rows.withColumn("suspect", suspect))
+    release(repeated)
+    return screened
+
+
+def _numbered(screened: DataFrame) -> DataFrame:
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return store(screened.select("doc_id", "text_sha256", "suspect", row_no))
+
+
 @dataclass(frozen=True)
 class _Exchange:
     """A partition's side of the exchange. Each owner has `span` consecutive fingerprints."""
@@ -112,7 +133,27 @@ class _Exchange:
 
     def screen(self, batches: Batches) -> Batches:
         # A text is a suspect unless it was cleared, so results hold even if rows changed partition.
-        cleared = self._cleared(TaskContext.get().partitionId())
+        return self._screen(batches, self._cleared(TaskContext.get().partitionId()))
+
+    def suspect_all(self, batches: Batches) -> Batches:
+        return self._screen(batches, [])
+
+    def repeated(self, answered: Batches) -> Batches:
+        for row in chain.from_iterable(batch.to_pylist() for batch in answered):
+            share, is_repeated = self._read_answer(row)
+            yield pa.record_batch({"repeated": share[is_repeated]})
+
+    def is_readable(self) -> bool:
+        """Whether PyArrow can reach the folder."""
+        try:
+            system, folder = self._locate()
+            return system.get_file_info(folder).type == FileType.Directory
+        except (OSError, pa.ArrowException):
+            return False
+
+    def _screen(self, batches: Batches, cleared_shares: Iterable[np.ndarray]) -> Batches:
+        # One value beyond the last fingerprint keeps every search inside the array.
+        cleared = np.concatenate([*cleared_shares, [self.owners * self.span]])
         for rows, texts in _lowered(batches):
             fingerprints = self._fingerprints(texts)
             is_unique = cleared[np.searchsorted(cleared, fingerprints)] == fingerprints
@@ -120,6 +161,7 @@ class _Exchange:
                 {
                     "doc_id": rows["doc_id"],
                     "text_sha256": [sha256(text).hexdigest() for text in texts],
+                    "fingerprint": fingerprints,
                     "suspect": pa.array(texts, pa.binary(), mask=is_unique),
                 }
             )
@@ -128,18 +170,24 @@ class _Exchange:
         hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
         return (hashes % (self.owners * self.span)).astype(np.int64)
 
-    def _cleared(self, sender: int) -> np.ndarray:
-        """The sender's fingerprints that occur once in all, ascending, and one beyond the last."""
-        cleared = []
+    def _cleared(self, sender: int) -> Iterator[np.ndarray]:
+        """The sender's fingerprints that occur once in all, ascending, owner by owner."""
         for sent, answer in zip(self._mail("messages", sender), self._mail("answers", sender)):
-            share = sent["owner"] * self.span + golomb.decode(sent["code"], sent["count"])
-            is_repeated = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(share))
-            cleared.append(share[is_repeated == 0])
-        return np.concatenate([*cleared, [self.owners * self.span]])
+            share, is_repeated = self._read_answer(sent | answer)
+            yield share[~is_repeated]
 
-    def _mail(self, kind: str, sender: int) -> list[dict]:
+    def _read_answer(self, answered: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints of a message, and which of them the owner's bitmap calls repeated."""
+        share = answered["owner"] * self.span + golomb.decode(answered["code"], answered["count"])
+        bits = np.unpackbits(np.frombuffer(answered["bitmap"], np.uint8), count=len(share))
+        return share, bits == 1
+
+    def _locate(self) -> tuple[FileSystem, str]:
         # Hadoop and Arrow name S3 differently.
-        system, folder = FileSystem.from_uri(self.uri.replace("s3a://", "s3://"))
+        return FileSystem.from_uri(self.uri.replace("s3a://", "s3://"))
+
+    def _mail(self, kind: str, sender: int) -> list[dict]:
+        system, folder = self._locate()
         box = f"{folder}/{kind}/sender={sender}"
         if system.get_file_info(box).type == FileType.NotFound:
             return []

@@ -1,5 +1,6 @@
 """Golomb codes round-trip, and the fingerprint exchange groups exactly the equal texts."""
 
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -7,12 +8,24 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import golomb
+from tallyhouse.llm import exact_dedup, golomb
 from tallyhouse.llm.exact_dedup import _screened, exact_duplicates
+from tallyhouse.sources.files import TemporaryFolder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(params=["file", "viewfs"])
+def any_shared_folder(request, spark, tmp_path_factory, monkeypatch):
+    """A checkpoint folder that PyArrow can read, and one that only Spark can."""
+    folder = tmp_path_factory.mktemp("shared")
+    link = f"fs.viewfs.mounttable.{folder.name}.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    uris = {"file": folder.as_uri(), "viewfs": f"viewfs://{folder.name}/shared"}
+    in_that_store = partial(TemporaryFolder, parent=uris[request.param])
+    monkeypatch.setattr(exact_dedup, "scratch_folder", in_that_store)
+
+
 @given(st.lists(st.integers(0, 2**50) | st.integers(0, 9)))
 def test_codes_round_trip(values):
     code = golomb.encode(np.array(sorted(values), np.int64))
@@ -24,6 +37,7 @@ def test_codes_come_near_the_entropy():
     assert 8 * len(golomb.encode(values)) / len(values) < 12 + 1.7
 
 
+@pytest.mark.usefixtures("any_shared_folder")
 @pytest.mark.parametrize("spare_bits", [0, 10])
 def test_groups_equal_brute_force_even_when_fingerprints_collide(spark, as_if_large, spare_bits):
     rows = [(n, "Same TEXT" if n % 3 == 0 else prose(n // 2, 5)) for n in range(200)]
@@ -39,11 +53,11 @@ def test_groups_equal_brute_force_even_when_fingerprints_collide(spark, as_if_la
     assert_same_rows(exact_duplicates(documents(spark, rows), spare_bits), expected)
 
 
-def test_only_suspects_keep_their_text(spark):
+def test_only_suspects_keep_their_text(spark, any_shared_folder):
     docs = documents(spark, [(n, prose(n % 490, 8)) for n in range(500)])
     screened = _screened(docs.select("doc_id", "text"), spare_bits=10)
     assert 20 <= screened.dropna(subset="suspect").count() <= 24
 
 
-def test_an_empty_table(spark):
+def test_an_empty_table(spark, any_shared_folder):
     assert exact_duplicates(documents(spark, [])).collect() == []
