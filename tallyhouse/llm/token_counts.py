@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Texts, offsets_of, owners_of, ranges
+from tallyhouse.llm.arrays import offsets_of, owners_of, ranges
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.tokenizing import encode_chunks, read_vocabulary
 from tallyhouse.llm.workers import Batches, map_batches, row_chunks
@@ -92,20 +92,15 @@ def _section(name: str | None, length: Column) -> Column:
 
 def _counts(vocabulary: str, rule: str, batches: Batches) -> Batches:
     for rows, tokens in encode_chunks(vocabulary, row_chunks(batches)):
-        texts, token_bytes = Texts.of(rows["text"]), tokens.byte_offsets()
-        # Characters are numbered through the whole chunk. A token with part of one covers it.
-        characters_before = offsets_of(texts.character_starts())
-        starts = characters_before[token_bytes[:-1] + 1] - 1
-        ends = characters_before[token_bytes[1:]]
-
         sections, per_doc = rows["sections"].flatten(), rows["sections"].value_lengths().to_numpy()
         doc, firsts = owners_of(per_doc), offsets_of(per_doc)
-        doc_bounds = characters_before[texts.offsets]
+        # Characters are numbered through the whole chunk, as in the tokens' spans.
+        doc_bounds = offsets_of(pc.utf8_length(rows["text"]).to_numpy())
         laid_out = offsets_of(np.maximum(pc.fill_null(sections.field("length"), 0).to_numpy(), 0))
         char_start = np.minimum(laid_out[:-1] - laid_out[firsts[doc]], np.diff(doc_bounds)[doc])
         bounds = np.append(doc_bounds[doc] + char_start, doc_bounds[-1])
 
-        n_tokens, n_crossing = _attribute(starts, ends, bounds, rule)
+        n_tokens, n_crossing = _attribute(*tokens.spans(), bounds, rule)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(doc),

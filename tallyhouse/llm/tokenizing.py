@@ -1,16 +1,18 @@
-"""Encoding many texts with a byte-level BPE vocabulary of the `tokenizers` library.
+"""Encoding many texts with any tokenizer of the `tokenizers` library.
 
-Such a tokenizer never joins a visible character to the white space after it, or a letter to the
+Plain byte-level BPE never joins a visible character to the white space after it, or a letter to the
 punctuation after it. Texts can therefore be cut there into pieces, about a word each, whose ids do
 not depend on their surroundings. The ids of recent pieces are remembered, and the library encodes
 only the others. The result is that of encoding each whole text, at a fraction of the cost.
+
+Other tokenizers, such as those that normalise the text, are given each text whole.
 """
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from threading import Timer
@@ -18,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tallyhouse.llm.arrays import GOLDEN, Texts, byte_set, first_bytes, offsets_of, ranges
 
@@ -28,17 +30,19 @@ _BEFORE_END_OF_WIDE_SPACE = byte_set(b"\x80\x81\x9a\xa0\xc2")
 _FIRST_MARK, _LAST_MARK = b"!/"
 _SLOT_BITS, _SLOT_BYTES, _SLOT_IDS = 22, 15, 8
 
+Spans = tuple[np.ndarray, np.ndarray]
+
 
 class Tokens(NamedTuple):
-    """The ids of several texts: those of text i are `ids[offsets[i]:offsets[i + 1]]`."""
+    """The ids of several texts: those of text i are `ids[offsets[i]:offsets[i + 1]]`.
+
+    `spans()` gives each token's start and exclusive end, in characters numbered through all the
+    texts. A token covers at least one character, and the whole of any that it has a part of.
+    """
 
     ids: np.ndarray
     offsets: np.ndarray
-    bytes_per_id: np.ndarray
-
-    def byte_offsets(self) -> np.ndarray:
-        """Where each token starts in the texts' bytes, followed by where the last one ends."""
-        return offsets_of(self.bytes_per_id.take(self.ids))
+    spans: Callable[[], Spans]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -48,18 +52,31 @@ def read_vocabulary(path: str | None = None) -> str:
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     content = file.read_text(encoding="utf-8")
-    if not _encodes_piece_by_piece(json.loads(content)):
-        raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
+    if json.loads(content)["model"].get("dropout"):
+        raise ValueError(f"{file} has dropout, so a task that is run again would give other ids")
     return content
 
 
+class WholeTextEncoder:
+    """Any tokenizer, with the character offsets that it reports itself."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self._tokenizer = _load(vocabulary)
+
+    def encode(self, texts: Texts) -> Tokens:
+        """The ids of each whole text, with no special tokens added, no padding and no cut."""
+        strings = texts.to_arrow(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+        offsets = offsets_of(list(map(len, encodings)))
+        return Tokens(ids, offsets, partial(_reported_spans, strings, encodings))
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of recent pieces."""
+    """A plain byte-level BPE tokenizer that remembers the ids of recent pieces."""
 
     def __init__(self, vocabulary: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer = _load(vocabulary)
         ids = self._tokenizer.get_vocab()
         # A byte-level token is spelt with one character for each byte.
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
@@ -88,7 +105,13 @@ class Encoder:
         ids, is_new = np.empty(offsets[-1], self._id_type), np.zeros(offsets[-1], bool)
         is_new[ranges(offsets[new], counts[new])] = True
         ids[is_new], ids[~is_new] = new_ids, known_ids
-        return Tokens(ids, offsets[first_pieces], self._token_bytes)
+        return Tokens(ids, offsets[first_pieces], partial(self._spans, texts, ids))
+
+    def _spans(self, texts: Texts, ids: np.ndarray) -> Spans:
+        """Byte-level tokens tile the texts, so their lengths tell where they lie."""
+        bounds = offsets_of(self._token_bytes.take(ids))
+        characters_before = offsets_of(texts.character_starts())
+        return characters_before[bounds[:-1] + 1] - 1, characters_before[bounds[1:]]
 
     def _encode_pieces(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first_pieces: np.ndarray
@@ -141,6 +164,12 @@ class _PieceTable:
         self._spellings[slots] = np.column_stack([head[stored], tail[stored]])
 
 
+def encoder_for(vocabulary: str) -> Encoder | WholeTextEncoder:
+    """The faster of the encoders that are right for a result of `read_vocabulary`."""
+    kind = Encoder if _encodes_piece_by_piece(json.loads(vocabulary)) else WholeTextEncoder
+    return kind(vocabulary)
+
+
 class _SharedEncoder:
     """This process's encoder, kept from task to task and freed once no task has used it lately.
 
@@ -150,11 +179,11 @@ class _SharedEncoder:
     idle_seconds = 3.0
 
     def __init__(self) -> None:
-        self._build = lru_cache(maxsize=1)(Encoder)
+        self._build = lru_cache(maxsize=1)(encoder_for)
         self._expiry = Timer(0, self._build.cache_clear)
 
     @contextmanager
-    def __call__(self, vocabulary: str) -> Iterator[Encoder]:
+    def __call__(self, vocabulary: str) -> Iterator[Encoder | WholeTextEncoder]:
         """Borrow the encoder for a result of `read_vocabulary`."""
         self._expiry.cancel()
         try:
@@ -177,6 +206,25 @@ def encode_chunks(
             yield rows, encoder.encode(Texts.of(rows["text"]))
 
 
+def _load(vocabulary: str) -> Tokenizer:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _reported_spans(texts: list[str], encodings: list[Encoding]) -> Spans:
+    pairs = chain.from_iterable(each.offsets for each in encodings)
+    starts, ends = np.fromiter(pairs, np.dtype((np.int64, 2))).T
+    lengths, counts = list(map(len, texts)), list(map(len, encodings))
+    # Trimming white space can leave a token no width, even at the very end of its text.
+    starts = np.minimum(starts, np.repeat(lengths, counts) - 1)
+    before = np.repeat(offsets_of(lengths)[:-1], counts)
+    return before + starts, before + np.maximum(ends, starts + 1)
+
+
 def _cuts(texts: Texts) -> np.ndarray:
     """The bounds of the texts, and places inside them that no token can reach across."""
     data = texts.data
@@ -212,7 +260,7 @@ def _spellings(
 
 
 def _encodes_piece_by_piece(tokenizer: dict) -> bool:
-    splitter = tokenizer.get("pre_tokenizer") or {}
+    splitter, model = tokenizer.get("pre_tokenizer") or {}, tokenizer["model"]
     added_tokens_are_words = all(
         all(_LAST_MARK < ord(letter) < 0x80 for letter in token["content"])
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -222,7 +270,8 @@ def _encodes_piece_by_piece(tokenizer: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(tokenizer.get(step) for step in ("normalizer", "truncation", "padding"))
-        and not tokenizer["model"].get("dropout")
+        and not tokenizer.get("normalizer")
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and added_tokens_are_words
     )

@@ -1,9 +1,11 @@
 """Encoding, grammar compression, stored shards and attribution agree with the plain tokenizer."""
 
+import os
 import random
 import weakref
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 from threading import Event
 
 import numpy as np
@@ -12,13 +14,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, processors
 
 from tallyhouse.llm.arrays import Texts
 from tallyhouse.llm.grammar import compress
 from tallyhouse.llm.token_counts import RULES, count_by_field, count_by_line
 from tallyhouse.llm.token_shards import TokenShards, write_token_shards
-from tallyhouse.llm.tokenizing import Encoder, read_vocabulary, shared_encoder
+from tallyhouse.llm.tokenizing import Encoder, encoder_for, read_vocabulary, shared_encoder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
 
@@ -53,12 +55,28 @@ def test_a_worker_keeps_its_encoder_between_tasks_but_not_for_good(monkeypatch):
     assert freed.wait(timeout=10)
 
 
-def test_a_tokenizer_that_changes_the_text_is_refused(tmp_path):
+def test_a_tokenizer_that_encodes_at_random_is_refused(tmp_path):
     tokenizer = Tokenizer.from_str(read_vocabulary())
+    tokenizer.model.dropout = 0.1
+    tokenizer.save(str(tmp_path / "random.json"))
+    with pytest.raises(ValueError, match="has dropout"):
+        read_vocabulary(str(tmp_path / "random.json"))
+
+
+def test_a_tokenizer_never_cuts_or_pads_a_text(encode):
+    tokenizer, texts = Tokenizer.from_str(read_vocabulary()), [prose(1, 50), "a"]
     tokenizer.enable_truncation(10)
-    tokenizer.save(str(tmp_path / "short.json"))
-    with pytest.raises(ValueError, match="not a plain byte-level"):
-        read_vocabulary(str(tmp_path / "short.json"))
+    tokenizer.enable_padding()
+    ids, offsets, _ = encoder_for(tokenizer.to_str()).encode(Texts.of(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [encode(t).ids for t in texts]
+
+
+def test_a_token_of_no_width_covers_a_character_of_its_own_text():
+    tokenizer = Tokenizer.from_str(read_vocabulary())
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.post_processor = processors.ByteLevel(trim_offsets=True)
+    tokens = encoder_for(tokenizer.to_str()).encode(Texts.of(pa.array(["A ", "", "b"])))
+    assert list(zip(*tokens.spans())) == [(0, 1), (1, 2), (2, 3)]
 
 
 @settings(deadline=None, max_examples=300)
@@ -126,6 +144,24 @@ def test_fields_get_tokens_by_the_offsets_of_the_library(spark, encode, rule):
     assert_same_rows(counts.drop("section"), expected)
 
 
+def test_a_tokenizer_that_lowers_the_text_and_drops_white_space(spark, tmp_path):
+    path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = Tokenizer.from_file(path)
+    rows = [(n, prose(n, n).upper(), f"{prose(-n, 3)} 漢😀\n") for n in range(30)]
+    rows += [(30, "Inter", "national  news"), (31, None, None), (32, " ", "\n")]
+    table = frame(spark, rows, "doc_id bigint, title string, text string")
+    counts, stored = [], []
+    for doc_id, *fields in rows:
+        fields = [field or "" for field in fields]
+        whole, text = tokenizer.encode_batch(["".join(fields), fields[1]], add_special_tokens=False)
+        counts += [(doc_id, *row) for row in attributed(whole, fields, RULES[0])]
+        stored.append((doc_id, np.array([*text.ids, 2], "<u4").tobytes()))
+    found = count_by_field(table, ["title", "text"], separator="", tokenizer_path=path)
+    assert_same_rows(found.drop("section"), counts)
+    shards = write_token_shards(table, str(tmp_path), end_id=2, tokenizer_path=path)
+    assert_same_rows(shards.documents().select("doc_id", "ids"), stored)
+
+
 def test_lines_of_odd_rows(spark, encode):
     rows = [(1, "one\n\n\ntwo\n"), (2, "\n"), (3, "a\n\n"), *odd_rows()]
     expected = []
