@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ColumnOrName, tier_of
-from tallyhouse.functions.conditions import relabel
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.functions.conditions import all_of, relabel
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import hot_group_rows, shuffle_partitions
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import materialize, release, temporarily
 
 # How many rows of a group that is just hot the detecting sample should see.
 _SAMPLED_PER_HOT_GROUP = 100
@@ -72,57 +72,86 @@ def quantile_segments(
 def in_sequence(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, and the `previous` and `following` order values.
 
-    This suits a large table of mostly small groups: it is shuffled once, and only the groups
-    found to be hot are sliced. Columns sort ascending, nulls first.
+    The table is sampled and then shuffled once. If the sample shows a hot group, some sampled rows
+    become the ends of equal slices, which divide groups wherever they fall. Only where equal rows
+    would overfill a slice is the table written down, with a number to tell them apart. Columns
+    sort ascending, nulls first.
     """
-    hot_groups = materialize(_hot_groups(df, by))
-    if not hot_groups.isEmpty():
-        return _in_sequence_with_slices(df, by, order, broadcast_if_small(hot_groups))
-    release(hot_groups)
-    group, key = Window.partitionBy(*by).orderBy(*order), F.struct(*order)
-    return df.select(
-        *df.columns,
-        F.row_number().over(group).cast("bigint").alias("position"),
-        F.lag(key).over(group).alias("previous"),
-        F.lead(key).over(group).alias("following"),
-    )
+    ends = _slice_ends(df, by, order)
+    if ends is None:
+        group, key = Window.partitionBy(*by).orderBy(*order), F.struct(*order)
+        return df.select(
+            *df.columns,
+            F.row_number().over(group).cast("bigint").alias("position"),
+            F.lag(key).over(group).alias("previous"),
+            F.lead(key).over(group).alias("following"),
+        )
+    if ends.where(F.size(F.array_distinct("ends")) < F.size("ends")).isEmpty():
+        return _in_sequence_with_slices(df, by, order, ends)
+    release(ends)
+    numbered = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
+    ends = _slice_ends(numbered, by, [*order, "_tie"], only_if_hot=False)
+    return _in_sequence_with_slices(numbered, by, order, ends).drop("_tie")
+
+
+def _slice_ends(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], only_if_hot: bool = True
+) -> DataFrame | None:
+    """One stored row with the `ends` of all slices but the last: sampled rows, in order."""
+    limit, tasks = hot_group_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / limit)
+    with temporarily(df.select(*by, *order).sample(fraction, seed=1)) as sample:
+        sizes = sample.groupBy(*by).agg(F.count("*").alias("_rows"))
+        if only_if_hot and sizes.where(F.col("_rows") >= limit * fraction).isEmpty():
+            return None
+        placed = ranked(sample.select(F.struct("*").alias("place")), ["place"])
+        position, size = F.col("position"), F.col("group_size")
+        ends = placed.where((position * tasks % size < tasks) & (position < size))
+        return materialize(ends.agg(F.sort_array(F.collect_list("place")).alias("ends")))
 
 
 def _in_sequence_with_slices(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], hot_groups: DataFrame
+    df: DataFrame, by: Sequence[str], order: Sequence[str], stored_ends: DataFrame
 ) -> DataFrame:
-    is_listed = F.xxhash64(*by) == F.col("_hot_key")
-    # The input partition breaks ties, so that even identical rows spread over slices.
-    hot = df.withColumn("_origin", F.spark_partition_id()).join(hot_groups, is_listed, "left_semi")
-    # A fixed number of slices: copies compress so well that Spark would put them all in one.
+    ends, number, key = stored_ends.scalar(), F.col("_slice"), F.struct(*order)
+    place = F.struct(*stored_ends.schema["ends"].dataType.elementType.names)
     tasks = shuffle_partitions(df.sparkSession)
-    hot = _as_slices(hot.repartitionByRange(tasks, *by, *order, "_origin").drop("_origin"))
-    slices, key = Window.partitionBy(*by).orderBy("_slice"), F.struct(*order)
-    # At most one row per slice plus one per hot group.
-    carried = materialize(
-        hot.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min(key).alias("_first"), F.max(key).alias("_last"))
-        .select(
-            *by,
-            "_slice",
-            (F.sum("_rows").over(slices) - F.col("_rows")).alias("_before"),
-            F.lag("_last").over(slices).alias("_previous"),
-            F.lead("_first").over(slices).alias("_following"),
-        )
-    )
-    hot = join_null_safe(hot, broadcast_if_small(carried), [*by, "_slice"])
-    cold = df.join(hot_groups, is_listed, "left_anti")
-    cold = cold.withColumn("_slice", F.pmod(F.hash(*by), F.lit(tasks)))
-    rows = hot.unionByName(cold, allowMissingColumns=True).repartitionById(tasks, "_slice")
-    own_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    # A binary search for the number of ends that lie before the row.
+    sliced = df.withColumn("_slice", F.lit(0))
+    for bit in reversed(range((tasks - 1).bit_length())):
+        further = number + (1 << bit)
+        is_past = F.get(ends, further - 1) < place
+        sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(number))
+    rows = sliced.repartitionById(tasks, "_slice")
+
+    start, end = F.get(ends, number - 1), F.get(ends, number)
+    began_earlier = (start < place) & all_of(start[name].eqNullSafe(F.col(name)) for name in by)
+    may_go_on = (place <= end) & all_of(end[name].eqNullSafe(F.col(name)) for name in by)
+    # Spark reuses the shuffle if every column is needed here, and skips a summary that none reads.
+    slices = (rows if set(df.columns) <= {*by, *order} else sliced).groupBy(number)
+    through_here = Window.partitionBy(*(end[name] for name in by)).orderBy(number)
+    counts = slices.agg(F.count_if(may_go_on).alias("_rows"))
+    before = _by_slice(counts, F.sum("_rows").over(through_here))
+    firsts = _by_slice(slices.agg(F.min(F.when(began_earlier, key)).alias("_key")), F.col("_key"))
+
+    rows_before = F.when(began_earlier, F.get(before, number - 1)).otherwise(0)
+    last_before = F.when(began_earlier, F.struct(*(start[name].alias(name) for name in order)))
+    first_after = F.when(may_go_on, F.get(firsts, number + 1))
+    own_slice = Window.partitionBy(*by, number).orderBy(*order)
     return rows.select(
         *df.columns,
-        (F.row_number().over(own_slice) + F.coalesce("_before", F.lit(0))).alias("position"),
-        F.coalesce(F.lag(key).over(own_slice), "_previous").alias("previous"),
-        F.coalesce(F.lead(key).over(own_slice), "_following").alias("following"),
+        (F.row_number().over(own_slice) + rows_before).alias("position"),
+        F.coalesce(F.lag(key).over(own_slice), last_before).alias("previous"),
+        F.coalesce(F.lead(key).over(own_slice), first_after).alias("following"),
     )
 
 
+def _by_slice(summary: DataFrame, value: Column) -> Column:
+    """An array with a value per slice. A slice holds its end, so only the last can be empty."""
+    values = summary.select(F.struct("_slice", value.alias("value")).alias("entry"))
+    return values.agg(F.sort_array(F.collect_list("entry"))["value"]).scalar()
+
+
 def _as_slices(ranges: DataFrame) -> DataFrame:
     # Range boundaries come from a sample, so they are fixed by writing the result down.
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
@@ -146,12 +175,3 @@ def _carried_sums(
         )
         .where(F.col("_slices") > 1)
     )
-
-
-def _hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Key hashes of the groups that a sample shows to be hot. A miss costs only speed."""
-    limit = hot_group_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / limit)
-    sampled = df.select(F.xxhash64(*by).alias("_hot_key")).sample(fraction, seed=1)
-    sizes = sampled.groupBy("_hot_key").count()
-    return sizes.where(F.col("count") >= limit * fraction).select("_hot_key")

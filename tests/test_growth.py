@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries
 from tallyhouse.operators.neighbours import nearest_neighbours
-from tallyhouse.session import settings
+from tallyhouse.session import HOT_GROUP_ROWS, settings
 from tests.support import add_file, source_table
 
 START = datetime(2022, 1, 1)
@@ -87,6 +87,16 @@ def test_a_micro_batch_costs_no_more_after_ten_times_the_history(
     assert large["read"] <= 1.5 * small["read"] or not reads_stay_flat
 
 
+@pytest.mark.parametrize("name", ["purchase_gaps", "next_item_transitions"])
+def test_histories_with_a_hot_account_take_two_scans_and_one_shuffle(spark, tmp_path, name):
+    size = 60_000
+    rows = [(buyer if buyer % 3 else 0, *rest) for buyer, *rest in purchases(range(size))]
+    add_file(tmp_path / "in", "purchases", source_table("purchases", rows))
+    with settings(spark, {HOT_GROUP_ROWS: "10000"}), counted(spark, tmp_path) as work:
+        queries()[name](spark, str(tmp_path / "in")).write.format("noop").mode("append").save()
+    assert work["read"] < 2.1 * size and work["shuffled"] < 1.1 * size
+
+
 def test_the_neighbour_search_stays_near_linear_with_far_away_queries(spark, tmp_path):
     costs = []
     for size in (3_000, 30_000):

@@ -23,6 +23,7 @@ from tallyhouse.operators.quantiles import distribution, group_medians, median,
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.statistics import kruskal_wallis, rank_correlations, welch_test
 from tallyhouse.operators.trimming import Limit, percentile_bounds, trim_outliers
+from tests.failures import losing_shuffles
 from tests.support import assert_same_rows, components_of, frame, rows_of
 
 
@@ -52,6 +53,22 @@ def test_sequences_equal_a_plain_window_even_among_identical_rows(spark, as_if_l
     assert_same_rows(in_sequence(rows, ["key"], ["x"]), plain)
 
 
+@pytest.mark.parametrize("others", [[], ["x"]])
+def test_sequences_carry_over_slices_of_distinct_rows(spark, as_if_large, skewed, others):
+    rows = frame(spark, skewed, SKEWED).withColumn("gap", F.nullif(F.col("id") % 3, F.lit(0)))
+    rows, order = rows.select("key", "gap", "id", *others), ["gap", "id"]
+    history, key = Window.partitionBy("key").orderBy(*order), F.struct(*order)
+    plain = rows.select("*", *(f.over(history) for f in (F.row_number(), F.lag(key), F.lead(key))))
+    assert_same_rows(in_sequence(rows, ["key"], order), plain)
+
+
+def test_sequences_survive_the_loss_of_shuffle_output(spark, as_if_large, skewed):
+    rows = frame(spark, skewed, SKEWED)
+    with losing_shuffles(spark):
+        found = in_sequence(rows, ["key"], ["x", "id"]).toArrow()
+    assert_same_rows(found, in_sequence(rows, ["key"], ["x", "id"]))
+
+
 @pytest.mark.parametrize("size, tiers", [(8, "aaabbbcc"), (2, "ab"), (3, "abc")])
 def test_earlier_segments_take_the_spare_rows(spark, size, tiers):
     segments = quantile_segments(spark.range(size), ["id"], "abc").select("id", "segment")
