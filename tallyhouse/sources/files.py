@@ -14,15 +14,22 @@ def publish(
     """Store `df` as the plain Parquet table `<folder>/<name>` and return it as read back.
 
     The rows are written under `_staging` and moved into place once complete, so a job that
-    stops never leaves half a table. An earlier edition is kept under `_superseded`.
+    stops never leaves half a table. An earlier edition is kept under `_superseded`, and is put
+    back if the new one cannot take its place.
     """
     spark = df.sparkSession
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     staged, target = f"{folder}/_staging/{edition}", f"{folder}/{name}"
     df.write.options(**parquet_options).partitionBy(*partition_by).parquet(staged)
-    if exists(spark, target):
-        _move(spark, target, f"{folder}/_superseded/{name}/{edition}")
-    _move(spark, staged, target)
+    superseded = f"{folder}/_superseded/{name}/{edition}"
+    try:
+        if exists(spark, target):
+            _move(spark, target, superseded)
+        _move(spark, staged, target)
+    except BaseException:
+        if exists(spark, superseded) and not exists(spark, target):
+            _move(spark, superseded, target)
+        raise
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 

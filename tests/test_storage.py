@@ -56,6 +56,14 @@ def test_publishing_replaces_a_table_but_keeps_the_old_files(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_failed_move_puts_the_earlier_edition_back(spark, tmp_path, stop_at_write):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    stop_at_write(1, stored=False)
+    with pytest.raises(OSError, match="stopped"):
+        publish(spark.range(5), str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+
+
 def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
     publish(spark.range(3), str(tmp_path), "numbers")
     failing = spark.range(9, numPartitions=1).where(F.assert_true(F.col("id") < 8).isNull())
