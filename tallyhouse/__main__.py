@@ -1,16 +1,14 @@
 """The command line: `python -m tallyhouse list` and `python -m tallyhouse run`."""
 
 import argparse
-import inspect
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
 from tallyhouse import catalog
+from tallyhouse.commands import add_commands, listing, run_queries
 from tallyhouse.functions.conditions import Range
 from tallyhouse.housing.listings import DEFAULT_MARKET, Market
-from tallyhouse.session import start_session
-from tallyhouse.sources.files import publish
 from tallyhouse.sources.tables import SourceError
 
 
@@ -19,23 +17,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        print(_listing())
+        print(listing(catalog.SUBJECTS))
         return
+    market = Market(**{name: getattr(arguments, name) for name in asdict(DEFAULT_MARKET)})
     try:
-        _run(arguments)
+        run_queries(catalog.queries(), arguments, market=market)
     except SourceError as error:
         parser.exit(1, f"tallyhouse: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=main.__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every query and say what it gives")
-    run = commands.add_parser("run", help="run queries and show their first rows")
-    run.add_argument("names", nargs="+", metavar="query", choices=catalog.queries())
-    run.add_argument("--input", required=True, help="folder of <table>.parquet sources")
-    run.add_argument("--output", help="folder to store the results in; without it none are kept")
-    run.add_argument("--master", help="Spark master, if the environment does not set one")
+    run = add_commands(parser, catalog.queries())
     market = run.add_argument_group("housing market")
     for name, default in asdict(DEFAULT_MARKET).items():
         option = f"--{name.replace('_', '-')}"
@@ -54,27 +47,5 @@ def _periods(text: str) -> tuple[Range, ...]:
     return tuple(Range(label, *map(float, days)) for label, *days in periods)
 
 
-def _listing() -> str:
-    lines = []
-    for subject in catalog.SUBJECTS:
-        queries = catalog.queries(subject).items()
-        lines += [subject, *(f"  {name:<32}{inspect.getdoc(query)}" for name, query in queries)]
-    return "\n".join(lines)
-
-
-def _run(arguments: argparse.Namespace) -> None:
-    spark, queries = start_session(arguments.master), catalog.queries()
-    market = Market(**{name: getattr(arguments, name) for name in asdict(DEFAULT_MARKET)})
-    options = {"output": arguments.output, "market": market}
-    for name in arguments.names:
-        taken = inspect.signature(queries[name]).parameters.keys() & options.keys()
-        result = queries[name](spark, arguments.input, **{key: options[key] for key in taken})
-        # A query that takes the output folder is a job, and has stored its own tables.
-        if arguments.output and "output" not in taken:
-            result = publish(result, arguments.output, name)
-        print(name)
-        result.show(truncate=40)
-
-
 if __name__ == "__main__":
     main()
