@@ -1,4 +1,8 @@
-"""Finding benchmark passages in training documents, through a positional inverted index."""
+"""Finding benchmark passages in training documents, through a positional inverted index.
+
+Each function indexes the documents and frees the index again. To check several benchmarks against
+one corpus, make a `PhraseIndex` of the same documents once and pass it as `index`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +14,11 @@ from tallyhouse.sources.scratch import release
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """Each place where a document has `window` consecutive words of a benchmark item.
 
@@ -18,20 +26,24 @@ def benchmark_matches(
     matches nothing. The result has the document key, `item_id`, and `start` and `length` in words.
     `slop` also admits near matches, as in `PhraseIndex.search`.
     """
-    occurrences, items = _search(docs, benchmark, window, slop)
+    occurrences, items = _search(docs, benchmark, window, slop, index)
     matches = occurrences.join(broadcast_if_small(items), "phrase_id")
     return matches.select(*KEY, "item_id", "start", "length")
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """Add `n_words`, `n_hit` (the words inside any match), `item_ids` and `contaminated`.
 
     `item_ids` holds the matching items' ids once each, as sorted strings. An item with a null id
     marks words but is not listed.
     """
-    occurrences, items = _search(docs, benchmark, window, slop)
+    occurrences, items = _search(docs, benchmark, window, slop, index)
     start, end = F.col("start"), F.col("start") + F.col("length")
     before = Window.partitionBy(*KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(end - F.greatest(start, F.max(end).over(before), F.lit(0)), F.lit(0))
@@ -54,15 +66,19 @@ def contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """The documents without any match, with their columns unchanged."""
-    occurrences, _ = _search(docs, benchmark, window, slop)
+    occurrences, _ = _search(docs, benchmark, window, slop, index)
     return without(docs, store(occurrences.select(*KEY).distinct()))
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, window: int, slop: int
+    docs: DataFrame, benchmark: DataFrame, window: int, slop: int, index: PhraseIndex | None
 ) -> tuple[DataFrame, DataFrame]:
     """The occurrences of the distinct windows, and the items that each window comes from."""
     last_start = F.greatest(F.size("words") - window + 1, F.lit(1))
@@ -75,7 +91,8 @@ def _search(
     )
     numbered = windows.select("terms").distinct()
     phrases = store(numbered.withColumn("phrase_id", F.monotonically_increasing_id()))
-    index = PhraseIndex.build(docs)
-    occurrences = index.search(phrases, slop)
-    release(index.postings)
+    searched = index or PhraseIndex.build(docs)
+    occurrences = searched.search(phrases, slop)
+    if index is None:
+        release(searched.postings)
     return occurrences, windows.join(phrases, "terms").select("phrase_id", "item_id")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm import golomb
-from tallyhouse.llm.corpus import store, whole_text
+from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, one_each, store
 from tallyhouse.llm.workers import Batches, map_batches, map_groups, row_chunks
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import shuffle_partitions
@@ -37,7 +37,7 @@ from tallyhouse.sources.scratch import release, scratch_folder
 _FINGERPRINTS_PER_OWNER = 4_000_000
 _MESSAGE = "owner int, count bigint, code binary, sender int"
 _ANSWER = "owner int, bitmap binary, sender int"
-_SCREENED = "doc_id bigint, text_sha256 string, fingerprint bigint, suspect binary"
+_SCREENED = f"{KEY_SCHEMA}, text_sha256 string, fingerprint bigint, suspect binary"
 
 
 def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
@@ -49,30 +49,40 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
     About one unique text in 2^`spare_bits` is shuffled needlessly. Results never depend on it.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    screened = _screened(texts, spare_bits)
+    return _grouped(docs, spare_bits).drop("version")
+
+
+def drop_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
+    """The one row that stays of each group of `exact_duplicates`, with its columns unchanged."""
+    holders = _grouped(docs, spare_bits).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    keys = holders.groupBy(*KEY).agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    return one_each(docs, store(keys.where("kept")))
+
+
+def _grouped(docs: DataFrame, spare_bits: int) -> DataFrame:
+    screened = _screened(docs, spare_bits)
     unique = screened.where(F.col("suspect").isNull()).select(
-        "doc_id",
+        *KEY,
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
         F.lit(True).alias("kept"),
         "text_sha256",
     )
-    suspects, rank = screened.where(F.col("suspect").isNotNull()), F.struct("doc_id", "row_no")
+    suspects, rank = screened.where(F.col("suspect").isNotNull()), F.struct(*KEY, "row_no")
     same_bytes = ["text_sha256", "suspect"]
     groups = suspects.groupBy(same_bytes).agg(
         F.max(rank).alias("keeper"), F.count("*").alias("group_size")
     )
     # Copies compress so well that their stored size must not tempt Spark to broadcast them.
     verified = suspects.join(store(groups).hint("merge"), same_bytes).select(
-        "doc_id", "keeper.doc_id", "group_size", rank == F.col("keeper"), "text_sha256"
+        *KEY, "keeper.doc_id", "group_size", rank == F.col("keeper"), "text_sha256"
     )
     return unique.union(verified)
 
 
-def _screened(texts: DataFrame, spare_bits: int) -> DataFrame:
-    """Each row's `doc_id`, `row_no` and digest, and its lowered text if it is a `suspect`."""
-    spark, rows = texts.sparkSession, texts.count()
+def _screened(docs: DataFrame, spare_bits: int) -> DataFrame:
+    """Each row's key, `row_no` and digest, and its lowered text if it is a `suspect`."""
+    spark, texts, rows = docs.sparkSession, keyed_texts(docs), docs.count()
     owners = max(shuffle_partitions(spark), ceil(rows / _FINGERPRINTS_PER_OWNER))
     folder = scratch_folder(spark)
     exchange = _Exchange(folder.uri, owners, (rows << spare_bits) // owners + 1)
@@ -103,7 +113,7 @@ def _screened_by_join(texts: DataFrame, answered: DataFrame, exchange: "_Exchang
 
 def _numbered(screened: DataFrame) -> DataFrame:
     row_no = F.monotonically_increasing_id().alias("row_no")
-    return store(screened.select("doc_id", "text_sha256", "suspect", row_no))
+    return store(screened.select(*KEY, "text_sha256", "suspect", row_no))
 
 
 @dataclass(frozen=True)
@@ -159,7 +169,7 @@ class _Exchange:
             is_unique = cleared[np.searchsorted(cleared, fingerprints)] == fingerprints
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"],
+                    **{name: rows[name] for name in KEY},
                     "text_sha256": [sha256(text).hexdigest() for text in texts],
                     "fingerprint": fingerprints,
                     "suspect": pa.array(texts, pa.binary(), mask=is_unique),

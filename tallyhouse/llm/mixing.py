@@ -85,6 +85,14 @@ class Mix:
         counted = attach(self._docs, self._copies.withColumnRenamed("copies", copies), ["source"])
         return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
+    def in_order(self) -> DataFrame:
+        """The `documents` with the `epoch` and `position` of each turn, sorted by position.
+
+        Rows that are queued as one share their positions.
+        """
+        turns = attach(self._docs, self.schedule, ["source"])
+        return turns.where(F.col("position").isNotNull()).orderBy("position")
+
 
 def _with_targets(totals: DataFrame, limit: float, max_epochs: int) -> DataFrame:
     """Add each source's `target`: a common level times its weight, or all its epochs if less."""

@@ -62,6 +62,15 @@ def test_matches_are_located_and_only_their_documents_go(spark):
     assert_same_rows(decontaminate(docs, items), docs.where("text = 'a red hen'"))
 
 
+def test_a_saved_index_serves_several_benchmarks(spark, tmp_path):
+    docs, folder = documents(spark, [(1, "a red fox"), (2, "a red hen")]), f"{tmp_path}/postings"
+    PhraseIndex.build(docs).postings.write.partitionBy("shard").parquet(folder)
+    index = PhraseIndex(spark.read.parquet(folder))
+    for item, clean in (("red fox", 2), ("red hen", 1)):
+        kept = decontaminate(docs, frame(spark, [(7, item)], ITEMS), index=index)
+        assert_same_rows(kept.select("doc_id"), [(clean,)])
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
     assert decontaminate(documents(spark, [(1, "a")]), frame(spark, [], ITEMS)).count() == 1

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import exact_dedup, golomb
-from tallyhouse.llm.exact_dedup import _screened, exact_duplicates
+from tallyhouse.llm.exact_dedup import _screened, drop_exact_duplicates, exact_duplicates
 from tallyhouse.sources.files import TemporaryFolder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
@@ -59,5 +59,11 @@ def test_only_suspects_keep_their_text(spark, any_shared_folder):
     assert 20 <= screened.dropna(subset="suspect").count() <= 24
 
 
+def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
+    gone = [(1, "same", "a"), (None, "Same", None), (3, "twice", "a"), (4, "", "a")]
+    stay = [(2, "SAME", "b"), (3, "twice", "a"), (3, "other", None), (5, None, "b"), (None, "x")]
+    assert_same_rows(drop_exact_duplicates(documents(spark, gone + stay)), documents(spark, stay))
+
+
 def test_an_empty_table(spark, any_shared_folder):
     assert exact_duplicates(documents(spark, [])).collect() == []

@@ -41,6 +41,7 @@ def test_every_prefix_has_the_target_shares_and_unweighted_sources_give_nothing(
         assert shares == {"b": 3 * length // 4, "c": length // 4}
     of_b = [row.doc_id for row in taken if row.source == "b"]
     assert of_b != sorted(of_b)
+    assert [row.text for row in mix.in_order().collect()] == [prose(r.doc_id, 10) for r in taken]
 
 
 def test_odd_rows_are_reported_and_repeated_as_often_as_taken(spark):
@@ -55,6 +56,7 @@ def test_odd_rows_are_reported_and_repeated_as_often_as_taken(spark):
     assert mix.documents().columns == docs.columns
     repeated = [(row.doc_id,) for row in report for _ in range(row.copies)]
     assert_same_rows(mix.documents().select("doc_id"), repeated)
+    assert_same_rows(mix.in_order().select("doc_id"), repeated)
 
 
 def test_an_empty_table(spark):
