@@ -8,10 +8,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm import queries, recipe
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.corpus import store
 from tallyhouse.llm.definitions import sql_definition
 from tallyhouse.llm.token_shards import TokenShards
 from tallyhouse.llm.tokenizing import read_vocabulary
+from tests.failures import losing_shuffles
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame, sql
 
@@ -43,6 +45,26 @@ def test_personal_data_is_listed_by_kind_and_then_by_place(spark, tmp_path):
     assert tuple(row) == (1, 2, 1, 0, 0, "email:11:18,email:19:26,ip:2:10")
 
 
+@pytest.mark.parametrize(
+    "query", [queries.exact_copies, queries.near_copies, queries.source_mix, queries.token_shards]
+)
+def test_a_query_survives_the_loss_of_shuffle_output(spark, as_if_large, tmp_path, query):
+    rows = [(n, prose(n % 70, 40), "abc"[n % 3]) for n in range(100)]
+    folder = write_corpus(spark, tmp_path, rows + odd_rows()[:-1])
+    with losing_shuffles(spark):
+        found = query(spark, folder).toArrow()
+    assert_same_rows(found, query(spark, folder))
+
+
+def test_the_command_line_lists_queries_and_stores_their_results(spark, tmp_path, capsys):
+    folder = write_corpus(spark, tmp_path, [(1, "a\nb"), (2, "c")])
+    main(["list"])
+    assert "near_copies" in capsys.readouterr().out
+    main(["run", "line_token_counts", "token_shards", "--input", folder, "--output", folder])
+    assert spark.read.parquet(f"{folder}/line_token_counts").count() == 3
+    assert TokenShards(spark, f"{folder}/token_shards").documents().count() == 2
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     # The insults are made up for the test.
     rows = [(n, prose(n, 60) + " you idiot" * (n % 5 == 0), "ab"[n % 2]) for n in range(100)]
