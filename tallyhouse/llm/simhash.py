@@ -113,7 +113,7 @@ def _search(
     sampled = shards * _SAMPLED_PER_SHARD
     sample = points.sample(min(1.0, sampled / max(total, 1)), seed=0).toArrow()["fingerprint"]
     sample = np.union1d(sample.to_numpy(), [0]).view(np.uint64)
-    top = VantageTree(sample, ceil(len(sample) / shards))
+    top = VantageTree(sample, ceil(len(sample) / shards), keep_empty=True)
 
     schema = "shard int, is_visit boolean, points binary"
     routed = map_batches(points, partial(_route, top, distance), schema)
@@ -125,6 +125,8 @@ def _route(top: VantageTree, distance: int, batches: Batches) -> Batches:
     for batch in filter(len, batches):
         points = batch["fingerprint"].to_numpy().view(np.uint64)
         points, shard, is_own = map(np.concatenate, zip(*top.route(points, distance, one_way=True)))
+        if (residents := is_own.sum()) != len(batch):
+            raise RuntimeError(f"{len(batch)} fingerprints became {residents} residents of shards")
         address = 2 * shard + ~is_own
         order = np.argsort(address)
         addresses, firsts = np.unique(address[order], return_index=True)

@@ -20,7 +20,7 @@ _QUERIES_AT_ONCE = 1024
 
 
 class _Level(NamedTuple):
-    """Per node: vantage point, radius, and its inner and outer child or -1 for an empty side."""
+    """Per node: vantage point, radius, and its inner and outer child or -1 for a side left out."""
 
     shift: int
     vantage: np.ndarray
@@ -29,9 +29,13 @@ class _Level(NamedTuple):
 
 
 class VantageTree:
-    """A tree over one or more distinct unsigned points, with at most `leaf_size` in a leaf."""
+    """A tree over one or more distinct unsigned points, with at most `leaf_size` in a leaf.
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 32) -> None:
+    With `keep_empty`, a side without points is a leaf too, so that every possible query has a leaf
+    of its own. A tree needs that to divide up more points than it was built on.
+    """
+
+    def __init__(self, points: np.ndarray, leaf_size: int = 32, keep_empty: bool = False) -> None:
         points = np.random.default_rng(0).permutation(np.sort(points))
         node, sizes = np.zeros(len(points), np.int64), np.array([len(points)])
         self._levels: list[_Level] = []
@@ -48,9 +52,9 @@ class VantageTree:
             if settled.all():
                 break
             points, node = points[~settled], node[~settled]
-            level, node = _split(points, node, len(sizes), 8 * (len(self._levels) % 8))
+            level, node = _split(points, node, len(sizes), 8 * (len(self._levels) % 8), keep_empty)
             self._levels.append(level)
-            sizes = np.bincount(node)
+            sizes = np.bincount(node, minlength=level.children.max() + 1)
         self._members, self._offsets = np.concatenate(members), offsets_of(np.hstack(leaf_sizes))
         self.leaves = len(self._offsets) - 1
 
@@ -102,7 +106,7 @@ def _byte_distance(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarra
 
 
 def _split(
-    points: np.ndarray, node: np.ndarray, nodes: int, shift: int
+    points: np.ndarray, node: np.ndarray, nodes: int, shift: int, keep_empty: bool
 ) -> tuple[_Level, np.ndarray]:
     """Divide each node as evenly as a radius around one of its points can."""
     vantage = np.zeros(nodes, np.uint64)
@@ -112,6 +116,8 @@ def _split(
     radius = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
     side = 2 * node + (away > radius[node])
     is_used = np.bincount(side, minlength=2 * nodes) > 0
+    if keep_empty:
+        is_used = np.repeat(within[:, -1] > 0, 2)
     children = np.where(is_used, np.cumsum(is_used) - 1, -1)
     return _Level(shift, vantage, radius, children), children[side]
 

@@ -55,6 +55,15 @@ def test_pairs_across_many_shards_are_exact(spark):
     assert_same_rows(near_pairs(prints, shard_size=100).select("a", "b"), expected)
 
 
+def test_outliers_that_the_sample_misses_keep_their_pairs(spark, monkeypatch):
+    # A dense cluster shares its lowest byte, but for three. About an eighth of it is sampled.
+    monkeypatch.setattr("tallyhouse.llm.simhash._SAMPLED_PER_SHARD", 2)
+    cluster = [bits << shift for bits in (1, 3) for shift in range(8, 62)]
+    points = np.unique(np.array([*cluster, *(n | 1 for n in cluster[10::40])], np.uint64))
+    prints = frame(spark, [(n,) for n in points.tolist()], "fingerprint bigint")
+    assert_same_rows(near_pairs(prints).select("a", "b"), all_near_pairs(points, 3).tolist())
+
+
 def test_groups_equal_brute_force(spark, as_if_large):
     rows = [(n, prose(n % 4, 400) + " " + prose(n, n % 9)) for n in range(80)]
     rows += [(100, "One"), (101, "oNE"), (102, "one two"), (103, "one\ttwo\n"), *odd_rows()]
