@@ -24,12 +24,18 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# What a pattern may discover: letters and digits, with inner punctuation, that include a digit.
+# Candidates wherever they stand: letters and digits, with inner punctuation, that include a digit.
 _CANDIDATE = (
     r"(?<![A-Za-z0-9._/@-])(?=[A-Za-z._/@-]*+[0-9])"
     r"[A-Za-z0-9]++(?:(?:[._/@-]|(?<=[0-9])\x20(?=[0-9]))[A-Za-z0-9]++)*+"
 )
 _SHORTEST_CANDIDATE = 6
+# Candidates as seeds or in a trusted pattern's slot: of any script and length, with a digit or not.
+_TOKEN = (
+    r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
+    r"(?:(?:[._/@%+-]|(?<=[0-9])\x20(?=[0-9]))[\p{L}\p{M}\p{N}]++)*+"
+)
+_NUMERIC_KINDS = ["ip", "card", "phone"]
 _CONTEXT_CHARACTERS = 48
 
 
@@ -59,22 +65,22 @@ def find_personal_data(
     dropped without a retry: parts of at most 255, 13 to 19 digits that pass Luhn's test, or 9 to 15
     digits. Learned spans never overlap those that stay. `seeds` may list further known entities by
     `value` and `kind`, such as staff numbers, which may be of new kinds.
+
+    Any token can be a seed or be discovered, but a plain word is never taken for an IP address or
+    a card or phone number. A discovered token that could be an ordinary word or a small number is
+    marked only in the slots of trusted patterns. Other values are marked wherever they stand.
     """
     mentions = store(_mentions(docs))
-    formatted = mentions.where(F.col("kind").isNotNull())
-    known = formatted.select("value", "kind")
-    if seeds is not None:
-        known = known.union(seeds.select("value", "kind").dropna())
-    values = _bootstrapped(mentions, known, bootstrap)
-
-    learned = mentions.where(F.col("kind").isNull()).withColumn("is_learned", F.lit(True))
-    learned = learned.drop("kind").join(broadcast_if_small(values), "value")
+    formatted = mentions.where(F.col("kind").isNotNull()).drop("value", "patterns")
+    discovered = _bootstrapped(docs, mentions, seeds, bootstrap)
+
+    learned = discovered.withColumn("is_learned", F.lit(True))
     certain = formatted.withColumns({"confidence": F.lit(1.0), "is_learned": F.lit(False)})
     place = F.array_position(F.array_append(F.lit(list(FORMATS)), F.col("kind")), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence", "is_learned").alias("span")
     ordered = F.array_sort(F.collect_list(F.struct(place.alias("place"), span)))["span"]
     spans = store(certain.unionByName(learned).groupBy(*KEY).agg(ordered.alias("spans")))
-    release(mentions, values)
+    release(mentions, discovered)
     return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -99,7 +105,7 @@ def redact(found: DataFrame) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Valid matches of the formats, and with no `kind` the candidates that overlap none of them."""
-    # Every format and every candidate needs a digit or an at sign.
+    # These all need a digit or an at sign. `_tokens` reads the other texts too.
     texts = keyed_texts(docs.where(whole_text().rlike("[0-9@]")))
     matches = (_matches(kind, regex) for kind, regex in [*FORMATS.items(), (None, _CANDIDATE)])
     rows = (
@@ -118,7 +124,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("number")).cast("int")
     placed = rows.withColumns({"start": end - F.length("value"), "end": end}).where(_is_valid())
+    return _without_overlaps(placed)
+
 
+def _without_overlaps(placed: DataFrame) -> DataFrame:
+    """The mentions that have a `kind`, and those others that overlap none of them."""
     has_kind, document = F.col("kind").isNotNull(), Window.partitionBy(*KEY)
     taken_until = F.max(F.when(has_kind, F.col("end"))).over(document.orderBy("start"))
     taken_from = F.min(F.when(has_kind, F.col("start"))).over(document.orderBy(F.desc("start")))
@@ -127,6 +137,66 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return free.select(*KEY, "kind", "start", "end", "value", "patterns")
 
 
+def _tokens(docs: DataFrame, mentions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The tokens outside the formats' matches whose `value`, or `cue`, is in a stored table."""
+    # A piece is a token with the gap before it, so the lengths of pieces add up to offsets.
+    pieces = F.regexp_extract_all(whole_text(), F.lit(rf"\G[^\p{{L}}\p{{N}}]*+{_TOKEN}"), 0)
+    # Made by a generator, the array is computed once however often it is used.
+    pieces = F.explode(F.array(pieces)).alias("pieces")
+    around = F.arrays_zip(
+        F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("value"),
+        F.concat(F.lit(["", ""]), "pieces").alias("earlier"),
+        F.concat(F.lit([""]), "pieces").alias("previous"),
+        F.col("pieces"),
+        F.slice("pieces", 2, F.size("pieces")).alias("after"),
+    )
+    rows = keyed_texts(docs).select("*", pieces)
+    rows = rows.select(*KEY, F.posexplode(around).alias("number", "token"))
+    rows = rows.select(*KEY, "number", "token.*").where(F.col("value").isNotNull())
+    gap = F.left("pieces", F.length("pieces") - F.length("value"))
+    patterns = _patterns(F.concat("earlier", "previous", gap), F.col("after"))
+    hits = rows.withColumn("cue", patterns[0])
+    hits = hits.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    hit = F.struct("number", "value", patterns.alias("patterns"))
+    hits = store(hits.groupBy(*KEY).agg(F.array_sort(F.collect_set(hit)).alias("hits")))
+
+    def with_advance(hit: Column, place: Column) -> Column:
+        passed = F.coalesce(F.get("hits", place - 1)["number"], F.lit(-1))
+        since = F.slice("pieces", passed + 2, hit["number"] - passed)
+        return hit.withField("advance", F.length(F.array_join(since, "")))
+
+    rows = attach(keyed_texts(docs), hits).where(F.col("hits").isNotNull())
+    rows = rows.select(*KEY, "hits", pieces)
+    rows = rows.select(*KEY, F.inline(F.transform("hits", with_advance))).distinct()
+    end = F.sum("advance").over(Window.partitionBy(*KEY).orderBy("number")).cast("int")
+    placed = rows.withColumns({"start": end - F.length("value"), "end": end})
+    has_kind = F.col("kind").isNotNull()
+    placed = placed.unionByName(mentions.where(has_kind), allowMissingColumns=True)
+    tokens = store(_without_overlaps(placed).where(~has_kind))
+    release(hits)
+    return tokens
+
+
+class _TokenSearch:
+    """Finds tokens by their `value` or their `cue`, and reads the texts again only for new ones."""
+
+    def __init__(self, docs: DataFrame, mentions: DataFrame, by: str) -> None:
+        self._docs, self._mentions, self._by = docs, mentions, by
+        self._found = mentions.limit(0)
+        self._asked = self._found.select(F.col("value").alias(by))
+        self.stored: list[DataFrame] = []
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The mentions of all tokens that were wanted so far."""
+        new = wanted.select(self._by).subtract(self._asked)
+        if not new.isEmpty():
+            new = store(new)
+            found = _tokens(self._docs, self._mentions, new)
+            self._asked, self._found = self._asked.union(new), self._found.union(found)
+            self.stored += [new, found]
+        return self._found
+
+
 def _matches(kind: str | None, regex: str) -> Column:
     """A regex's matches with the text between them, whose lengths add up to their offsets."""
     gaps = F.split("text", regex)
@@ -166,32 +236,68 @@ def _passes_luhn(digits: Column) -> Column:
     return total % 10 == 0
 
 
-def _bootstrapped(mentions: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each known or discovered `value` with its likeliest `kind` and the `confidence` in that."""
-    links = mentions.select(F.explode("patterns").alias("pattern"), "value")
-    links = store(links.dropna().distinct())
-    breadth = store(links.groupBy("pattern").agg(F.count("*").alias("values")))
-    certain = known.withColumn("confidence", F.lit(1.0))
-    values, confidence = store(_likeliest(certain)), F.col("confidence")
+def _bootstrapped(
+    docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap
+) -> DataFrame:
+    """The spans that no format matches, with their likeliest `kind` and the `confidence` in it."""
+    known = mentions.select("value", "kind").dropna()
+    seeds = known.limit(0) if seeds is None else seeds.select("value", "kind").dropna()
+    certain = known.union(seeds).withColumn("confidence", F.lit(1.0))
+    values, value = store(_likeliest(certain)), F.col("value")
+    is_distinctive = (F.length(value) >= _SHORTEST_CANDIDATE) & value.rlike(r"[\p{N}._@]")
+    by_value, by_cue = _TokenSearch(docs, mentions, "value"), _TokenSearch(docs, mentions, "cue")
+    anywhere, in_slots, spent = by_value.find(seeds), mentions.limit(0), []
     for _ in range(bootstrap.iterations):
-        patterns = store(
-            links.join(broadcast_if_small(values), "value")
-            .groupBy("pattern", "kind")
-            .agg(F.sum(confidence).alias("support"))
-            .join(breadth, "pattern")
-            .withColumn("confidence", F.col("support") / (F.col("values") + bootstrap.doubt))
-            .where(confidence >= bootstrap.min_confidence)
-        )
+        links = store(_links(mentions.union(anywhere)))
+        patterns = store(_trusted(links, values, bootstrap))
         if patterns.isEmpty():
-            release(patterns)
+            release(links, patterns)
             break
-        # A value is wrong only if all of its patterns are.
-        inferred = links.join(broadcast_if_small(patterns), "pattern").groupBy("value", "kind")
-        inferred = inferred.agg((1 - F.product(1 - confidence)).alias("confidence"))
+        # To vouch for any token, a pattern must earn its trust again among all that fill its slot.
+        used = links.join(broadcast_if_small(patterns), "pattern", "left_semi")
+        tokens = by_cue.find(used)
+        fillers = _links(tokens).join(broadcast_if_small(patterns), "pattern", "left_semi")
+        fillers = store(used.unionByName(fillers).distinct())
+        specific = store(_trusted(fillers, values, bootstrap))
+        inferred = _inferred(links, patterns).union(_inferred(fillers, specific))
         earlier, values = values, store(_likeliest(certain.union(inferred)))
-        release(earlier, patterns)
-    release(links, breadth)
-    return values
+        release(earlier, links, patterns, fillers)
+        spent.append(specific)
+        slots = tokens.withColumn("pattern", F.explode("patterns"))
+        slots = slots.join(broadcast_if_small(specific), "pattern", "left_semi")
+        in_slots = slots.select(mentions.columns)
+        accepted = in_slots.join(broadcast_if_small(values), "value", "left_semi")
+        anywhere = by_value.find(accepted.where(is_distinctive))
+    candidates = mentions.where(F.col("kind").isNull()).union(anywhere).union(in_slots)
+    spans = candidates.drop("kind", "patterns").join(broadcast_if_small(values), "value")
+    spans = store(spans.drop("value").distinct())
+    release(values, *spent, *by_value.stored, *by_cue.stored)
+    return spans
+
+
+def _links(mentions: DataFrame) -> DataFrame:
+    """Each `pattern` with each `value` in its slot, and its `cue`: the word before the slot."""
+    cue = F.col("patterns")[0].alias("cue")
+    return mentions.select(F.explode("patterns").alias("pattern"), cue, "value").dropna().distinct()
+
+
+def _trusted(links: DataFrame, values: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    breadth = links.groupBy("pattern").agg(F.count("*").alias("values"))
+    return (
+        links.join(broadcast_if_small(values), "value")
+        .groupBy("pattern", "kind")
+        .agg(F.sum("confidence").alias("support"))
+        .join(breadth, "pattern")
+        .withColumn("confidence", F.col("support") / (F.col("values") + bootstrap.doubt))
+        .where(F.col("confidence") >= bootstrap.min_confidence)
+    )
+
+
+def _inferred(links: DataFrame, patterns: DataFrame) -> DataFrame:
+    fits = ~F.col("kind").isin(_NUMERIC_KINDS) | F.col("value").rlike(r"[\p{N}@]")
+    votes = links.join(broadcast_if_small(patterns), "pattern").where(fits).groupBy("value", "kind")
+    # A value is wrong only if all of its patterns are.
+    return votes.agg((1 - F.product(1 - F.col("confidence"))).alias("confidence"))
 
 
 def _likeliest(values: DataFrame) -> DataFrame:

@@ -76,6 +76,28 @@ def test_given_seeds_teach_a_new_kind_but_an_unspecific_pattern_teaches_nothing(
     assert found == {("staff", "ZZ-77777"), *(("staff", f"ST-100{n}") for n in range(8))}
 
 
+def test_any_token_can_be_a_seed_or_fill_a_trusted_slot(spark):
+    texts = [f"Mail u{n}@example.org, the u{n}@example.org" for n in range(20)]
+    texts += [f"the {letter}word" for letter in "abcdefghijklmnopqrst"]
+    cases = {
+        "😀 Mail jane@intranet! Or mail bo.": "😀 Mail [EMAIL]! Or mail [EMAIL].",
+        "Mail müller85": "Mail [EMAIL]",
+        "jane@intranet left": "[EMAIL] left",
+        "bo is a word too": "bo is a word too",
+        "Mail a+b@example.org": "Mail [EMAIL]",
+        "the aword": "the aword",
+        "ann left": "[USER] left",
+        "login Юля": "login [USER]",
+    }
+    names = ["ann", "bea", "cy", "dov", "eve", "fay", "gus", "zoë"]
+    texts += [f"login {name}" for name in names]
+    seeds = frame(spark, [(name, "user") for name in names], "value string, kind string")
+    rows = [*enumerate([*texts, "", None]), *((None, text) for text in [*cases, *cases])]
+    found = find_personal_data(documents(spark, rows), seeds, Bootstrap(iterations=1))
+    redacted = redact(found).where("doc_id IS NULL").select("text")
+    assert_same_rows(redacted, [(text,) for text in cases.values()] * 2)
+
+
 def test_redaction(spark):
     rows = [(1, "😀 10.0.0.1 or a@b.org!"), (2, None), (3, "a@1.2.3.4 x"), (4, "plain")]
     texts = redact(find_personal_data(documents(spark, rows))).select("doc_id", "text")
