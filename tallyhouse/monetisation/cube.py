@@ -1,12 +1,14 @@
 """Purchases, spend and exact buyer counts for every slice by month, race, payer flag and item."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import as_double
 from tallyhouse.functions.dates import start_of
 from tallyhouse.monetisation.purchases import paid
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.sizing import sized_for
+from tallyhouse.sources.scratch import materialize
 
 DIMENSIONS = ("month_start", "race_id", "payer", "item_code")
 
@@ -14,32 +16,59 @@ DIMENSIONS = ("month_start", "race_id", "payer", "item_code")
 def purchase_cube(purchases: DataFrame, players: DataFrame) -> DataFrame:
     """One row per subset of the dimensions, named in `grouped_by`, and combination of its values.
 
-    Null is a value like any other, and dimensions outside the subset are null too. A buyer has one
-    race and one payer flag, so buyer counts add up along those. Only the four subsets of month and
-    item therefore need a row per buyer, not all sixteen.
+    Null is a value like any other, and dimensions outside the subset are null too. All sixteen
+    subsets are summed from the finest slices, so no row of a buyer is repeated for each of them.
     """
-    sums = [F.sum(name).alias(name) for name in ("count_buy", "sum_buy")]
-    left_out = {name: F.grouping(name).alias(f"all_{name}") for name in DIMENSIONS}
-    own = [["id"], ["id", "month_start"], ["id", "item_code"], ["id", "month_start", "item_code"]]
-    slices = ["month_start", "all_month_start", "item_code", "all_item_code"]
-    shared = [[*slices, *subset] for subset in ([], ["race_id"], ["payer"], ["race_id", "payer"])]
-    names = F.concat_ws(",", *(F.when(F.col(f"all_{name}") == 0, name) for name in DIMENSIONS))
+    with sized_for(purchases, players):
+        finest = materialize(_finest_slices(purchases, players))
+    by = {name: F.grouping(name) == 0 for name in DIMENSIONS}
+    names = F.concat_ws(",", *(F.when(by[name], name) for name in DIMENSIONS))
+    buyers = (
+        F.when(by["month_start"] & by["item_code"], F.sum("buyers"))
+        .when(by["month_start"], F.sum("once_per_month"))
+        .when(by["item_code"], F.sum("once_per_item"))
+        .otherwise(F.sum("once"))
+    )
+    return (
+        finest.cube(*DIMENSIONS)
+        .agg(
+            F.when(names == "", "total").otherwise(names).alias("grouped_by"),
+            *_sums(),
+            buyers.alias("count_users"),
+        )
+        .select("grouped_by", *DIMENSIONS, "count_buy", as_double("sum_buy"), "count_users")
+    )
+
+
+def _finest_slices(purchases: DataFrame, players: DataFrame) -> DataFrame:
+    """Purchases, spend and `buyers` by all four dimensions, and buyer counts that can be added up.
+
+    A buyer has one race and one payer flag, so any count adds up along those. For the other two,
+    each buyer is also counted in just one of their slices: per month, per item, and of all.
+    """
+
+    def counted_once(*per: str) -> Column:
+        rest = [name for name in ("month_start", "item_code") if name not in per]
+        is_first = F.row_number().over(Window.partitionBy("id", *per).orderBy(*rest)) == 1
+        return is_first & F.col("id").isNotNull()
+
+    marks = {
+        "once": counted_once(),
+        "once_per_month": counted_once("month_start"),
+        "once_per_item": counted_once("item_code"),
+    }
     return (
         paid(purchases)
         .groupBy("id", start_of("month", "date").alias("month_start"), "item_code")
         .agg(F.count("*").alias("count_buy"), F.sum("amount").alias("sum_buy"))
-        .groupingSets(own, *own[-1])
-        .agg(*sums, left_out["month_start"], left_out["item_code"])
+        # By now even the busiest account has only one row per month and item.
+        .repartition("id")
+        .withColumns(marks)
         .join(broadcast_if_small(players), "id", "left")
-        .groupBy(shared[-1])
-        .agg(*sums, F.count("id").alias("count_users"))
-        .groupingSets(shared, *shared[-1])
-        .agg(*sums, F.sum("count_users").alias("users"), left_out["race_id"], left_out["payer"])
-        .select(
-            F.when(names == "", "total").otherwise(names).alias("grouped_by"),
-            *DIMENSIONS,
-            "count_buy",
-            as_double("sum_buy"),
-            F.col("users").alias("count_users"),
-        )
+        .groupBy(*DIMENSIONS)
+        .agg(*_sums(), F.count("id").alias("buyers"), *(F.count_if(m).alias(m) for m in marks))
     )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("count_buy", "sum_buy")]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
+TASK_VALUES = "spark.tallyhouse.taskValues"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,6 +65,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(8 << 20)))
 
 
+def task_values(spark: SparkSession) -> int:
+    """How many values, rows times columns, a task should get if it must hold them in memory."""
+    return int(spark.conf.get(TASK_VALUES, "5000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries
 from tallyhouse.operators.neighbours import nearest_neighbours
-from tallyhouse.session import HOT_GROUP_ROWS, settings
-from tests.support import add_file, source_table
+from tallyhouse.operators.sizing import sized_for
+from tallyhouse.session import HOT_GROUP_ROWS, TASK_VALUES, settings
+from tests.support import add_file, assert_matches_definition, source_table, write_tables
 
 START = datetime(2022, 1, 1)
+SMALL_TASKS = {TASK_VALUES: "5000"}
 
 
 @contextmanager
@@ -40,6 +42,9 @@ def counted(spark, folder):
         if metrics := json.loads(line).get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["most_in_a_task"] = max(work["most_in_a_task"], received, sent)
 
 
 def purchases(numbers):
@@ -97,6 +102,30 @@ def test_histories_with_a_hot_account_take_two_scans_and_one_shuffle(spark, tmp_
     assert work["read"] < 2.1 * size and work["shuffled"] < 1.1 * size
 
 
+@pytest.mark.parametrize("name", ["purchase_cube_build"])
+def test_five_times_the_buyers_make_more_tasks_not_larger_ones(spark, tmp_path, name):
+    costs = []
+    for size in (5_000, 25_000):
+        tables = {
+            "purchases": [(n, n % 3, 5, START + timedelta(seconds=n), START) for n in range(size)],
+            "players": [(n, n % 2, 1) for n in range(size)],
+        }
+        folder = write_tables(tmp_path / f"in{size}", tables, files=size // 1_000)
+        with settings(spark, SMALL_TASKS), counted(spark, tmp_path) as work:
+            assert_matches_definition(queries()[name](spark, folder), name, folder)
+        costs.append(work["most_in_a_task"])
+    small, large = costs
+    assert 0 < large < 1.5 * small
+
+
+def test_sizing_leaves_the_session_as_it_was(spark):
+    with settings(spark, SMALL_TASKS):
+        before = spark.conf.getAll
+        with sized_for(spark.range(100_000)):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        assert spark.conf.getAll == before
+
+
 def test_the_neighbour_search_stays_near_linear_with_far_away_queries(spark, tmp_path):
     costs = []
     for size in (3_000, 30_000):
