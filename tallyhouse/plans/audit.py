@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import sum_or_zero
 from tallyhouse.operators.reshaping import stack
+from tallyhouse.operators.sizing import sized_for
+from tallyhouse.sources.scratch import materialize
 
 
 class ForeignKey(NamedTuple):
@@ -48,7 +50,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     values = _union([cells(name) for name in tables]).groupBy("number", *slots.values()).count()
     is_value = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots.values()))
-    return _per_check(
+    profile = _per_check(
         values,
         columns,
         ["table_name", "column_name"],
@@ -56,6 +58,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         sum_or_zero(F.when(is_value.isNull(), F.col("count"))).alias("null_count"),
         F.count(is_value).alias("distinct_count"),
     )
+    # Tasks hold their distinct values in memory, and ids and times hardly ever repeat.
+    with sized_for(*tables.values()):
+        return materialize(profile)
 
 
 def audit_keys(

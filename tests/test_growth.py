@@ -102,7 +102,7 @@ def test_histories_with_a_hot_account_take_two_scans_and_one_shuffle(spark, tmp_
     assert work["read"] < 2.1 * size and work["shuffled"] < 1.1 * size
 
 
-@pytest.mark.parametrize("name", ["purchase_cube_build"])
+@pytest.mark.parametrize("name", ["purchase_cube_build", "source_table_profile"])
 def test_five_times_the_buyers_make_more_tasks_not_larger_ones(spark, tmp_path, name):
     costs = []
     for size in (5_000, 25_000):
