@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import named
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.scratch import cached, materialize
 
 # Just enough penalty to keep duplicated features and separable labels solvable.
@@ -57,7 +58,8 @@ def fit(
     features = list(features)
     targets = {"label": label.cast("double"), "offset": F.lit(0.0) if offset is None else offset}
     examples = rows.select(*named(targets), *features).dropna(subset="label")
-    mean_label, averages, varies = examples.agg(
+    count, mean_label, averages, varies = examples.agg(
+        F.count("*"),
         F.avg("label"),
         F.array(*map(F.avg, features)),
         F.array(*(F.min(name) < F.max(name) for name in features)),
@@ -73,7 +75,8 @@ def fit(
         family=family, offsetCol="offset", regParam=_RIDGE, tol=_LAST_STEP, maxIter=_MOST_STEPS
     )
     vector = array_to_vector(F.array(*values))
-    with cached(examples.select(*targets, vector.alias("features"))) as vectors:
+    # Every pass reads the cached vectors, which are many times the size of the stored rows.
+    with cached(spread(examples, count).select(*targets, vector.alias("features"))) as vectors:
         model = learner.fit(vectors)
     if model.summary.numIterations >= _MOST_STEPS:
         warnings.warn(f"the {family} fit did not settle in {_MOST_STEPS} steps", stacklevel=2)

@@ -33,3 +33,10 @@ def sized_for(*tables: DataFrame) -> Iterator[None]:
     }
     with settings(spark, enough if sum(sizes) > limit else {}):
         yield
+
+
+def spread(df: DataFrame, rows: int) -> DataFrame:
+    """Deal a table of so many `rows` out evenly, if it has more values than one task should get."""
+    spark = df.sparkSession
+    tasks = ceil(rows * len(df.columns) / task_values(spark))
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism)) if tasks > 1 else df

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries
+from tallyhouse.models.learning import fit
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.sizing import sized_for
 from tallyhouse.session import HOT_GROUP_ROWS, TASK_VALUES, settings
@@ -45,6 +46,7 @@ def counted(spark, folder):
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["most_in_a_task"] = max(work["most_in_a_task"], received, sent)
+            work["most_bytes"] = max(work["most_bytes"], metrics["Input Metrics"]["Bytes Read"])
 
 
 def purchases(numbers):
@@ -118,6 +120,21 @@ def test_five_times_the_buyers_make_more_tasks_not_larger_ones(spark, tmp_path,
     assert 0 < large < 1.5 * small
 
 
+def test_a_task_of_a_fit_reads_no_more_with_five_times_the_examples(spark, tmp_path):
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1000)) / 1000 for name in "abc"}
+    sold, costs = F.col("c") < F.exp(-F.col("a") - 2 * F.col("b")), []
+    for size in (10_000, 50_000):
+        rows = spark.range(size, numPartitions=2).withColumns(features)
+        with settings(spark, SMALL_TASKS), counted(spark, tmp_path) as work:
+            model = fit(rows, ["a", "b"], sold, "poisson")
+        costs.append(work["most_bytes"])
+    small, large = costs
+    assert 0 < large < 1.2 * small
+    in_place = fit(rows, ["a", "b"], sold, "poisson")
+    assert model.baseline == pytest.approx(in_place.baseline, rel=1e-9)
+    assert model.coefficients == pytest.approx(in_place.coefficients, rel=1e-9)
+
+
 def test_sizing_leaves_the_session_as_it_was(spark):
     with settings(spark, SMALL_TASKS):
         before = spark.conf.getAll
