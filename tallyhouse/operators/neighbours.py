@@ -102,6 +102,8 @@ def _smallest_boxes_reached(
     outside = [(F.col(f"_low_{c}") - F.col(c), F.col(c) - F.col(f"_high_{c}")) for c in coordinates]
     least = _length([F.greatest(*both, F.lit(0.0)) for both in outside])
     in_reach = F.col("_least") <= F.col("_radius")
+    # A window does not reuse a shuffle by floating-point keys, but it does one by their hash.
+    same_spot = Window.partitionBy("_spot", *coordinates, group)
 
     reached = materialize(spots.withColumn("_box", F.lit(0).cast("bigint")))
     for boxes in reversed(_box_levels(others, group, coordinates, k)):
@@ -111,10 +113,11 @@ def _smallest_boxes_reached(
             reached.join(inner, [group, "_box"])
             .withColumns({"_least": least, "_box": F.col("_inner")})
             .where(in_reach)
+            .withColumn("_spot", F.xxhash64(*coordinates, group))
             # Shuffling here keeps each stage's generated code small enough to be compiled.
-            .repartition(*coordinates, group)
+            .repartition("_spot")
             .transform(_with_sure_radius, coordinates, k)
-            .withColumn("_radius", F.min("_radius").over(Window.partitionBy(*coordinates, group)))
+            .withColumn("_radius", F.min("_radius").over(same_spot))
             .where(in_reach)
             .select(reached.columns)
         )
