personal_data: match the formats without rereading the prose

Symptom: Finding personal data took 214 CPU seconds a GB, though few words in a text hold a digit or an at sign.
Evidence: The matching stage took 101 of 108 JVM CPU seconds on 0.51 GB. It ran five regexes four times each over every character of each text with a digit.
Fix: Pick those texts by a byte search, cut out their prose once and match the rest. Read a whole text again, for offsets and contexts, only for kinds with a valid match.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1446 -> 785 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 88 -> 38 s, peak JVM execution memory of a task 107 -> 73 MB; at 6 GB of input CPU 11557 -> 4982 s, shuffle 7.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 24.61 GB, longest task 234 -> 94 s, peak JVM execution memory of a task 135 -> 118 MB; with hot keys, at 0.6 GB of input CPU 214 -> 176 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -6,11 +6,13 @@ confidence from the values that it is seen with, and a value from its patterns,
 Trusted patterns so discover identifiers that no format describes.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import any_of
 from tallyhouse.llm.corpus import KEY, attach, keyed_texts, store, whole_text
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import release
@@ -30,6 +32,11 @@ _CANDIDATE = (
     r"[A-Za-z0-9]++(?:(?:[._/@-]|(?<=[0-9])\x20(?=[0-9]))[A-Za-z0-9]++)*+"
 )
 _SHORTEST_CANDIDATE = 6
+_DIGITS_AND_AT = "0123456789@"
+# Prose is whole words with no digit or at sign, and the breaks around them. No format or candidate
+# may reach into it, so its second character rules out the punctuation inside a phone number.
+_BREAK = r"[^A-Za-z0-9._%+/@-]"
+_PROSE = rf"{_BREAK}[^{_DIGITS_AND_AT}\x20().-][^{_DIGITS_AND_AT}]*{_BREAK}"
 # Candidates as seeds or in a trusted pattern's slot: of any script and length, with a digit or not.
 _TOKEN = (
     r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
@@ -106,11 +113,9 @@ def redact(found: DataFrame) -> DataFrame:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Valid matches of the formats, and with no `kind` the candidates that overlap none of them."""
     # These all need a digit or an at sign. `_tokens` reads the other texts too.
-    texts = keyed_texts(docs.where(whole_text().rlike("[0-9@]")))
-    matches = (_matches(kind, regex) for kind, regex in [*FORMATS.items(), (None, _CANDIDATE)])
+    texts = keyed_texts(docs.where(_has_digit_or_at_sign()))
     rows = (
-        texts.select(*KEY, F.inline(F.array(*matches)))
-        .select(*KEY, "kind", F.posexplode("matches").alias("number", "match"))
+        _matches(texts, {**FORMATS, None: _CANDIDATE})
         .select(
             *KEY,
             "kind",
@@ -123,8 +128,14 @@ def _mentions(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("number")).cast("int")
-    placed = rows.withColumns({"start": end - F.length("value"), "end": end}).where(_is_valid())
-    return _without_overlaps(placed)
+    placed = rows.withColumns({"start": end - F.length("value"), "end": end})
+    return _without_overlaps(placed.where(_is_valid(F.col("value"))))
+
+
+def _has_digit_or_at_sign() -> Column:
+    # Eleven searches of the bytes cost less than decoding the text for one regex.
+    text = whole_text().cast("binary")
+    return any_of([F.contains(text, F.lit(sign.encode())) for sign in _DIGITS_AND_AT])
 
 
 def _without_overlaps(placed: DataFrame) -> DataFrame:
@@ -197,15 +208,28 @@ class _TokenSearch:
         return self._found
 
 
-def _matches(kind: str | None, regex: str) -> Column:
-    """A regex's matches with the text between them, whose lengths add up to their offsets."""
-    gaps = F.split("text", regex)
-    zipped = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(regex), 0).alias("value"),
-        gaps.alias("before"),
-        F.slice(gaps, 2, F.size(gaps)).alias("after"),
+def _matches(texts: DataFrame, regexes: Mapping[str | None, str]) -> DataFrame:
+    """Each kind's matches with the text between them, whose lengths add up to their offsets.
+
+    They are sought in the text without its prose. The whole text is read again only for the kinds
+    of which it has a valid match.
+    """
+    values, gaps = [], []
+    for kind, regex in regexes.items():
+        name = F.lit(kind).cast("string")
+        matched = F.regexp_extract_all("without_prose", F.lit(regex), 0)
+        values.append(F.struct(name.alias("kind"), matched.alias("value")))
+        gap = F.lit(rf"(?s)((?:{_PROSE}|(?!{regex}).)*+)(?:{regex}|\z)")
+        gaps.append(F.when(F.col("kind").eqNullSafe(name), F.regexp_extract_all("text", gap, 1)))
+    after = F.slice("before", 2, F.size("before")).alias("after")
+    matches = F.posexplode(F.arrays_zip("value", "before", after)).alias("number", "match")
+    return (
+        texts.withColumn("without_prose", F.regexp_replace("text", _PROSE, "\n"))
+        .select(*KEY, "text", F.inline(F.array(*values)))
+        .where(F.exists("value", _is_valid))
+        .withColumn("before", F.coalesce(*gaps))
+        .select(*KEY, "kind", matches)
     )
-    return F.struct(F.lit(kind).cast("string").alias("kind"), zipped.alias("matches"))
 
 
 def _patterns(before: Column, after: Column) -> Column:
@@ -218,14 +242,14 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following))
 
 
-def _is_valid() -> Column:
-    kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
+def _is_valid(value: Column) -> Column:
+    kind, digits = F.col("kind"), F.regexp_replace(value, "[^0-9]", "")
     is_byte = r"\A0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\z"
     return (
-        F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.rlike(is_byte)))
+        F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.rlike(is_byte)))
         .when(kind == "card", F.length(digits).between(13, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise(kind.isNotNull() | (F.length("value") >= _SHORTEST_CANDIDATE))
+        .otherwise(kind.isNotNull() | (F.length(value) >= _SHORTEST_CANDIDATE))
     )
 
 

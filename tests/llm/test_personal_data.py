@@ -7,8 +7,9 @@ import random
 import re
 
 from tallyhouse.llm.personal_data import Bootstrap, find_personal_data, redact
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
+from tests.test_growth import counted
 
 
 def digits_of(value):
@@ -58,6 +59,33 @@ def test_formats_equal_their_plain_versions(spark, as_if_large):
     assert_same_rows(found, expected)
 
 
+def test_matches_keep_their_places_amid_prose(spark):
+    draw = random.Random(5)
+    values = ["a.b+c@d-e.org", "10.0.0.1", "999.0.0.1", "4111 1111 1111 1111", "12", "@", "+"]
+    values += ["+1 (555) 010-0199", "+1" + " (.-) " * 30 + "555 010 0199"]
+    fillers = ["", " ", "\n", " a ", "(x)", "é", " 😀 漢字。", "x" * 200, f" {prose(1, 30)} "]
+    texts = [
+        "".join(draw.choice(fillers) + draw.choice([*values, ""]) for _ in range(8))
+        for _ in range(300)
+    ]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), *odd_rows()]
+    expected = [(row[0], plain_spans(row[1])) for row in rows]
+    rows += [(800, f" {'x' * 200_000} 10.0.0.1 {'a ' * 100_000}{'y' * 200_000}@b.org")]
+    expected += [(800, [("email", 400_011, 600_017), ("ip", 200_002, 200_010)])]
+    found = find_personal_data(documents(spark, rows), bootstrap=Bootstrap(iterations=0)).collect()
+    found = [(r.doc_id, [tuple(s[:3]) for s in r.spans if not s.is_learned]) for r in found]
+    assert_same_rows(found, expected)
+
+
+def test_texts_with_only_ordinary_numbers_shuffle_nothing(spark, tmp_path):
+    rows = [(n, f"On 3 May {1900 + n} all 12 of them left") for n in range(100)]
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    with counted(spark, tmp_path) as work:
+        found = find_personal_data(docs)
+    assert work["shuffled"] == 0
+    assert [row.spans for row in found.collect()] == [[]] * len(rows)
+
+
 def test_patterns_discover_values_which_teach_further_patterns(spark):
     texts = [f"Please call +1 555 010 01{n:02} soon" for n in range(60)]
     texts += [f"Please call 555-02{n:02} soon or fax: 555-02{n:02}" for n in range(12)]
