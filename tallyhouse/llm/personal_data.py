personal_data: search tokens by their key alone

Symptom: Once a pattern is trusted or a seed is given, every token is searched. With one trusted pattern, finding personal data took 2206 CPU seconds a GB.
Evidence: On 0.10 GB plus 21 made-up texts that teach a pattern, the two search scans took 196 of 222 JVM CPU seconds. Each tokenised the texts twice and zipped every token with its neighbours, and the join's null filter repeated the cue's regex.
Fix: The search tokenises once and carries only a token's number and its value or cue, computed once. Neighbours and patterns are built for the hits, in the pass that already finds their offsets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1446 -> 785 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 88 -> 38 s, peak JVM execution memory of a task 107 -> 73 MB; at 6 GB of input CPU 11557 -> 4982 s, shuffle 7.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 24.61 GB, longest task 234 -> 94 s, peak JVM execution memory of a task 135 -> 118 MB; with hot keys, at 0.6 GB of input CPU 214 -> 176 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -42,6 +42,9 @@ _TOKEN = (
     r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
     r"(?:(?:[._/@%+-]|(?<=[0-9])\x20(?=[0-9]))[\p{L}\p{M}\p{N}]++)*+"
 )
+_GAP = r"[^\p{L}\p{N}]*+"
+# A piece is a token with the gap before it, so the lengths of pieces add up to offsets.
+_PIECE = _GAP + _TOKEN
 _NUMERIC_KINDS = ["ip", "card", "phone"]
 _CONTEXT_CHARACTERS = 48
 
@@ -150,35 +153,31 @@ def _without_overlaps(placed: DataFrame) -> DataFrame:
 
 def _tokens(docs: DataFrame, mentions: DataFrame, wanted: DataFrame) -> DataFrame:
     """The tokens outside the formats' matches whose `value`, or `cue`, is in a stored table."""
-    # A piece is a token with the gap before it, so the lengths of pieces add up to offsets.
-    pieces = F.regexp_extract_all(whole_text(), F.lit(rf"\G[^\p{{L}}\p{{N}}]*+{_TOKEN}"), 0)
-    # Made by a generator, the array is computed once however often it is used.
-    pieces = F.explode(F.array(pieces)).alias("pieces")
-    around = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("value"),
-        F.concat(F.lit(["", ""]), "pieces").alias("earlier"),
-        F.concat(F.lit([""]), "pieces").alias("previous"),
-        F.col("pieces"),
-        F.slice("pieces", 2, F.size("pieces")).alias("after"),
-    )
-    rows = keyed_texts(docs).select("*", pieces)
-    rows = rows.select(*KEY, F.posexplode(around).alias("number", "token"))
-    rows = rows.select(*KEY, "number", "token.*").where(F.col("value").isNotNull())
-    gap = F.left("pieces", F.length("pieces") - F.length("value"))
-    patterns = _patterns(F.concat("earlier", "previous", gap), F.col("after"))
-    hits = rows.withColumn("cue", patterns[0])
-    hits = hits.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
-    hit = F.struct("number", "value", patterns.alias("patterns"))
-    hits = store(hits.groupBy(*KEY).agg(F.array_sort(F.collect_set(hit)).alias("hits")))
-
-    def with_advance(hit: Column, place: Column) -> Column:
-        passed = F.coalesce(F.get("hits", place - 1)["number"], F.lit(-1))
-        since = F.slice("pieces", passed + 2, hit["number"] - passed)
-        return hit.withField("advance", F.length(F.array_join(since, "")))
+    (by,) = wanted.columns
+    hits = _numbered(keyed_texts(docs), by).join(broadcast_if_small(wanted), by, "left_semi")
+    hits = store(hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("hits")))
+
+    def with_neighbours(number: Column, place: Column) -> Column:
+        passed = F.coalesce(F.get("hits", place - 1), F.lit(-1))
+        since = F.slice("pieces", passed + 2, number - passed)
+        earlier, previous, piece, after = (F.get("pieces", number + step) for step in range(-2, 2))
+        return F.struct(
+            number.alias("number"),
+            F.length(F.array_join(since, "")).alias("advance"),
+            F.concat_ws("", earlier, previous).alias("before"),
+            piece.alias("piece"),
+            after.alias("after"),
+        )
 
+    pieces = F.regexp_extract_all("text", F.lit(rf"\G{_PIECE}"), 0)
     rows = attach(keyed_texts(docs), hits).where(F.col("hits").isNotNull())
-    rows = rows.select(*KEY, "hits", pieces)
-    rows = rows.select(*KEY, F.inline(F.transform("hits", with_advance))).distinct()
+    # Made by a generator, the array is computed once however often it is used.
+    rows = rows.select(*KEY, "hits", F.explode(F.array(pieces)).alias("pieces"))
+    rows = rows.select(*KEY, F.inline(F.transform("hits", with_neighbours)))
+    rows = rows.withColumn("value", F.regexp_extract("piece", _TOKEN, 0))
+    gap = F.left("piece", F.length("piece") - F.length("value"))
+    patterns = _patterns(F.concat("before", gap), F.col("after")).alias("patterns")
+    rows = rows.select(*KEY, "number", "value", patterns, "advance").distinct()
     end = F.sum("advance").over(Window.partitionBy(*KEY).orderBy("number")).cast("int")
     placed = rows.withColumns({"start": end - F.length("value"), "end": end})
     has_kind = F.col("kind").isNotNull()
@@ -188,6 +187,20 @@ def _tokens(docs: DataFrame, mentions: DataFrame, wanted: DataFrame) -> DataFram
     return tokens
 
 
+def _numbered(texts: DataFrame, by: str) -> DataFrame:
+    """Every token's `number` in its text, with only its `value` or only its `cue`."""
+    if by == "value":
+        values = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+        return texts.select(*KEY, F.posexplode(values).alias("number", "value"))
+    # Two pieces and a gap lead up to a token. The first tokens get zeros, which are no one's cue.
+    padded = F.concat(F.lit("0\n0\n"), "text")
+    leads = F.regexp_extract_all(padded, F.lit(rf"\G(?=({_PIECE}{_PIECE}{_GAP}).){_PIECE}"), 1)
+    rows = texts.select(*KEY, F.posexplode(leads).alias("number", "before"))
+    # No wanted cue is empty. A join on one that can be null would compute it twice more to filter.
+    cue = F.coalesce(_patterns(F.col("before"), F.lit(""))[0], F.lit(""))
+    return rows.select(*KEY, "number", cue.alias("cue"))
+
+
 class _TokenSearch:
     """Finds tokens by their `value` or their `cue`, and reads the texts again only for new ones."""
 

@@ -5,6 +5,7 @@ Every address and number here is made up for the test.
 
 import random
 import re
+from string import ascii_lowercase
 
 from tallyhouse.llm.personal_data import Bootstrap, find_personal_data, redact
 from tests.llm.corpora import documents, odd_rows, prose
@@ -114,6 +115,8 @@ def test_any_token_can_be_a_seed_or_fill_a_trusted_slot(spark):
         "bo is a word too": "bo is a word too",
         "Mail a+b@example.org": "Mail [EMAIL]",
         "the aword": "the aword",
+        "(E-MAIL kim": "(E-MAIL [EMAIL]",
+        "kim will mail ": "kim will mail ",
         "ann left": "[USER] left",
         "login Юля": "login [USER]",
     }
@@ -126,6 +129,20 @@ def test_any_token_can_be_a_seed_or_fill_a_trusted_slot(spark):
     assert_same_rows(redacted, [(text,) for text in cases.values()] * 2)
 
 
+def test_tokens_are_searched_without_their_neighbours(spark, as_if_large, tmp_path):
+    draw = random.Random(6)
+    words = " ".join("".join(draw.choices(ascii_lowercase, k=99)) for _ in range(2000))
+    rows = [(1, f"ann {words} ann"), (2, "- ann"), (2, "- ann"), (2, "a ann."), (None, "ann")]
+    docs = frame(spark, [*rows, (3, None), (4, "")], "doc_id bigint, text string")
+    seeds = frame(spark, [("ann", "user"), (None, "user")], "value string, kind string")
+    with counted(spark, tmp_path) as work:
+        found = find_personal_data(docs, seeds, Bootstrap(iterations=0))
+    expected = [(1, [0, 200_004]), *[(2, [2])] * 3, (None, [0]), (3, []), (4, [])]
+    assert_same_rows(found.select("doc_id", "spans.start"), expected)
+    # With no broadcasts, each word moves once as a token and once within its text.
+    assert work["shuffled_bytes"] < 2.5 * len(words)
+
+
 def test_redaction(spark):
     rows = [(1, "😀 10.0.0.1 or a@b.org!"), (2, None), (3, "a@1.2.3.4 x"), (4, "plain")]
     texts = redact(find_personal_data(documents(spark, rows))).select("doc_id", "text")

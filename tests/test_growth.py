@@ -43,6 +43,7 @@ def counted(spark, folder):
         if metrics := json.loads(line).get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["most_in_a_task"] = max(work["most_in_a_task"], received, sent)
