@@ -8,7 +8,9 @@ from tallyhouse.functions.dates import month_index, start_of
 from tallyhouse.housing.listings import priced_listings
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.fixed_effects import period_effects
+from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.quantiles import group_medians
+from tallyhouse.sources.scratch import materialize
 
 _COST = "cost_per_square_meter"
 
@@ -36,26 +38,28 @@ def price_trend(flats: DataFrame, advertisement: DataFrame) -> DataFrame:
 def comparable_prices(flats: DataFrame, advertisement: DataFrame, days: int = 90) -> DataFrame:
     """Each listing's cost against those of its city and room count posted 1 to `days` days before.
 
-    Listings are never paired: the trailing window runs over daily totals.
+    Listings are never paired: the trailing window runs over daily totals. Flats and advertisements
+    are joined once, and the listings of the busiest markets are not shuffled after that.
     """
     keys = ["city_id", "rooms", "first_day_exposition"]
-    listings = priced_listings(flats, advertisement, *keys)
+    listings = materialize(priced_listings(flats, advertisement, *keys).select("id", *keys, _COST))
     recently = (
         Window.partitionBy("city_id", "rooms")
         .orderBy(F.unix_date("first_day_exposition"))
         .rangeBetween(-days, -1)
     )
     comparables = F.sum("listings").over(recently)
-    markets = (
+    markets = materialize(
         listings.groupBy(*keys)
         .agg(F.count("*").alias("listings"), F.sum(_COST).alias("costs"))
         .select(
             *keys,
+            "listings",
             F.coalesce(comparables, F.lit(0)).alias("count_comparables"),
             ratio(F.sum("costs").over(recently), comparables).alias("avg_comparable_cost"),
         )
     )
-    return listings.join(markets, keys).select(
+    return with_group_totals(listings, markets, keys, size="listings").select(
         "id",
         _COST,
         "count_comparables",

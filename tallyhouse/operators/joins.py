@@ -10,6 +10,7 @@ from tallyhouse.session import broadcast_bytes
 
 # `covering_ranges` looks for gaps at this many points, and so returns at most half as many ranges.
 _RANGE_STEPS = 256
+_BYTES_PER_NUMBER = 8
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -36,6 +37,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def with_group_totals(
+    df: DataFrame, totals: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
+    """Join stored rows to the stored numeric `totals` of their groups, whose `size` counts them.
+
+    Totals of groups with at least an n-th of all rows are broadcast, so those rows are not
+    shuffled. However large the input, there are at most n such groups, and n is chosen to fit in
+    `spark.tallyhouse.broadcastBytes`. The other rows are joined by a shuffle, free of hot keys.
+    """
+    most_groups = broadcast_bytes(df.sparkSession) // (_BYTES_PER_NUMBER * len(totals.columns))
+    (all_rows,) = totals.agg(F.sum(size)).first()
+    is_large = F.col(size) * most_groups >= (all_rows or 0)
+    large = F.broadcast(totals.where(is_large))
+    # The other groups grow in number with the input, and their files understate them in memory.
+    small = totals.where(~is_large).hint("merge")
+    return df.join(large, keys).unionByName(df.join(large, keys, "left_anti").join(small, keys))
+
+
 def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, through a single scalar subquery."""
     packed = df.withColumn("_constants", one_row.select(F.struct("*")).scalar())

@@ -13,7 +13,7 @@ from tallyhouse.catalog import queries
 from tallyhouse.models.learning import fit
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.sizing import sized_for
-from tallyhouse.session import HOT_GROUP_ROWS, TASK_VALUES, settings
+from tallyhouse.session import BROADCAST_BYTES, HOT_GROUP_ROWS, TASK_VALUES, settings
 from tests.support import add_file, assert_matches_definition, source_table, write_tables
 
 START = datetime(2022, 1, 1)
@@ -46,6 +46,7 @@ def counted(spark, folder):
             work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["received"] += received
             work["most_in_a_task"] = max(work["most_in_a_task"], received, sent)
             work["most_bytes"] = max(work["most_bytes"], metrics["Input Metrics"]["Bytes Read"])
 
@@ -160,3 +161,15 @@ def test_the_neighbour_search_stays_near_linear_with_far_away_queries(spark, tmp
     small, large = costs
     # Every compared pair comes from a stored row of a query and a box that it reaches.
     assert large["shuffled"] < 15 * small["shuffled"] and large["read"] < 15 * small["read"]
+
+
+def test_listings_of_a_busy_market_are_joined_once_and_not_shuffled_again(spark, tmp_path):
+    ids = range(4000)
+    flats = [{"id": n, "city_id": max(n, 3900), "rooms": 1, "total_area": 40} for n in ids]
+    adverts = [(n, START.date() + timedelta(days=n % 3), None, 1000 + n) for n in ids]
+    folder = write_tables(tmp_path / "in", {"flats": flats, "advertisement": adverts})
+    # The totals of all 103 days of a market are too large for this limit.
+    with settings(spark, {BROADCAST_BYTES: "500"}), counted(spark, tmp_path) as work:
+        result = queries()["comparable_prices"](spark, folder)
+        assert_matches_definition(result, "comparable_prices", folder)
+    assert work["received"] == work["shuffled"] < 1.1 * (len(flats) + len(adverts))

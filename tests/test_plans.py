@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordering import in_sequence, ranked
 from tallyhouse.session import BROADCAST_BYTES, settings
 from tallyhouse.sources.tables import read_table
+from tests.support import assert_matches_definition, write_tables
 
 
 def executed_plan(spark, df) -> str:
@@ -65,6 +66,21 @@ def test_a_lookup_is_broadcast_only_if_small(spark, as_if_large, lookup_rows, br
     assert ("BroadcastHashJoin" in executed_plan(spark, joined)) == broadcast
 
 
+@pytest.mark.parametrize("limit", [0, 300, 8 << 20], ids=["none", "busiest", "all"])
+def test_comparables_are_the_same_whichever_markets_are_broadcast(spark, tmp_path, limit):
+    markets = [(1, 1)] * 30 + [(1, 2), (2, 1), (2, 1), (None, 1), (1, None), (None, None)]
+    flats = [(n, city, 1, 20 + n, rooms) for n, (city, rooms) in enumerate(markets)]
+    days = ["2016-01-01", "2016-03-31", "2016-03-31", "2016-04-01", None]
+    adverts = [(n, days[n % 5], None, 1000 * n) for n in range(43)]
+    flats += [(None, 1, 1, 30, 1), (40, 1, 1, 0, 1), (41, 1, 1, None, 1), flats[1], flats[31]]
+    adverts += [(None, days[0], None, 500), (2, days[0], None, 700), (3, days[0]), adverts[1]]
+    folder = write_tables(tmp_path, {"flats": flats, "advertisement": adverts})
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        result = queries()["comparable_prices"](spark, folder)
+    assert_matches_definition(result, "comparable_prices", folder)
+    assert ("SortMergeJoin" in executed_plan(spark, result)) == (limit < 8 << 20)
+
+
 def test_tables_bucketed_by_id_are_joined_without_a_shuffle(
     spark, awkward_folder, as_if_large, tmp_path
 ):
